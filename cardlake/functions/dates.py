@@ -1,46 +1,37 @@
-"""Day keys and typed dates."""
+"""Day keys and typed dates, as Column expressions over column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardlake.functions import sql as S
 
-def _col(c):
-    return F.col(c) if isinstance(c, str) else c
 
-
-def day_key(year, month, day) -> Column:
+def day_key(year: str, month: str, day: str) -> Column:
     """'yyyyMMdd' from year, month and day zero-padded to 4, 2 and 2 digits.
 
     There is no calendar check ('20180431' stays); any NULL part gives NULL."""
-    y, m, d = _col(year), _col(month), _col(day)
-    return F.concat(F.lpad(y.cast("string"), 4, "0"),
-                    F.lpad(m.cast("string"), 2, "0"),
-                    F.lpad(d.cast("string"), 2, "0"))
+    return F.expr(S.day_key(year, month, day))
 
 
-def real_date(timeid) -> Column:
+def real_date(timeid: str) -> Column:
     """The calendar date of a day key, NULL when it names no real date."""
-    return F.try_to_date(_col(timeid), "yyyyMMdd")
+    return F.expr(S.real_date(timeid))
 
 
-def year_month_of(timeid, year, month) -> Column:
+def year_month_of(timeid: str, year: str, month: str) -> Column:
     """year * 100 + month when the day key is a real date, else NULL."""
-    return F.when(real_date(timeid).isNotNull(),
-                  (_col(year) * 100 + _col(month)).cast("int"))
+    return F.expr(S.year_month_of(timeid, year, month))
 
 
-def day_key_of_date(d) -> Column:
+def day_key_of_date(d: str) -> Column:
     """'yyyyMMdd' text of a date."""
-    return F.date_format(_col(d), "yyyyMMdd")
+    return F.expr(S.day_key_of_date(d))
 
 
-def parse_typed_date(text) -> Column:
+def parse_typed_date(text: str) -> Column:
     """A date typed as year, month and day separated by white space.
 
     The text is stripped and split on runs of white space; it is valid when
     it has exactly three parts of 4, 2 and 2 ASCII digits forming a real
     Gregorian date. Invalid text gives NULL."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    shaped = t.rlike(r"^[0-9]{4}\s+[0-9]{2}\s+[0-9]{2}$")
-    normal = F.regexp_replace(t, r"\s+", " ")
-    return F.when(shaped, F.try_to_date(normal, "yyyy MM dd"))
+    return F.expr(S.parse_typed_date(text))

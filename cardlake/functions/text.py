@@ -3,29 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardlake.functions import sql as S
 
-def _col(c):
-    return F.col(c) if isinstance(c, str) else c
 
-
-def canonical_type(c) -> Column:
+def canonical_type(c: str) -> Column:
     """Transaction category as reports group it: the type text trimmed of
     spaces, first letter upper case, the rest lower case. NULL stays NULL."""
-    t = F.trim(_col(c))
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20)))
+    return F.expr(S.canonical_type(c))
 
 
-def strip_white_space(c) -> Column:
+def strip_white_space(c: str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.expr(S.strip_white_space(c))
 
 
-def digits_of_width(c, width: int) -> Column:
-    """True when the text, stripped of white space, is exactly ``width`` ASCII
-    digits; signs, inner blanks, dashes and letters fail. NULL gives NULL."""
-    return strip_white_space(c).rlike(rf"^[0-9]{{{width}}}$")
+def digits_of_width(c: str, width: int) -> Column:
+    """True when the text, stripped of white space, is exactly ``width``
+    ASCII digits; signs, inner blanks, dashes and letters fail. NULL gives
+    NULL."""
+    return F.expr(S.digits_of_width(c, width))
 
 
-def equals_ignore_case(c, value: str) -> Column:
+def equals_ignore_case(c: str, value: str) -> Column:
     """Case-insensitive comparison with a constant."""
-    return F.lower(_col(c)) == F.lit(value.lower())
+    return F.expr(S.equals_ignore_case(c, value))

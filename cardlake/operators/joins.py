@@ -4,11 +4,14 @@ Card transactions are skewed: a house account or a head-office branch can
 carry a sizeable fraction of all rows, and NULL references form one more
 large group. A plain sort-merge join sends every row of one key to one task.
 :func:`salted_join` finds the heavy keys first (a partial aggregate over the
-key column only) and spreads their fact rows over several salt values,
+key columns only) and spreads their fact rows over several salt values,
 replicating only the matching dimension rows. NULL keys are spread the same
 way, since they never match.
 
-:func:`broadcast_if_small` broadcasts a side only after counting it.
+Small dimensions need no hint: Catalyst broadcasts a join side whose
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and AQE
+re-checks the measured size at run time, so the broadcast is always behind
+a size check and falls back to a shuffle join beyond it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.sql import q
+
 # Keys carrying at least this share of the rows are candidates for salting;
 # there can be at most 1 / DEFAULT_MIN_SHARE of them, so the set of heavy keys
 # is small enough to broadcast whatever the data size.
@@ -42,11 +47,9 @@ def heavy_keys(df: DataFrame, keys, min_share: float = DEFAULT_MIN_SHARE) -> Dat
     At most ``1 / min_share`` rows by construction. Only the key columns are
     read; the count is a partial (map-side) aggregate."""
     ks = _keys(keys)
-    not_null = F.lit(True)
-    for k in ks:
-        not_null = not_null & F.col(k).isNotNull()
+    not_null = " AND ".join(f"{q(k)} IS NOT NULL" for k in ks)
     keyed = df.select(*ks).where(not_null)
-    total = keyed.select(F.count(F.lit(1))).scalar()
+    total = keyed.selectExpr("count(1)").scalar()
     counts = keyed.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") >= total * F.lit(min_share))
 
@@ -68,45 +71,40 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_keys, dim_keys,
     reproduce it. The result has the fact columns followed by the dimension
     columns other than its keys (fact columns only for semi and anti joins)."""
     fks, dks = _keys(fact_keys), _keys(dim_keys)
+    fact_cols, dim_cols = fact.columns, dim.columns
     hot_names = [f"_hot{i}" for i in range(len(fks))]
     hot = (heavy_keys(fact, fks, min_share)
-           .select(*[F.col(k).alias(h) for k, h in zip(fks, hot_names)],
-                   F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts"))
-           .where(F.col("_salts") > 1))
+           .selectExpr(*[f"{q(k)} AS {h}" for k, h in zip(fks, hot_names)],
+                       f"CAST(ceil(_n / {int(rows_per_task)}) AS INT) AS _salts")
+           .where("_salts > 1"))
     hot = F.broadcast(hot)
 
     def on_hot(cols):
-        cond = F.lit(True)
-        for c, h in zip(cols, hot_names):
-            cond = cond & (F.col(c) == F.col(h))
-        return cond
-
-    any_null = F.lit(False)
-    for k in fks:
-        any_null = any_null | F.col(k).isNull()
-    salt_src = F.xxhash64(*[F.col(c) for c in (salt_cols or fact.columns)])
-    f = (fact.join(hot, on_hot(fks), "left")
-             .withColumn("_fsalt",
-                         F.when(F.col("_salts").isNotNull(), F.pmod(salt_src, F.col("_salts")))
-                          .when(any_null, F.pmod(salt_src, F.lit(NULL_SPREAD)))
-                          .otherwise(F.lit(0)).cast("int"))
-             .drop(*hot_names, "_salts"))
-    d = (dim.join(hot, on_hot(dks), "left")
-            .withColumn("_dsalt", F.explode(F.sequence(
-                F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1))))
-            .drop(*hot_names, "_salts"))
-    cond = f["_fsalt"] == d["_dsalt"]
-    for fk, dk in zip(fks, dks):
-        cond = cond & (f[fk] == d[dk])
-    joined = f.join(d, cond, how)
+        return " AND ".join(f"{q(c)} = {h}" for c, h in zip(cols, hot_names))
+
+    any_null = " OR ".join(f"{q(k)} IS NULL" for k in fks)
+    salt_src = "xxhash64(" + ", ".join(q(c) for c in (salt_cols or fact_cols)) + ")"
+    f = fact.join(hot, F.expr(on_hot(fks)), "left").selectExpr(
+        *[q(c) for c in fact_cols],
+        f"CAST(CASE WHEN _salts IS NOT NULL THEN pmod({salt_src}, _salts) "
+        f"WHEN {any_null} THEN pmod({salt_src}, {NULL_SPREAD}) ELSE 0 END AS INT) AS _fsalt")
+    d = dim.join(hot, F.expr(on_hot(dks)), "left").selectExpr(
+        *[q(c) for c in dim_cols],
+        "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _dsalt")
+    f = f.alias("_f")
+    d = d.alias("_d")
+    cond = " AND ".join(["_f._fsalt = _d._dsalt"] +
+                        [f"_f.{q(fk)} = _d.{q(dk)}" for fk, dk in zip(fks, dks)])
+    joined = f.join(d, F.expr(cond), how)
     if how in ("left_semi", "left_anti", "semi", "anti"):
-        return joined.drop("_fsalt")
-    dim_cols = [c for c in dim.columns if c not in dks]
-    return joined.select(*[f[c] for c in fact.columns], *[d[c] for c in dim_cols])
+        return joined.selectExpr(*[f"_f.{q(c)}" for c in fact_cols])
+    rest = [c for c in dim_cols if c not in dks]
+    return joined.selectExpr(*[f"_f.{q(c)}" for c in fact_cols], *[f"_d.{q(c)}" for c in rest])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
-    unchanged so the join shuffles. Runs one count of ``df``."""
+    unchanged so the join shuffles. Runs one count of ``df``; use it where
+    the optimizer cannot estimate the side's size."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df

@@ -10,7 +10,7 @@ Shuffles per load:
 * branches, customers: one hash shuffle on the key (window per key).
 * transactions: one hash shuffle on TRANSACTION_ID (redelivery window), one
   salted shuffle on CUST_SSN (customer reference check); the branch check is
-  a broadcast join after counting branches.
+  a broadcast join while the branches table is small.
 * loans: one hash shuffle on APPLICATION_ID.
 """
 
@@ -21,19 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions import (
-    canonical_type,
-    day_key,
-    format_customer_phone,
-    format_phone,
-    guard_zip,
-    lower_name,
-    parse_instant,
-    real_date,
-    street_address,
-    title_case,
-)
-from cardlake.operators.joins import broadcast_if_small, salted_join
+from cardlake.functions import sql as S
+from cardlake.functions.sql import q
+from cardlake.operators.joins import salted_join
 from cardlake.operators.versions import CONFLICT, KEEP, collapse_redeliveries, latest_versions
 from cardlake.schemas import (
     BRANCH_COLUMNS,
@@ -65,11 +55,11 @@ class LoadResult:
 
 
 def _typed(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
+    return df.selectExpr(*[f"CAST({q(c)} AS {t}) AS {q(c)}" for c, t in columns])
 
 
-def _export_text(c: str) -> Column:
-    return F.col(c).cast("string")
+def _export_text(columns) -> list[str]:
+    return [f"CAST({q(c)} AS STRING) AS {q(c.upper())}" for c in columns]
 
 
 # ---------------------------------------------------------------- branches
@@ -82,32 +72,35 @@ def load_branches(raw_branch: DataFrame) -> LoadResult:
     copied with their blanks. ``last_updated`` is the instant of the ISO text;
     the export keeps the source text."""
     raw_cols = [f.name for f in RAW_BRANCH.fields]
-    nulls = raw_branch.where(F.col("BRANCH_CODE").isNull())
-    keyed = (raw_branch.where(F.col("BRANCH_CODE").isNotNull())
-             .withColumn("_instant", parse_instant("LAST_UPDATED")))
+    nulls = raw_branch.where("BRANCH_CODE IS NULL")
+    keyed = raw_branch.where("BRANCH_CODE IS NOT NULL").selectExpr(
+        "*", f"{S.parse_instant('LAST_UPDATED')} AS _instant")
     flagged = latest_versions(keyed, "BRANCH_CODE", "_instant", raw_cols)
-    winners = flagged.where(F.col(KEEP))
-    clean = winners.select(
-        F.col("BRANCH_CODE").try_cast("int").alias("branch_code"),
-        F.col("BRANCH_NAME").alias("branch_name"),
-        F.col("BRANCH_STREET").alias("branch_street"),
-        F.col("BRANCH_CITY").alias("branch_city"),
-        F.col("BRANCH_STATE").alias("branch_state"),
-        guard_zip("BRANCH_ZIP").alias("branch_zip"),
-        format_phone("BRANCH_PHONE").alias("branch_phone"),
-        F.col("_instant").alias("last_updated"),
-        F.col("LAST_UPDATED").alias("_last_updated_text"),
-        F.col("BRANCH_ZIP").alias("_raw_zip"),
+    clean = flagged.where(KEEP).selectExpr(
+        "try_cast(BRANCH_CODE AS INT) AS branch_code",
+        "BRANCH_NAME AS branch_name",
+        "BRANCH_STREET AS branch_street",
+        "BRANCH_CITY AS branch_city",
+        "BRANCH_STATE AS branch_state",
+        f"{S.guard_zip('BRANCH_ZIP')} AS branch_zip",
+        f"{S.format_phone('BRANCH_PHONE')} AS branch_phone",
+        "_instant AS last_updated",
+        "LAST_UPDATED AS _last_updated_text",
+        "BRANCH_ZIP AS _raw_zip",
     )
     table = _typed(clean, BRANCH_COLUMNS)
-    quarantine = (flagged.where(F.col(CONFLICT)).select(*raw_cols, F.lit(CONFLICTING_KEY).alias("reason"))
-                  .unionByName(nulls.select(*raw_cols, F.lit(NULL_KEY).alias("reason"))))
-    export = clean.select(
-        *[_export_text(c).alias(c.upper()) for c, _ in BRANCH_COLUMNS if c != "last_updated"],
-        F.col("_last_updated_text").alias("LAST_UPDATED"))
+    quarantine = _quarantine(flagged, nulls, raw_cols)
+    export = clean.selectExpr(*_export_text([c for c, _ in BRANCH_COLUMNS if c != "last_updated"]),
+                              "_last_updated_text AS LAST_UPDATED")
     return LoadResult(table, quarantine, export, clean)
 
 
+def _quarantine(flagged: DataFrame, nulls: DataFrame, raw_cols) -> DataFrame:
+    cols = [q(c) for c in raw_cols]
+    return (flagged.where(CONFLICT).selectExpr(*cols, f"'{CONFLICTING_KEY}' AS reason")
+            .unionByName(nulls.selectExpr(*cols, f"'{NULL_KEY}' AS reason")))
+
+
 # --------------------------------------------------------------- customers
 
 def load_customers(raw_customer: DataFrame) -> LoadResult:
@@ -118,54 +111,52 @@ def load_customers(raw_customer: DataFrame) -> LoadResult:
     ', '; the phone is X-padded to ten characters and formatted. NULL SSNs
     and SSNs whose latest rows differ are quarantined."""
     raw_cols = [f.name for f in RAW_CUSTOMER.fields]
-    nulls = raw_customer.where(F.col("SSN").isNull())
-    keyed = (raw_customer.where(F.col("SSN").isNotNull())
-             .withColumn("_instant", parse_instant("LAST_UPDATED")))
+    nulls = raw_customer.where("SSN IS NULL")
+    keyed = raw_customer.where("SSN IS NOT NULL").selectExpr(
+        "*", f"{S.parse_instant('LAST_UPDATED')} AS _instant")
     flagged = latest_versions(keyed, "SSN", "_instant", raw_cols)
-    winners = flagged.where(F.col(KEEP))
-    clean = winners.select(
-        F.col("SSN").try_cast("int").alias("ssn"),
-        title_case("FIRST_NAME").alias("first_name"),
-        lower_name("MIDDLE_NAME").alias("middle_name"),
-        title_case("LAST_NAME").alias("last_name"),
-        F.col("CREDIT_CARD_NO").alias("credit_card_no"),
-        street_address("STREET_NAME", "APT_NO").alias("full_street_address"),
-        F.col("CUST_CITY").alias("cust_city"),
-        F.col("CUST_STATE").alias("cust_state"),
-        F.col("CUST_COUNTRY").alias("cust_country"),
-        F.col("CUST_ZIP").alias("cust_zip"),
-        format_customer_phone("CUST_PHONE").alias("cust_phone"),
-        F.col("CUST_EMAIL").alias("cust_email"),
-        F.col("_instant").alias("last_updated"),
-        F.col("LAST_UPDATED").alias("_last_updated_text"),
+    clean = flagged.where(KEEP).selectExpr(
+        "try_cast(SSN AS INT) AS ssn",
+        f"{S.title_case('FIRST_NAME')} AS first_name",
+        f"{S.lower_name('MIDDLE_NAME')} AS middle_name",
+        f"{S.title_case('LAST_NAME')} AS last_name",
+        "CREDIT_CARD_NO AS credit_card_no",
+        f"{S.street_address('STREET_NAME', 'APT_NO')} AS full_street_address",
+        "CUST_CITY AS cust_city",
+        "CUST_STATE AS cust_state",
+        "CUST_COUNTRY AS cust_country",
+        "CUST_ZIP AS cust_zip",
+        f"{S.format_customer_phone('CUST_PHONE')} AS cust_phone",
+        "CUST_EMAIL AS cust_email",
+        "_instant AS last_updated",
+        "LAST_UPDATED AS _last_updated_text",
     )
     table = _typed(clean, CUSTOMER_COLUMNS)
-    quarantine = (flagged.where(F.col(CONFLICT)).select(*raw_cols, F.lit(CONFLICTING_KEY).alias("reason"))
-                  .unionByName(nulls.select(*raw_cols, F.lit(NULL_KEY).alias("reason"))))
-    export = clean.select(
-        *[_export_text(c).alias(c.upper()) for c, _ in CUSTOMER_COLUMNS if c != "last_updated"],
-        F.col("_last_updated_text").alias("LAST_UPDATED"))
-    return LoadResult(table, quarantine, export)
+    quarantine = _quarantine(flagged, nulls, raw_cols)
+    export = clean.selectExpr(*_export_text([c for c, _ in CUSTOMER_COLUMNS if c != "last_updated"]),
+                              "_last_updated_text AS LAST_UPDATED")
+    return LoadResult(table, quarantine, export, clean)
 
 
 # ------------------------------------------------------------ transactions
 
+TIMEID_SQL = S.day_key("YEAR", "MONTH", "DAY")
+
+
 def transaction_columns(raw: DataFrame) -> DataFrame:
     """Warehouse columns of raw transaction rows (no checks): day key from
     the zero-padded parts, ``year_month`` only for real dates, money as
     decimal(10,2)."""
-    timeid = day_key("YEAR", "MONTH", "DAY")
-    return raw.select(
-        F.col("TRANSACTION_ID").alias("transaction_id"),
-        F.col("CREDIT_CARD_NO").alias("cust_cc_no"),
-        timeid.alias("timeid"),
-        F.col("CUST_SSN").try_cast("int").alias("cust_ssn"),
-        F.col("BRANCH_CODE").try_cast("int").alias("branch_code"),
-        F.col("TRANSACTION_TYPE").alias("transaction_type"),
-        F.col("TRANSACTION_VALUE").try_cast("decimal(10,2)").alias("transaction_value"),
-        F.col("RECEIVED_AT").alias("received_at"),
-        F.when(real_date(timeid).isNotNull(),
-               (F.col("YEAR") * 100 + F.col("MONTH")).try_cast("int")).alias("year_month"),
+    return raw.selectExpr(
+        "CAST(TRANSACTION_ID AS BIGINT) AS transaction_id",
+        "CREDIT_CARD_NO AS cust_cc_no",
+        f"{TIMEID_SQL} AS timeid",
+        "try_cast(CUST_SSN AS INT) AS cust_ssn",
+        "try_cast(BRANCH_CODE AS INT) AS branch_code",
+        "TRANSACTION_TYPE AS transaction_type",
+        "try_cast(TRANSACTION_VALUE AS DECIMAL(10,2)) AS transaction_value",
+        "CAST(RECEIVED_AT AS TIMESTAMP) AS received_at",
+        f"{S.year_month_of(TIMEID_SQL, 'YEAR', 'MONTH')} AS year_month",
     )
 
 
@@ -173,18 +164,21 @@ def reference_flags(raw: DataFrame, customers: DataFrame, branches: DataFrame,
                     **salt_options) -> DataFrame:
     """Add ``_orphan_customer`` and ``_orphan_branch`` to raw transaction rows:
     a non-NULL CUST_SSN with no customer, a non-NULL BRANCH_CODE with no
-    branch. NULL references are allowed."""
-    cust_keys = customers.select(F.col("ssn").cast("bigint").alias("_cust_key"),
-                                 F.lit(True).alias("_cust_found"))
-    branch_keys = branches.select(F.col("branch_code").cast("bigint").alias("_branch_key"),
-                                  F.lit(True).alias("_branch_found"))
+    branch. NULL references are allowed.
+
+    The customer check is a salted join (one customer may own a large share
+    of the rows); the branch check is a plain join that Catalyst broadcasts
+    while the branches table is small."""
+    cols = [q(c) for c in raw.columns]
+    cust_keys = customers.selectExpr("CAST(ssn AS BIGINT) AS _cust_key", "true AS _cust_found")
+    branch_keys = branches.selectExpr("CAST(branch_code AS BIGINT) AS _branch_key",
+                                      "true AS _branch_found")
     with_cust = salted_join(raw, cust_keys, "CUST_SSN", "_cust_key", "left", **salt_options)
-    with_branch = with_cust.join(broadcast_if_small(branch_keys),
-                                 F.col("BRANCH_CODE") == F.col("_branch_key"), "left")
-    return (with_branch
-            .withColumn("_orphan_customer", F.col("CUST_SSN").isNotNull() & F.col("_cust_found").isNull())
-            .withColumn("_orphan_branch", F.col("BRANCH_CODE").isNotNull() & F.col("_branch_found").isNull())
-            .drop("_cust_key", "_cust_found", "_branch_key", "_branch_found"))
+    with_branch = with_cust.join(branch_keys, F.expr("BRANCH_CODE = _branch_key"), "left")
+    return with_branch.selectExpr(
+        *cols,
+        "(CUST_SSN IS NOT NULL AND _cust_found IS NULL) AS _orphan_customer",
+        "(BRANCH_CODE IS NOT NULL AND _branch_found IS NULL) AS _orphan_branch")
 
 
 def classify_transactions(raw_credit: DataFrame, customers: DataFrame, branches: DataFrame,
@@ -199,11 +193,12 @@ def classify_transactions(raw_credit: DataFrame, customers: DataFrame, branches:
     compare = [c for c in raw_cols if c != "RECEIVED_AT"]
     flagged = collapse_redeliveries(raw_credit, "TRANSACTION_ID", "RECEIVED_AT", compare)
     checked = reference_flags(flagged, customers, branches, **salt_options)
-    reason = (F.when(F.col(CONFLICT), F.lit(CONFLICTING_KEY))
-               .when(F.col("_orphan_customer"), F.lit(ORPHAN_CUSTOMER))
-               .when(F.col("_orphan_branch"), F.lit(ORPHAN_BRANCH)))
-    return checked.select(*raw_cols, reason.alias("reason"), F.col(KEEP),
-                          "_orphan_customer", "_orphan_branch")
+    return checked.selectExpr(
+        *[q(c) for c in raw_cols],
+        f"CASE WHEN {CONFLICT} THEN '{CONFLICTING_KEY}' "
+        f"WHEN _orphan_customer THEN '{ORPHAN_CUSTOMER}' "
+        f"WHEN _orphan_branch THEN '{ORPHAN_BRANCH}' END AS reason",
+        KEEP, "_orphan_customer", "_orphan_branch")
 
 
 def load_transactions(raw_credit: DataFrame, customers: DataFrame, branches: DataFrame,
@@ -214,68 +209,62 @@ def load_transactions(raw_credit: DataFrame, customers: DataFrame, branches: Dat
     return transactions_from_classified(classified)
 
 
+EXPORTED_TRANSACTION_COLUMNS = ["transaction_id", "cust_cc_no", "timeid", "cust_ssn",
+                                "branch_code", "transaction_type", "transaction_value"]
+
+
 def transactions_from_classified(classified: DataFrame) -> LoadResult:
     """Split classified raw rows into the table, quarantine and export."""
-    raw_cols = [f.name for f in RAW_CREDIT.fields]
-    table = _typed(transaction_columns(classified.where(F.col("reason").isNull() & F.col(KEEP))),
-                   TRANSACTION_COLUMNS)
-    quarantine = classified.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
+    raw_cols = [q(f.name) for f in RAW_CREDIT.fields]
+    table = transaction_columns(classified.where(f"reason IS NULL AND {KEEP}"))
+    quarantine = classified.where("reason IS NOT NULL").selectExpr(*raw_cols, "reason")
     # decimal(10,2) as text is plain with two places: '12.30', '-4.05'.
-    exported = ["transaction_id", "cust_cc_no", "timeid", "cust_ssn", "branch_code",
-                "transaction_type", "transaction_value"]
-    export = table.select(*[_export_text(c).alias(c.upper()) for c in exported])
+    export = table.selectExpr(*_export_text(EXPORTED_TRANSACTION_COLUMNS))
     return LoadResult(table, quarantine, export)
 
 
 def with_category(transactions: DataFrame) -> DataFrame:
     """Add ``category`` (canonical type) and ``day`` (real date or NULL)."""
-    return (transactions.withColumn("category", canonical_type("transaction_type"))
-                        .withColumn("day", real_date("timeid")))
+    return transactions.selectExpr("*", f"{S.canonical_type('transaction_type')} AS category",
+                                   f"{S.real_date('timeid')} AS day")
 
 
 # ------------------------------------------------------------------- loans
 
+_PARSED_BODY = "from_json(body, 'array<map<string,string>>')"
+_WELL_FORMED = "(startswith(trim(body), '[') AND endswith(trim(body), ']'))"
+
+
 def _valid_pages(loan_feed: DataFrame) -> DataFrame:
     """Fetches whose status is 200 and whose body is a JSON array of
     objects, with the array parsed as ``_objects``."""
-    parsed = F.from_json(F.col("body"), "array<map<string,string>>")
-    body = F.trim(F.col("body"))
-    well_formed = body.startswith("[") & body.endswith("]")
-    return (loan_feed.where(F.col("http_status") == 200)
-                     .withColumn("_objects", F.when(well_formed, parsed))
-                     .where(F.col("_objects").isNotNull()))
+    return (loan_feed.where("http_status = 200")
+                     .selectExpr("fetch_id", f"CASE WHEN {_WELL_FORMED} THEN {_PARSED_BODY} END AS _objects")
+                     .where("_objects IS NOT NULL"))
 
 
 def loan_feed_errors(loan_feed: DataFrame) -> DataFrame:
     """Fetches that yield no applications: 'http_status' when the status is
     not 200, else 'invalid_json' when the body is not a JSON array whose
     elements are all objects."""
-    parsed = F.from_json(F.col("body"), "array<map<string,string>>")
-    body = F.trim(F.col("body"))
-    well_formed = body.startswith("[") & body.endswith("]")
-    reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
-               .when(~F.coalesce(well_formed & parsed.isNotNull(), F.lit(False)), F.lit("invalid_json")))
-    return (loan_feed.select("fetch_id", "url", "http_status", reason.alias("reason"))
-                     .where(F.col("reason").isNotNull()))
+    reason = (f"CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status' "
+              f"WHEN NOT coalesce({_WELL_FORMED} AND {_PARSED_BODY} IS NOT NULL, false) "
+              f"THEN 'invalid_json' END")
+    return (loan_feed.selectExpr("fetch_id", "url", "http_status", f"{reason} AS reason")
+                     .where("reason IS NOT NULL"))
 
 
-def _field_ignoring_case(obj: Column, name: str) -> Column:
+def _field_ignoring_case(obj: str, name: str) -> str:
     """Value of the first key of ``obj`` equal to ``name`` ignoring case."""
-    hits = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]) == F.lit(name.lower()))
-    return F.get(hits, 0)["value"]
+    return f"get(filter(map_entries({obj}), e -> lower(e.key) = '{name.lower()}'), 0).value"
 
 
 def loan_objects(loan_feed: DataFrame) -> DataFrame:
     """One row per application object inside the usable fetches: fetch_id,
     position, and the ten fields as sent (text), keys matched ignoring case."""
-    pages = _valid_pages(loan_feed)
-    objs = pages.select("fetch_id", F.posexplode("_objects").alias("position", "_obj"))
-    return objs.select("fetch_id", "position",
-                       *[_field_ignoring_case(F.col("_obj"), c).alias(c) for c in LOAN_FIELDS])
-
-
-def _digits_to_int(c: str) -> Column:
-    return F.when(F.col(c).rlike(r"^[0-9]+$"), F.col(c).try_cast("int"))
+    objs = _valid_pages(loan_feed).selectExpr("fetch_id", "posexplode(_objects) AS (position, _obj)")
+    return objs.selectExpr("fetch_id", "position",
+                           *[f"{_field_ignoring_case('_obj', c)} AS {c}" for c in LOAN_FIELDS])
 
 
 def load_loans(loan_feed: DataFrame) -> LoadResult:
@@ -285,15 +274,16 @@ def load_loans(loan_feed: DataFrame) -> LoadResult:
     and objects without an id are quarantined. Values are kept as sent;
     ``credit_history`` is the integer of digit text or a JSON number."""
     objs = loan_objects(loan_feed)
-    keyless = objs.where(F.col("application_id").isNull())
-    keyed = objs.where(F.col("application_id").isNotNull())
+    keyless = objs.where("application_id IS NULL")
+    keyed = objs.where("application_id IS NOT NULL")
     flagged = collapse_redeliveries(keyed, "application_id", None, LOAN_FIELDS,
-                                    tie_break=[F.col("fetch_id"), F.col("position")])
-    winners = flagged.where(F.col(KEEP))
-    table = _typed(winners.withColumn("credit_history", _digits_to_int("credit_history")),
-                   LOAN_COLUMNS)
+                                    tie_break=["fetch_id", "position"])
+    winners = flagged.where(KEEP).selectExpr(
+        *[("CASE WHEN credit_history RLIKE '^[0-9]+$' THEN try_cast(credit_history AS INT) END "
+           "AS credit_history") if c == "credit_history" else c for c in LOAN_FIELDS])
+    table = _typed(winners, LOAN_COLUMNS)
     q_cols = ["fetch_id", "position", *LOAN_FIELDS]
-    quarantine = (flagged.where(F.col(CONFLICT)).select(*q_cols, F.lit(CONFLICTING_KEY).alias("reason"))
-                  .unionByName(keyless.select(*q_cols, F.lit(MISSING_KEY).alias("reason"))))
-    export = table.select(*[_export_text(c).alias(c.upper()) for c in LOAN_FIELDS])
+    quarantine = (flagged.where(CONFLICT).selectExpr(*q_cols, f"'{CONFLICTING_KEY}' AS reason")
+                  .unionByName(keyless.selectExpr(*q_cols, f"'{MISSING_KEY}' AS reason")))
+    export = table.selectExpr(*_export_text(LOAN_FIELDS))
     return LoadResult(table, quarantine, export)

@@ -19,15 +19,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from cardlake.functions.sql import q
 
 KEEP = "_keep"
 CONFLICT = "_conflict"
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+def _row(compare: Sequence[str]) -> str:
+    return "struct(" + ", ".join(q(c) for c in compare) + ")"
 
 
 def latest_versions(df: DataFrame, key: str, instant: str,
@@ -38,36 +39,33 @@ def latest_versions(df: DataFrame, key: str, instant: str,
 
     NULL instants sort below every real instant; a key whose instants are all
     NULL compares all of its rows."""
-    row = F.struct(*[F.col(c) for c in compare])
-    ordered = Window.partitionBy(key).orderBy(F.col(instant).desc_nulls_last())
-    whole = Window.partitionBy(key)
-    ranked = (df.withColumn("_rank", F.rank().over(ordered))
-                .withColumn("_rn", F.row_number().over(ordered)))
-    latest_row = F.when(F.col("_rank") == 1, row)
-    flagged = (ranked.withColumn("_lo", F.min(latest_row).over(whole))
-                     .withColumn("_hi", F.max(latest_row).over(whole)))
-    conflict = ~_same(F.col("_lo"), F.col("_hi"))
-    return (flagged.withColumn(CONFLICT, conflict)
-                   .withColumn(KEEP, (F.col("_rn") == 1) & ~conflict)
-                   .drop("_rank", "_rn", "_lo", "_hi"))
+    cols = [q(c) for c in df.columns]
+    part = f"PARTITION BY {q(key)}"
+    order = f"{part} ORDER BY {q(instant)} DESC NULLS LAST"
+    latest = f"CASE WHEN _rank = 1 THEN {_row(compare)} END"
+    return (df.selectExpr(*cols, f"rank() OVER ({order}) AS _rank",
+                          f"row_number() OVER ({order}) AS _rn")
+              .selectExpr(*cols, "_rn", f"min({latest}) OVER ({part}) AS _lo",
+                          f"max({latest}) OVER ({part}) AS _hi")
+              .selectExpr(*cols, f"NOT (_lo <=> _hi) AS {CONFLICT}",
+                          f"(_rn = 1 AND (_lo <=> _hi)) AS {KEEP}"))
 
 
 def collapse_redeliveries(df: DataFrame, key: str, arrival: str | None,
                           compare: Sequence[str],
-                          tie_break: Sequence[Column] = ()) -> DataFrame:
+                          tie_break: Sequence[str] = ()) -> DataFrame:
     """Flag each row of ``df``: ``_conflict`` when the rows of its key differ
     in any ``compare`` column, ``_keep`` on the earliest-arriving row of every
-    conflict-free key (``tie_break`` orders equal arrivals)."""
-    row = F.struct(*[F.col(c) for c in compare])
-    order = ([F.col(arrival).asc_nulls_last()] if arrival else []) + list(tie_break)
-    if not order:
-        order = [row]
-    ordered = Window.partitionBy(key).orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flagged = (df.withColumn("_rn", F.row_number().over(ordered))
-                 .withColumn("_lo", F.min(row).over(whole))
-                 .withColumn("_hi", F.max(row).over(whole)))
-    conflict = ~_same(F.col("_lo"), F.col("_hi"))
-    return (flagged.withColumn(CONFLICT, conflict)
-                   .withColumn(KEEP, (F.col("_rn") == 1) & ~conflict)
-                   .drop("_rn", "_lo", "_hi"))
+    conflict-free key (``tie_break`` SQL orders equal arrivals)."""
+    cols = [q(c) for c in df.columns]
+    order_by = ([f"{q(arrival)} ASC NULLS LAST"] if arrival else []) + list(tie_break)
+    if not order_by:
+        order_by = [_row(compare)]
+    part = f"PARTITION BY {q(key)}"
+    ordered = f"{part} ORDER BY {', '.join(order_by)}"
+    whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (df.selectExpr(*cols, f"row_number() OVER ({ordered}) AS _rn",
+                          f"min({_row(compare)}) OVER ({whole}) AS _lo",
+                          f"max({_row(compare)}) OVER ({whole}) AS _hi")
+              .selectExpr(*cols, f"NOT (_lo <=> _hi) AS {CONFLICT}",
+                          f"(_rn = 1 AND (_lo <=> _hi)) AS {KEEP}"))

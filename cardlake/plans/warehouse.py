@@ -18,6 +18,9 @@ from cardlake.operators import load as L
 from cardlake.sources.raw import read_raw
 
 
+_SHARED: dict = {}
+
+
 class Warehouse:
     """Lazily built warehouse tables over one raw folder."""
 
@@ -30,7 +33,18 @@ class Warehouse:
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str, **salt_options) -> "Warehouse":
-        return cls(spark, raw_dir=raw_dir, **salt_options)
+        """The warehouse over ``raw_dir``.
+
+        Raw folders are immutable snapshots, so the lazily defined load plans
+        are shared by all jobs of one session over the same folder: each job
+        then analyses only its own steps. Nothing is cached in memory; every
+        job still reads the files when it runs."""
+        key = (id(spark), raw_dir.rstrip("/"), tuple(sorted(salt_options.items())))
+        hit = _SHARED.get(key)
+        if hit is None or hit.spark is not spark:
+            hit = cls(spark, raw_dir=raw_dir, **salt_options)
+            _SHARED[key] = hit
+        return hit
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":

@@ -24,6 +24,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bo
     return (spark.read.schema(schema)
             .option("multiLine", multi_line)
             .option("mode", "FAILFAST")
+            .option("recursiveFileLookup", "true")
             .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
             .json(path))
 

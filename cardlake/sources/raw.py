@@ -11,11 +11,12 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan raw table ``name`` (e.g. ``raw_credit``) stored as
     ``<folder>/<name>.parquet``.
 
-    The declared schema is applied, so a missing column fails fast instead of
-    silently reading as NULL, and Parquet column pruning and filter pushdown
-    stay available to every job built on the scan."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    The declared schema is given to the reader, so no footer has to be read
+    to plan the scan and a file with other column types fails fast; Parquet
+    column pruning and filter pushdown stay available to every job built on
+    the scan."""
+    reader = spark.read
     schema = RAW_SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
