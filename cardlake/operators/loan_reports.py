@@ -23,10 +23,9 @@ def _share(n: str = "n") -> Column:
 
 
 def _status_label() -> Column:
-    s = F.col("application_status")
-    return (F.when(equals_ignore_case(s, "y"), F.lit("Approved"))
-             .when(equals_ignore_case(s, "n"), F.lit("Denied"))
-             .otherwise(s))
+    return (F.when(equals_ignore_case("application_status", "y"), F.lit("Approved"))
+             .when(equals_ignore_case("application_status", "n"), F.lit("Denied"))
+             .otherwise(F.col("application_status")))
 
 
 def _outcome_split(loans: DataFrame) -> DataFrame:

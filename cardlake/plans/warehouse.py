@@ -3,9 +3,9 @@ written tables.
 
 ``Warehouse.from_raw`` derives branches, customers, transactions and loans
 lazily from the raw inputs with the cleansing loads, so a job that needs only
-loans never touches the card data. ``Warehouse.from_tables`` reads tables
-written by the load job; transactions are partitioned by ``year_month``, so
-month filters prune partitions there.
+loans never touches the card data. ``Warehouse.from_tables`` reads the current
+version of the tables written by the load job; transactions are partitioned
+by ``year_month``, so month filters prune partitions there.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import load as L
 from cardlake.sources.raw import read_raw
+from cardlake.sources.tables import read_current
 
 
 _SHARED: dict = {}
@@ -56,7 +57,10 @@ class Warehouse:
         return read_raw(self.spark, self.raw_dir, name)
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.tables_dir.rstrip('/')}/{name}")
+        current = read_current(self.spark, self.tables_dir, name)
+        if current is None:
+            raise FileNotFoundError(f"no committed version of {name} under {self.tables_dir}")
+        return current
 
     # loads from raw
     @cached_property
