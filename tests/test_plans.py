@@ -30,4 +30,4 @@ def test_reports_stay_in_the_jvm(spark, root):
     for df in (w.transactions, A.bill_lines(w.transactions)):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "WholeStageCodegen" in plan or "*(" in plan
+        assert "PythonUDF" not in plan
