@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import canonical_type, real_date
 from cardlake.operators.accounts import full_name
-from cardlake.operators.joins import broadcast_if_small, salted_join
+from cardlake.operators.joins import salted_join
 
 MONEY = "decimal(20,2)"
 
@@ -57,16 +57,14 @@ def top_customers(transactions: DataFrame, customers: DataFrame, n: int = 10) ->
     """The ``n`` biggest spenders grouped by SSN (NULL SSN one group), with
     names from the customers table.
 
-    Aggregates and limits first; the n winners are then matched to their
-    names with two broadcast joins of at most n rows, so the customers table
-    is never shuffled."""
+    Aggregates and limits first, so only n rows meet the customers table in
+    one left join (broadcast while the customers table is small, a
+    sort-merge join of n rows against it beyond that)."""
     order = [F.col("total").desc_nulls_last(), F.col("cust_ssn").asc_nulls_last()]
     top = (transactions.groupBy("cust_ssn").agg(_money_sum().alias("total"))
            .orderBy(*order).limit(n))
-    names = customers.join(F.broadcast(top.select("cust_ssn")),
-                           F.col("ssn") == F.col("cust_ssn"), "inner") \
-                     .select("ssn", "first_name", "last_name")
-    named = top.join(F.broadcast(names), F.col("cust_ssn") == F.col("ssn"), "left")
+    names = customers.select("ssn", "first_name", "last_name")
+    named = top.join(names, F.col("cust_ssn") == F.col("ssn"), "left")
     return (named.select("cust_ssn", "first_name", "last_name", "total",
                          full_name().alias("customer"))
                  .orderBy(*order))
@@ -88,7 +86,7 @@ def top_branches(transactions: DataFrame, branches: DataFrame, category: str = "
     table form one NULL group; only the first row is flagged ``is_top``."""
     per_code = (transactions.where(F.lower(_category()) == F.lit(category.lower()))
                 .groupBy("branch_code").agg(F.sum("transaction_value").alias("total")))
-    known = broadcast_if_small(branches.select(F.col("branch_code").alias("_known")))
+    known = branches.select(F.col("branch_code").alias("_known"))
     mapped = per_code.join(known, F.col("branch_code") == F.col("_known"), "left") \
         .select(F.when(F.col("_known").isNotNull(), F.col("branch_code")).alias("branch_code"), "total")
     order = [F.col("total").desc_nulls_last(), F.col("branch_code").asc_nulls_last()]
@@ -143,7 +141,7 @@ def branch_monthly_totals(transactions: DataFrame, branches: DataFrame) -> DataF
     per = (transactions.where(F.col("branch_code").isNotNull() & F.col("year_month").isNotNull())
            .groupBy("branch_code", "year_month")
            .agg(F.count(F.lit(1)).alias("transactions"), _money_sum().alias("total")))
-    states = broadcast_if_small(branches.select("branch_code", "branch_state"))
+    states = branches.select("branch_code", "branch_state")
     month_total = F.sum("total").over(Window.partitionBy("year_month"))
     return (per.join(states, "branch_code", "left")
             .select("branch_code", "year_month", "branch_state", "transactions", "total",

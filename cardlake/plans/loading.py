@@ -228,7 +228,9 @@ def etl_run(spark: SparkSession, raw_dir: str, target_dir: str | None = None) ->
     outputs = {
         "branches": (b_table, b_load.quarantine, b_load.export, BRANCH_HEADER, None),
         "customers": (c_table, c_load.quarantine, c_load.export, CUSTOMER_HEADER, None),
-        "transactions": (t_load.table, t_load.quarantine, t_load.export, TRANSACTION_HEADER, ["year_month"]),
+        "transactions": (TB.spread_partitions(t_load.table, ["year_month"], "transaction_id",
+                                              sort_by=["cust_cc_no"]),
+                         t_load.quarantine, t_load.export, TRANSACTION_HEADER, ["year_month"]),
         "loans": (loans, l_load.quarantine, l_load.export, LOAN_HEADER, None),
     }
     counts = []
@@ -292,8 +294,9 @@ def append_new_transactions(spark: SparkSession, raw_credit: DataFrame, customer
         have = existing.select(F.col("transaction_id").alias("_have"))
         rows = raw_credit.join(have, F.col("TRANSACTION_ID") == F.col("_have"), "left_anti")
     new = L.load_transactions(rows, customers, branches).table
-    (new.write.mode("overwrite").partitionBy("year_month")
-        .parquet(f"{table_dir}/batch={batch}"))
+    (TB.spread_partitions(new, ["year_month"], "transaction_id", sort_by=["cust_cc_no"])
+       .write.mode("overwrite").partitionBy("year_month")
+       .parquet(f"{table_dir}/batch={batch}"))
     return batch
 
 

@@ -12,6 +12,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -56,6 +57,21 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def spread_partitions(df: DataFrame, partition_by: list[str], spread_key: str,
+                      tasks_per_partition: int = 16, sort_by: list[str] | None = None) -> DataFrame:
+    """Arrange ``df`` for a partitioned write: every table partition is
+    written by ``tasks_per_partition`` tasks (chosen by a hash of
+    ``spread_key``), so one large partition value neither lands in a single
+    task nor makes one small file per input task; rows are sorted by
+    ``sort_by`` inside each file so Parquet statistics skip row groups on
+    those columns."""
+    bucket = F.pmod(F.xxhash64(F.col(spread_key)), F.lit(tasks_per_partition))
+    out = df.repartition(*[F.col(c) for c in partition_by], bucket)
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    return out
+
+
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of table ``name`` under ``root`` and
     return its folder. The previous version stays intact if this fails."""
