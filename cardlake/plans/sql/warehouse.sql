@@ -80,4 +80,32 @@ transactions AS (
          CAST(try_strptime(tid, '%Y%m%d') AS DATE) AS day,
          upper(substr(trim(TRANSACTION_TYPE), 1, 1)) || lower(substr(trim(TRANSACTION_TYPE), 2))
              AS category
-  FROM cr_keyed)
+  FROM cr_keyed),
+lf_pages AS (
+  SELECT fetch_id, body FROM loan_feed
+  WHERE http_status = 200
+    AND CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+             THEN json_array_length(body) = len(list_filter(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT'))
+             ELSE false END),
+lf_objs AS (SELECT fetch_id, unnest(CAST(body AS JSON[])) AS o FROM lf_pages),
+lf_fields AS (
+  SELECT fetch_id,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'application_id' LIMIT 1) AS application_id,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'application_status' LIMIT 1) AS application_status,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'credit_history' LIMIT 1) AS credit_history,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'dependents' LIMIT 1) AS dependents,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'education' LIMIT 1) AS education,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'gender' LIMIT 1) AS gender,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'income' LIMIT 1) AS income,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'married' LIMIT 1) AS married,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'property_area' LIMIT 1) AS property_area,
+         (SELECT json_extract_string(o, '$."' || k || '"') FROM unnest(json_keys(o)) AS t(k) WHERE lower(k) = 'self_employed' LIMIT 1) AS self_employed
+  FROM lf_objs),
+lf_v AS (
+  SELECT application_id, count(*) AS nv FROM (SELECT DISTINCT application_id, application_status, credit_history, dependents, education, gender, income, married, property_area, self_employed FROM lf_fields
+                                               WHERE application_id IS NOT NULL) GROUP BY 1),
+loans AS (
+  SELECT DISTINCT f.application_id, application_status,
+         CASE WHEN regexp_matches(credit_history, '^[0-9]+$') THEN try_cast(credit_history AS INTEGER) END AS credit_history,
+         dependents, education, gender, income, married, property_area, self_employed
+  FROM lf_fields f JOIN lf_v v ON v.application_id = f.application_id WHERE nv = 1)

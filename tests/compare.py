@@ -25,8 +25,10 @@ def norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float):
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,15 +38,49 @@ def norm(v):
     return v
 
 
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(norm(v) for v in r) for r in df.collect())
+class Rows:
+    """A multiset of result rows compared with a relative tolerance on
+    floating-point values (sums in another order differ in the last bits)."""
+
+    def __init__(self, rows):
+        self.rows = sorted((tuple(norm(v) for v in r) for r in rows), key=self._key)
+
+    @staticmethod
+    def _key(row):
+        return tuple((v is None, round(v, 3) if isinstance(v, float) else v)
+                     if not isinstance(v, (list, tuple)) else (False, str(v)) for v in row)
+
+    def __eq__(self, other):
+        if len(self.rows) != len(other.rows):
+            return False
+        return all(_same_row(a, b) for a, b in zip(self.rows, other.rows))
+
+    def __len__(self):
+        return len(self.rows)
+
+
+def _same_row(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def rows_of_spark(df) -> Rows:
+    return Rows(df.collect())
 
 
-def rows_of_duck(con, sql: str) -> Counter:
-    return Counter(tuple(norm(v) for v in r) for r in con.sql(sql).fetchall())
+def rows_of_duck(con, sql: str) -> Rows:
+    return Rows(con.sql(sql).fetchall())
 
 
-def diff(a: Counter, b: Counter, limit: int = 5) -> str:
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return f"spark-only {len(list((a - b).elements()))}: {only_a}\nreference-only {len(list((b - a).elements()))}: {only_b}"
+def diff(a: Rows, b: Rows, limit: int = 5) -> str:
+    ca, cb = Counter(a.rows), Counter(b.rows)
+    only_a = list((ca - cb).elements())[:limit]
+    only_b = list((cb - ca).elements())[:limit]
+    return f"rows {len(a)} vs {len(b)}\nspark-only: {only_a}\nreference-only: {only_b}"
