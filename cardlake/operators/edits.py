@@ -138,3 +138,19 @@ def customer_history_scd2(customers: DataFrame, edits: DataFrame) -> DataFrame:
         F.lead("valid_from").over(nxt).alias("valid_to"),
         F.lead("valid_from").over(nxt).isNull().alias("is_current"),
         *CUSTOMER_FIELDS)
+
+
+def merge_history(existing: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Merge a freshly built history into a stored one: versions are keyed
+    by (ssn, valid_from), fresh rows win, and version numbers, ``valid_to``
+    and ``is_current`` are recomputed over the merged versions of each
+    customer."""
+    keys = ["ssn", "valid_from"]
+    kept = existing.join(fresh.select(*keys), keys, "left_anti")
+    merged = fresh.select("ssn", "valid_from", *CUSTOMER_FIELDS).unionByName(
+        kept.select("ssn", "valid_from", *CUSTOMER_FIELDS))
+    order = Window.partitionBy("ssn").orderBy("valid_from")
+    nxt = F.lead("valid_from").over(order)
+    return merged.select(
+        "ssn", F.row_number().over(order).cast("int").alias("version"), "valid_from",
+        nxt.alias("valid_to"), nxt.isNull().alias("is_current"), *CUSTOMER_FIELDS)

@@ -33,7 +33,14 @@ def apply_customer_edits(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT
     return TB.read_current(spark, target, "customers")
 
 
-def customer_history_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Versioned customer history from the loaded rows and usable edits."""
+def customer_history_scd2(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Build the versioned customer history from the loaded rows and usable
+    edits, merge it into the history stored under ``target_dir`` (if any)
+    and publish the result as a new version. Returns the published table."""
     w = Warehouse.from_raw(spark, raw_dir)
-    return E.customer_history_scd2(w.customers, w.raw("customer_edits"))
+    fresh = E.customer_history_scd2(w.customers, w.raw("customer_edits"))
+    target = target_dir or f"{work_dir(spark)}/history-{uuid.uuid4().hex[:12]}"
+    stored = TB.read_current(spark, target, "customer_history")
+    merged = fresh if stored is None else E.merge_history(stored, fresh)
+    TB.publish(merged, target, "customer_history")
+    return TB.read_current(spark, target, "customer_history")

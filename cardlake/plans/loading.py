@@ -247,35 +247,31 @@ def etl_run(spark: SparkSession, raw_dir: str, target_dir: str | None = None) ->
     result = spark.createDataFrame(
         counts, "table_name string, read_rows bigint, loaded_rows bigint, rejected_rows bigint, "
                 "collapsed_rows bigint")
-    result.coalesce(1).write.mode("overwrite").parquet(marker)
+    result.coalesce(1).write.mode("errorifexists").parquet(marker)
     (spark.createDataFrame([(raw_dir, fp)], "raw_dir string, fingerprint string")
-     .write.mode("overwrite").json(f"{marker}.source"))
+     .write.mode("errorifexists").json(f"{marker}.source"))
     return spark.read.parquet(marker)
 
 
 # ---------------------------------------------------- restartable append
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch numbers of a batch-appended table whose writes completed."""
-    fs, p, jvm = TB._fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """``{batch: data folder}`` of a batch-appended table's committed batches."""
+    return TB.committed_folders(spark, table_dir, "batch")
 
 
 def read_batches(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame | None:
     """The committed batches of a batch-appended table (those numbered below
     ``below`` when given), or None when there are none."""
-    nums = [b for b in committed_batches(spark, table_dir) if below is None or b < below]
-    if not nums:
+    paths = [p for b, p in committed_batches(spark, table_dir).items() if below is None or b < below]
+    if not paths:
         return None
-    return (spark.read.option("basePath", table_dir)
-            .parquet(*[f"{table_dir}/batch={b}" for b in nums]).drop("batch"))
+    schema = ", ".join(f"{c} {t}" for c, t in TRANSACTION_COLUMNS)
+    frames = [spark.read.schema(schema).parquet(p) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def append_new_transactions(spark: SparkSession, raw_credit: DataFrame, customers: DataFrame,
@@ -284,19 +280,20 @@ def append_new_transactions(spark: SparkSession, raw_credit: DataFrame, customer
     loaded by the transaction rules over their raw rows. Returns the batch
     number written.
 
-    Each run writes one new batch folder (``batch=<n>``); a run that stops
-    before committing leaves no ``_SUCCESS`` and is redone by the next run,
-    which overwrites the same folder. Stored rows are never rewritten."""
-    batch = max(committed_batches(spark, table_dir), default=0) + 1
+    Each run writes one new batch folder (``batch=<n>``) once; a run that
+    stops before committing its batch leaves it uncommitted, and the next run
+    writes that batch number again in a fresh attempt. Stored rows are never
+    rewritten."""
+    batches = committed_batches(spark, table_dir)
+    batch = max(batches, default=0) + 1
     existing = read_batches(spark, table_dir, below=batch)
     rows = raw_credit
     if existing is not None:
         have = existing.select(F.col("transaction_id").alias("_have"))
         rows = raw_credit.join(have, F.col("TRANSACTION_ID") == F.col("_have"), "left_anti")
     new = L.load_transactions(rows, customers, branches).table
-    (TB.spread_partitions(new, ["year_month"], "transaction_id", sort_by=["cust_cc_no"])
-       .write.mode("overwrite").partitionBy("year_month")
-       .parquet(f"{table_dir}/batch={batch}"))
+    spread = TB.spread_partitions(new, ["year_month"], "transaction_id", sort_by=["cust_cc_no"])
+    TB.write_once(spread, f"{table_dir}/batch={batch}", partition_by=["year_month"])
     return batch
 
 

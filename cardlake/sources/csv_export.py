@@ -1,7 +1,10 @@
 """CSV extracts of the warehouse tables.
 
 The extract is written by the executors as a folder of part files, each with
-the header, in a fixed column order; nothing passes through the driver.
+the header, in a fixed column order; nothing passes through the driver. Each
+export writes a new numbered version beneath the target folder
+(``<target>/v=<n>``), which replaces the previous one for readers once
+committed; earlier versions are left in place, never deleted.
 Quoting follows RFC 4180: fields holding a comma, quote or line break are
 quoted with inner quotes doubled, NULL is an empty field and empty text is
 ``""``; leading and trailing blanks are kept.
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.sources import tables as TB
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -40,17 +45,30 @@ READ_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Overwrite ``path`` with ``df``'s ``columns`` (in that order) as UTF-8
-    CSV part files with a header. Values are written as text."""
+def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> str:
+    """Write ``df``'s ``columns`` (in that order) as the next version of the
+    extract at ``path``: UTF-8 CSV part files with a header, values as text.
+    Returns the version folder."""
+    spark = df.sparkSession
+    version = max(TB._all_versions(spark, path), default=0) + 1
+    folder = f"{path.rstrip('/')}/v={version}"
     (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-       .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+       .write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder))
+    return folder
+
+
+def current_extract(spark: SparkSession, path: str) -> str:
+    """Folder of the latest committed version of the extract at ``path``."""
+    versions = TB._versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no committed extract under {path}")
+    return f"{path.rstrip('/')}/v={versions[-1]}"
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read an extract back with every column as text, exactly as written:
-    an empty field is NULL and ``""`` is empty text."""
+    """Read the current extract back with every column as text, exactly as
+    written: an empty field is NULL and ``""`` is empty text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema).options(**READ_OPTIONS)
             .option("nullValue", None).option("emptyValue", "")
-            .csv(path))
+            .csv(current_extract(spark, path)))

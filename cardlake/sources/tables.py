@@ -4,12 +4,20 @@ Tables are written as numbered versions (``<root>/<name>/v=<n>``). A new
 version becomes current only after Spark has committed it (``_SUCCESS``), so
 a failed write leaves the previous version readable, and readers never see a
 half-written table. Old versions are kept; nothing is deleted here.
+
+Folders that must be written exactly once (a streaming epoch, a batch of a
+restartable append) use :func:`write_once`: each attempt writes a fresh
+``attempt=<id>`` folder and the first attempt to finish is recorded in a
+``_COMMITTED`` marker. A retry after a crash finds the marker and writes
+nothing, or, if the crash came before the marker, writes a new attempt; the
+abandoned attempt is never read.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +94,58 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return path
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt folder recorded as the content of ``folder``, or None."""
+    fs, p, jvm = _fs(spark, f"{folder.rstrip('/')}/_COMMITTED")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        name = reader.readLine()
+    finally:
+        stream.close()
+    return f"{folder.rstrip('/')}/{name.strip()}"
+
+
+def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
+    """Make ``df`` the content of ``folder`` unless it already has committed
+    content; returns the folder holding the data."""
+    spark = df.sparkSession
+    done = committed_attempt(spark, folder)
+    if done is not None:
+        return done
+    name = f"attempt={uuid.uuid4().hex}"
+    path = f"{folder.rstrip('/')}/{name}"
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    fs, p, _ = _fs(spark, f"{folder.rstrip('/')}/_COMMITTED")
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(name + "\n", "utf-8"))
+    finally:
+        out.close()
+    return path
+
+
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """``{n: data folder}`` for the committed ``<prefix>=<n>`` folders under
+    ``root``."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return {}
+    out = {}
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(prefix + "="):
+            data = committed_attempt(spark, f"{root.rstrip('/')}/{name}")
+            if data is not None:
+                out[int(name.split("=", 1)[1])] = data
+    return dict(sorted(out.items()))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for use with Python file APIs."""
     return path[5:] if path.startswith("file:") else path

@@ -3,10 +3,11 @@
 Every job reads arriving files with ``readStream`` and handles each
 micro-batch in ``foreachBatch``. Exactly-once output comes from two parts:
 the stream's checkpoint records which files each epoch consumed, and every
-epoch writes only to folders named after its epoch id, overwriting them.
-An epoch re-run after a crash therefore replaces its own partial output and
-never duplicates rows. A folder counts only once Spark has committed it
-(``_SUCCESS``), and each epoch reads the state left by earlier epochs only.
+epoch writes only to folders named after its epoch id, once
+(:func:`cardlake.sources.tables.write_once`). An epoch replayed after a
+crash keeps the output it committed before, or writes a fresh attempt if it
+had not committed; it never duplicates rows. Each epoch reads the state left
+by earlier epochs only.
 
 State tables:
 
@@ -39,38 +40,33 @@ RAW_COLS = [f.name for f in RAW_CREDIT.fields]
 
 # ------------------------------------------------------------ plumbing
 
-def committed_epochs(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, p, jvm = TB._fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def committed_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """``{epoch: data folder}`` of the epochs committed under ``table_dir``."""
+    return TB.committed_folders(spark, table_dir, "epoch")
 
 
 def read_epochs(spark: SparkSession, table_dir: str, schema: StructType | str,
                 below: int | None = None) -> DataFrame:
     """Rows of an appended table's committed epochs (those below ``below``)."""
-    nums = [e for e in committed_epochs(spark, table_dir) if below is None or e < below]
-    if not nums:
+    paths = [p for e, p in committed_epochs(spark, table_dir).items() if below is None or e < below]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table_dir}/epoch={e}" for e in nums])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType | str,
                 below: int | None = None) -> DataFrame:
     """The latest committed version of an upserted table (below ``below``)."""
-    nums = [e for e in committed_epochs(spark, table_dir) if below is None or e < below]
-    if not nums:
+    paths = [p for e, p in committed_epochs(spark, table_dir).items() if below is None or e < below]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir}/epoch={nums[-1]}")
+    return spark.read.schema(schema).parquet(paths[-1])
 
 
-def write_epoch(df: DataFrame, table_dir: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch}")
+def write_epoch(df: DataFrame, table_dir: str, epoch: int) -> str:
+    """Write an epoch's output once; a replayed epoch keeps its first
+    committed output."""
+    return TB.write_once(df, f"{table_dir}/epoch={epoch}")
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -215,7 +211,7 @@ def stream_with_upserts(spark: SparkSession, source_dir: str, customers: DataFra
 
     def handle(batch: DataFrame, epoch: int) -> None:
         ingest(batch, epoch)
-        new_rows = spark.read.schema(_TXN_SCHEMA).parquet(f"{table_dir}/epoch={epoch}")
+        new_rows = spark.read.schema(_TXN_SCHEMA).parquet(committed_epochs(spark, table_dir)[epoch])
         spend = monthly_spend_update(read_latest(spark, spend_dir, _SPEND_SCHEMA, below=epoch),
                                      new_rows, lateness_days)
         write_epoch(spend, spend_dir, epoch)
@@ -273,15 +269,14 @@ def stream_customer_edits(spark: SparkSession, source_dir: str, customers: DataF
     table_dir, rejected_dir = f"{out_dir}/customers", f"{out_dir}/rejected_edits"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prior = [e for e in committed_epochs(spark, table_dir) if e < epoch]
-        current = (spark.read.schema(_CUSTOMER_SCHEMA).parquet(f"{table_dir}/epoch={prior[-1]}")
-                   if prior else customers)
+        prior = [p for e, p in committed_epochs(spark, table_dir).items() if e < epoch]
+        current = spark.read.schema(_CUSTOMER_SCHEMA).parquet(prior[-1]) if prior else customers
         write_epoch(E.rejected_customer_edits(batch, customers), rejected_dir, epoch)
         edited = apply_edit_batch(current, batch)
         write_epoch(edited, table_dir, epoch)
 
     run_to_end(file_stream(spark, source_dir, CUSTOMER_EDITS), handle, f"{out_dir}/_checkpoint")
-    nums = committed_epochs(spark, table_dir)
-    if not nums:
+    done = list(committed_epochs(spark, table_dir).values())
+    if not done:
         return customers
-    return spark.read.schema(_CUSTOMER_SCHEMA).parquet(f"{table_dir}/epoch={nums[-1]}")
+    return spark.read.schema(_CUSTOMER_SCHEMA).parquet(done[-1])

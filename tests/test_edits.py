@@ -75,3 +75,14 @@ def test_history_versions(spark):
     assert [r.is_current for r in ann] == [False, False, True]
     bo = [r for r in h if r.ssn == 100000002]
     assert len(bo) == 1 and bo[0].middle_name == "x"
+
+
+def test_history_merge_on_rerun(spark):
+    fresh = E.customer_history_scd2(customers(spark), edits(spark))
+    again = E.merge_history(fresh, fresh)
+    assert sorted(again.collect()) == sorted(fresh.collect())
+    first_only = fresh.where("version = 1").drop("version", "valid_to", "is_current")
+    partial = E.merge_history(first_only.selectExpr("ssn", "1 AS version", "valid_from",
+                                                    "CAST(NULL AS TIMESTAMP) AS valid_to",
+                                                    "true AS is_current", *E.CUSTOMER_FIELDS), fresh)
+    assert sorted(partial.collect()) == sorted(fresh.collect())

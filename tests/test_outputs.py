@@ -16,12 +16,14 @@ def test_csv_quoting_round_trip(spark):
     rows = [("1", 'say "hi"', "a,b"), ("2", "", None), ("3", "  x\t", "line\nbreak"), ("4", "ñandú", "ok")]
     df = spark.createDataFrame(rows, "ID string, A string, B string")
     out = tempfile.mkdtemp(prefix="csv-")
-    export_csv(df, out, ["ID", "A", "B"])
-    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{out}/part-*.csv")))
+    folder = export_csv(df, out, ["ID", "A", "B"])
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{folder}/part-*.csv")))
     assert '"say ""hi"""' in text and '"a,b"' in text and '2,"",\n' in text
-    assert all(open(f, encoding="utf-8").readline() == "ID,A,B\n" for f in glob.glob(f"{out}/part-*.csv"))
+    assert all(open(f, encoding="utf-8").readline() == "ID,A,B\n" for f in glob.glob(f"{folder}/part-*.csv"))
     back = {r.ID: (r.A, r.B) for r in read_csv_text(spark, out, ["ID", "A", "B"]).collect()}
     assert back == {r[0]: (r[1], r[2]) for r in rows}
+    export_csv(df.where("ID = '1'"), out, ["ID", "A", "B"])
+    assert [r.ID for r in read_csv_text(spark, out, ["ID", "A", "B"]).collect()] == ["1"]
 
 
 def test_transaction_extract_money_text(spark, root):
