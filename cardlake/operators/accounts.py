@@ -34,7 +34,8 @@ def full_name(first="first_name", last="last_name") -> Column:
 
 
 def transactions_by_zip_month(transactions: DataFrame, customers: DataFrame,
-                              zip_text: str, year: int, month: int) -> DataFrame:
+                              zip_text: str, year: int, month: int,
+                              heavy: DataFrame | None = None) -> DataFrame:
     """One month's transactions by customers whose ZIP equals ``zip_text`` as
     a number, latest day first, then by transaction id.
 
@@ -46,7 +47,7 @@ def transactions_by_zip_month(transactions: DataFrame, customers: DataFrame,
                        .select("ssn", full_name().alias("full_name")))
     month_txns = transactions.where(F.col("year_month") == year * 100 + month) \
                              .select("transaction_id", "cust_ssn", "timeid")
-    joined = salted_join(month_txns, people, "cust_ssn", "ssn", "inner")
+    joined = salted_join(month_txns, people, "cust_ssn", "ssn", "inner", heavy=heavy)
     return (joined.select("full_name", "transaction_id",
                           F.dayofmonth(real_date("timeid")).alias("day"))
                   .orderBy(F.col("day").desc(), F.col("transaction_id").asc()))

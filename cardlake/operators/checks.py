@@ -156,12 +156,13 @@ def late_arrivals(transactions: DataFrame, lag_hours: int = 48) -> DataFrame:
                     F.floor(seconds / 86400).cast("int").alias("delay_days")))
 
 
-def card_mismatch(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+def card_mismatch(transactions: DataFrame, customers: DataFrame,
+                  heavy: DataFrame | None = None) -> DataFrame:
     """Transactions made with a card other than the customer's (exactly one
     NULL side counts as different)."""
     cards = customers.select(F.col("ssn"), F.col("credit_card_no").alias("customer_card"))
     txns = transactions.select("transaction_id", "cust_ssn", "cust_cc_no")
-    joined = salted_join(txns, cards, "cust_ssn", "ssn", "inner")
+    joined = salted_join(txns, cards, "cust_ssn", "ssn", "inner", heavy=heavy)
     return (joined.where(~F.col("cust_cc_no").eqNullSafe(F.col("customer_card")))
             .select("transaction_id", "cust_ssn", "cust_cc_no", "customer_card"))
 

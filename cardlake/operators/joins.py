@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.sql import q
+from cardlake.session import ensure_checkpoint_dir
 
 # Keys carrying at least this share of the rows are candidates for salting;
 # there can be at most 1 / DEFAULT_MIN_SHARE of them, so the set of heavy keys
@@ -57,7 +58,8 @@ def heavy_keys(df: DataFrame, keys, min_share: float = DEFAULT_MIN_SHARE) -> Dat
 def salted_join(fact: DataFrame, dim: DataFrame, fact_keys, dim_keys,
                 how: str = "inner", *, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
                 min_share: float = DEFAULT_MIN_SHARE,
-                salt_cols: Sequence[str] | None = None) -> DataFrame:
+                salt_cols: Sequence[str] | None = None,
+                heavy: DataFrame | None = None) -> DataFrame:
     """Equi-join ``fact.fact_keys = dim.dim_keys`` with heavy fact keys salted.
 
     Keys are a column name or a list of names. ``how`` is one of inner,
@@ -69,15 +71,25 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_keys, dim_keys,
     key never match and are spread over ``NULL_SPREAD`` salts. The salt is a
     hash of ``salt_cols`` (default: every fact column), so retried tasks
     reproduce it. The result has the fact columns followed by the dimension
-    columns other than its keys (fact columns only for semi and anti joins)."""
+    columns other than its keys (fact columns only for semi and anti joins).
+
+    ``heavy`` may supply the heavy keys (key columns in order, then the row
+    count ``_n``) from a cheaper source that contains the fact's keys, for
+    example the raw column a loaded table was derived from; any list gives a
+    correct join, a closer one a better balance."""
     fks, dks = _keys(fact_keys), _keys(dim_keys)
     fact_cols, dim_cols = fact.columns, dim.columns
     hot_names = [f"_hot{i}" for i in range(len(fks))]
-    hot = (heavy_keys(fact, fks, min_share)
-           .selectExpr(*[f"{q(k)} AS {h}" for k, h in zip(fks, hot_names)],
-                       f"CAST(ceil(_n / {int(rows_per_task)}) AS INT) AS _salts")
+    source = heavy if heavy is not None else heavy_keys(fact, fks, min_share)
+    source_keys = [c for c in source.columns if c != "_n"]
+    hot = (source.selectExpr(*[f"{q(k)} AS {h}" for k, h in zip(source_keys, hot_names)],
+                             f"CAST(ceil(_n / {int(rows_per_task)}) AS INT) AS _salts")
            .where("_salts > 1"))
-    hot = F.broadcast(hot)
+    # Materialise the (small, bounded) heavy-key list once in the shared
+    # checkpoint folder, so both join sides read it instead of each
+    # re-aggregating the fact table's key column.
+    ensure_checkpoint_dir(fact.sparkSession)
+    hot = F.broadcast(hot.checkpoint(eager=True))
 
     def on_hot(cols):
         return " AND ".join(f"{q(c)} = {h}" for c, h in zip(cols, hot_names))

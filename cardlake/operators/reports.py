@@ -219,7 +219,8 @@ def top_customers_per_state(transactions: DataFrame, customers: DataFrame, n: in
             .select("state", "rank", "ssn", "total"))
 
 
-def spend_outliers(transactions: DataFrame, min_values: int = 10, sigmas: float = 3.0) -> DataFrame:
+def spend_outliers(transactions: DataFrame, min_values: int = 10, sigmas: float = 3.0,
+                   heavy: DataFrame | None = None) -> DataFrame:
     """Transactions more than ``sigmas`` sample standard deviations above
     their customer's mean, for customers with at least ``min_values`` valued
     transactions.
@@ -233,7 +234,7 @@ def spend_outliers(transactions: DataFrame, min_values: int = 10, sigmas: float
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("mean"),
                   F.stddev_samp("value").alias("stddev"))
              .where(F.col("_n") >= min_values).drop("_n"))
-    joined = salted_join(valued, stats, "cust_ssn", "_ssn", "inner")
+    joined = salted_join(valued, stats, "cust_ssn", "_ssn", "inner", heavy=heavy)
     return (joined.where(F.col("value") > F.col("mean") + F.lit(sigmas) * F.col("stddev"))
             .select("transaction_id", "cust_ssn", F.col("value").alias("transaction_value"),
                     "mean", "stddev"))

@@ -15,7 +15,8 @@ def transactions_by_zip_month(spark: SparkSession, raw_dir: str, zip_text: str =
                               year: int = 2021, month: int = 3) -> DataFrame:
     """One month's transactions by customers living in a ZIP."""
     w = Warehouse.from_raw(spark, raw_dir)
-    return A.transactions_by_zip_month(w.transactions, w.customers, zip_text, year, month)
+    return A.transactions_by_zip_month(w.transactions, w.customers, zip_text, year, month,
+                                       heavy=w.heavy_customer_keys)
 
 
 def customer_by_ssn(spark: SparkSession, raw_dir: str, ssn_text: str = "987654321") -> DataFrame:

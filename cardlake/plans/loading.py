@@ -114,7 +114,7 @@ def late_arrivals(spark: SparkSession, raw_dir: str, lag_hours: int = 48) -> Dat
 def card_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Transactions made with a card other than the customer's."""
     w = Warehouse.from_raw(spark, raw_dir)
-    return C.card_mismatch(w.transactions, w.customers)
+    return C.card_mismatch(w.transactions, w.customers, heavy=w.heavy_customer_keys)
 
 
 def inactive_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

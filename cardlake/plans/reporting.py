@@ -92,7 +92,8 @@ def top_customers_per_state(spark: SparkSession, raw_dir: str, n: int = 3) -> Da
 
 def spend_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Transactions far above their customer's usual spend."""
-    return R.spend_outliers(Warehouse.from_raw(spark, raw_dir).transactions)
+    w = Warehouse.from_raw(spark, raw_dir)
+    return R.spend_outliers(w.transactions, heavy=w.heavy_customer_keys)
 
 
 def rolling_30day_card_spend(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import load as L
+from cardlake.operators.joins import heavy_keys
+from cardlake.session import ensure_checkpoint_dir
 from cardlake.sources.raw import read_raw
 from cardlake.sources.tables import read_current
 
@@ -73,8 +75,9 @@ class Warehouse:
 
     @cached_property
     def classified_transactions(self) -> DataFrame:
+        options = {"heavy": self.heavy_customer_keys, **self.salt_options}
         return L.classify_transactions(self.raw("raw_credit"), self.customers, self.branches,
-                                       **self.salt_options)
+                                       **options)
 
     @cached_property
     def transaction_load(self) -> L.LoadResult:
@@ -84,6 +87,15 @@ class Warehouse:
     def loan_load(self) -> L.LoadResult:
         return L.load_loans(self.raw("loan_feed"))
 
+    @cached_property
+    def heavy_customer_keys(self) -> DataFrame:
+        """Customer SSNs carrying a large share of the raw transactions
+        (bounded list, see :func:`cardlake.operators.joins.heavy_keys`),
+        materialised once and shared by the salted joins of every job."""
+        ensure_checkpoint_dir(self.spark)
+        raw = self.raw("raw_credit").selectExpr("CAST(CUST_SSN AS INT) AS cust_ssn")
+        return heavy_keys(raw, "cust_ssn").checkpoint(eager=True)
+
     # warehouse tables
     @property
     def branches(self) -> DataFrame:
