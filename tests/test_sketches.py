@@ -35,7 +35,7 @@ def test_distinct_cards_within_five_percent(spark, root):
         assert abs(est[r.branch_code] - r.d) <= math.ceil(0.05 * r.d)
 
 
-def test_top_cards_contract(spark, root):
+def test_top_cards_bounds(spark, root):
     tx = Warehouse.from_raw(spark, f"{root}/sf0.01").transactions
     share = 0.005
     got = {r.cust_cc_no: r.est_count for r in K.approx_top_cards(tx, share).collect()}
