@@ -68,6 +68,21 @@ def transaction_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse.from_raw(spark, raw_dir).transaction_load.quarantine
 
 
+def branch_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw branch rows held back by the branch load, with reasons."""
+    return Warehouse.from_raw(spark, raw_dir).branch_load.quarantine
+
+
+def customer_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw customer rows held back by the customer load, with reasons."""
+    return Warehouse.from_raw(spark, raw_dir).customer_load.quarantine
+
+
+def loan_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Application objects held back by the loan load, with reasons."""
+    return Warehouse.from_raw(spark, raw_dir).loan_load.quarantine
+
+
 def loan_feed_errors(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loan feed fetches that yield no applications."""
     return L.loan_feed_errors(Warehouse.from_raw(spark, raw_dir).raw("loan_feed"))
