@@ -145,11 +145,13 @@ def merge_history(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     by (ssn, valid_from), fresh rows win, and version numbers, ``valid_to``
     and ``is_current`` are recomputed over the merged versions of each
     customer."""
-    keys = ["ssn", "valid_from"]
-    kept = existing.join(fresh.select(*keys), keys, "left_anti")
+    seen = fresh.select(F.col("ssn").alias("_ssn"), F.col("valid_from").alias("_from"))
+    # NULL-safe: a loaded row without an update time still names its version.
+    same = F.col("ssn").eqNullSafe(F.col("_ssn")) & F.col("valid_from").eqNullSafe(F.col("_from"))
+    kept = existing.join(seen, same, "left_anti")
     merged = fresh.select("ssn", "valid_from", *CUSTOMER_FIELDS).unionByName(
         kept.select("ssn", "valid_from", *CUSTOMER_FIELDS))
-    order = Window.partitionBy("ssn").orderBy("valid_from")
+    order = Window.partitionBy("ssn").orderBy(F.col("valid_from").asc_nulls_first())
     nxt = F.lead("valid_from").over(order)
     return merged.select(
         "ssn", F.row_number().over(order).cast("int").alias("version"), "valid_from",

@@ -1,21 +1 @@
-SELECT edit_id, ssn, column_name,
-       CASE WHEN early IS NOT NULL THEN early ELSE 'tied' END AS reason
-FROM (
-  SELECT *, min(CASE WHEN early IS NULL THEN v END) OVER w AS lo,
-            max(CASE WHEN early IS NULL THEN v END) OVER w AS hi
-  FROM (
-    SELECT edit_id, ssn, column_name, edited_at, trim(new_value) AS v,
-           CASE WHEN column_name IS NULL OR column_name NOT IN ('FIRST_NAME', 'MIDDLE_NAME', 'LAST_NAME',
-                     'CREDIT_CARD_NO', 'FULL_STREET_ADDRESS', 'CUST_CITY', 'CUST_STATE', 'CUST_COUNTRY',
-                     'CUST_ZIP', 'CUST_PHONE', 'CUST_EMAIL') THEN 'not_editable'
-                WHEN ssn NOT IN (SELECT ssn FROM customers) THEN 'unknown_customer'
-                WHEN new_value IS NULL THEN 'null_value'
-                WHEN length(trim(new_value)) > CASE column_name
-                       WHEN 'FIRST_NAME' THEN 30 WHEN 'MIDDLE_NAME' THEN 30 WHEN 'LAST_NAME' THEN 30
-                       WHEN 'CREDIT_CARD_NO' THEN 19 WHEN 'FULL_STREET_ADDRESS' THEN 150
-                       WHEN 'CUST_CITY' THEN 30 WHEN 'CUST_STATE' THEN 30 WHEN 'CUST_COUNTRY' THEN 50
-                       WHEN 'CUST_ZIP' THEN 10 WHEN 'CUST_PHONE' THEN 13 ELSE 60 END THEN 'too_long'
-           END AS early
-    FROM customer_edits)
-  WINDOW w AS (PARTITION BY ssn, column_name, edited_at))
-WHERE early IS NOT NULL OR lo <> hi
+SELECT edit_id, ssn, column_name, reason FROM edit_review WHERE reason IS NOT NULL

@@ -109,3 +109,40 @@ loans AS (
          CASE WHEN regexp_matches(credit_history, '^[0-9]+$') THEN try_cast(credit_history AS INTEGER) END AS credit_history,
          dependents, education, gender, income, married, property_area, self_employed
   FROM lf_fields f JOIN lf_v v ON v.application_id = f.application_id WHERE nv = 1)
+,
+edit_early AS (
+  SELECT edit_id, ssn, column_name, edited_at, trim(new_value) AS v,
+         CASE WHEN column_name IS NULL OR column_name NOT IN ('FIRST_NAME', 'MIDDLE_NAME', 'LAST_NAME',
+                   'CREDIT_CARD_NO', 'FULL_STREET_ADDRESS', 'CUST_CITY', 'CUST_STATE', 'CUST_COUNTRY',
+                   'CUST_ZIP', 'CUST_PHONE', 'CUST_EMAIL') THEN 'not_editable'
+              WHEN ssn NOT IN (SELECT ssn FROM customers) THEN 'unknown_customer'
+              WHEN new_value IS NULL THEN 'null_value'
+              WHEN length(trim(new_value)) > CASE column_name
+                     WHEN 'FIRST_NAME' THEN 30 WHEN 'MIDDLE_NAME' THEN 30 WHEN 'LAST_NAME' THEN 30
+                     WHEN 'CREDIT_CARD_NO' THEN 19 WHEN 'FULL_STREET_ADDRESS' THEN 150
+                     WHEN 'CUST_CITY' THEN 30 WHEN 'CUST_STATE' THEN 30 WHEN 'CUST_COUNTRY' THEN 50
+                     WHEN 'CUST_ZIP' THEN 10 WHEN 'CUST_PHONE' THEN 13 ELSE 60 END THEN 'too_long'
+         END AS early
+  FROM customer_edits),
+edit_review AS (
+  SELECT edit_id, ssn, column_name, edited_at, v,
+         CASE WHEN early IS NOT NULL THEN early
+              WHEN min(CASE WHEN early IS NULL THEN v END) OVER w
+                   <> max(CASE WHEN early IS NULL THEN v END) OVER w THEN 'tied' END AS reason
+  FROM edit_early
+  WINDOW w AS (PARTITION BY ssn, column_name, edited_at)),
+usable_edits AS (
+  SELECT edit_id, CAST(ssn AS INTEGER) AS ssn, lower(column_name) AS col, edited_at, v
+  FROM edit_review WHERE reason IS NULL),
+customer_cells AS (
+  SELECT ssn, 'first_name' AS col, first_name AS base_value FROM customers
+  UNION ALL SELECT ssn, 'middle_name', middle_name FROM customers
+  UNION ALL SELECT ssn, 'last_name', last_name FROM customers
+  UNION ALL SELECT ssn, 'credit_card_no', credit_card_no FROM customers
+  UNION ALL SELECT ssn, 'full_street_address', full_street_address FROM customers
+  UNION ALL SELECT ssn, 'cust_city', cust_city FROM customers
+  UNION ALL SELECT ssn, 'cust_state', cust_state FROM customers
+  UNION ALL SELECT ssn, 'cust_country', cust_country FROM customers
+  UNION ALL SELECT ssn, 'cust_zip', cust_zip FROM customers
+  UNION ALL SELECT ssn, 'cust_phone', cust_phone FROM customers
+  UNION ALL SELECT ssn, 'cust_email', cust_email FROM customers)

@@ -86,3 +86,12 @@ def test_history_merge_on_rerun(spark):
                                                     "CAST(NULL AS TIMESTAMP) AS valid_to",
                                                     "true AS is_current", *E.CUSTOMER_FIELDS), fresh)
     assert sorted(partial.collect()) == sorted(fresh.collect())
+
+
+def test_history_merge_keeps_rows_without_update_time(spark):
+    rows = [r for r in customers(spark).collect()]
+    undated = spark.createDataFrame([tuple(r)[:-1] + (None,) for r in rows], CUST_SCHEMA)
+    fresh = E.customer_history_scd2(undated, edits(spark))
+    merged = E.merge_history(fresh, fresh)
+    assert sorted(merged.collect(), key=str) == sorted(fresh.collect(), key=str)
+    assert merged.where("version = 1 AND valid_from IS NULL").count() == 2
