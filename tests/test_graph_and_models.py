@@ -27,3 +27,32 @@ def test_loan_model_accuracy(spark, root):
     assert len(scored) >= 400
     assert all(0.0 <= r.p_approve <= 1.0 for r in scored)
     assert sum(r.ok for r in scored) / len(scored) >= 0.75
+
+
+def test_components_match_union_find(spark, root):
+    customers = analytics.Warehouse.from_raw(spark, f"{root}/odd").customers
+    rows = customers.select("ssn", "credit_card_no", "cust_phone", "cust_email").collect()
+    parent = {r.ssn: r.ssn for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for r in rows:
+        for kind, value in (("card", r.credit_card_no), ("phone", r.cust_phone),
+                            ("email", r.cust_email.lower() if r.cust_email is not None else None)):
+            if value is None:
+                continue
+            other = first.setdefault((kind, value), r.ssn)
+            a, b = find(other), find(r.ssn)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for s in parent:
+        groups.setdefault(find(s), []).append(s)
+    want = {s: (min(g), len(g)) for g in groups.values() if len(g) > 1 for s in g}
+    got = {r.ssn: (r.group_id, r.group_size) for r in analytics.linked_customer_groups(spark, f"{root}/odd").collect()}
+    assert got == want
