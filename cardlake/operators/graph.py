@@ -3,11 +3,15 @@ grouped into connected components.
 
 Edges are built as stars, not as all pairs: every customer sharing a value
 is linked to the smallest SSN holding that value, so a value held by k
-customers yields k - 1 edges. Components are then found by iterated
-minimum-label propagation over the edges (a join and a grouped minimum per
-round) until no label changes. Labels are checkpointed to the shared work
-folder every round, so lineage stays short and a lost executor costs at
-most one round.
+customers yields k - 1 edges. Components are then found with the alternating
+large-star / small-star rounds of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (SoCC 2014): each step is a grouped minimum and a join
+over the edge list, the edge count never grows, and the number of rounds is
+O(log^2 n) even for long chains of customers (plain label propagation needs
+one round per link). The loop ends when the edges form stars centred on each
+component's smallest id. Edges are checkpointed to the shared work folder
+after every step, so lineage stays short and a lost executor costs at most
+one step.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardlake.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
+MAX_ROUNDS = 200
 
 
 def link_edges(customers: DataFrame) -> DataFrame:
@@ -35,22 +39,50 @@ def link_edges(customers: DataFrame) -> DataFrame:
     return star.unionByName(star.selectExpr("dst AS src", "src AS dst")).distinct()
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Distinct (lo, hi) pairs with lo < hi from (src, dst) edges."""
+    return (edges.selectExpr("least(src, dst) AS lo", "greatest(src, dst) AS hi")
+            .where("lo < hi").distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest id in the
+    node's closed neighbourhood."""
+    sym = e.selectExpr("lo AS u", "hi AS v").unionByName(e.selectExpr("hi AS u", "lo AS v"))
+    low = sym.groupBy("u").agg(F.min("v").alias("_mv"))
+    return (sym.join(low, "u").where("v > u")
+            .selectExpr("least(u, _mv) AS lo", "v AS hi").distinct())
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a node and all its smaller neighbours to the smallest of them."""
+    low = e.groupBy("hi").agg(F.min("lo").alias("_m"))
+    moved = e.join(low, "hi").where("lo <> _m").selectExpr("_m AS lo", "lo AS hi")
+    return moved.unionByName(low.selectExpr("_m AS lo", "hi")).distinct()
+
+
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every larger endpoint has one partner and no smaller
+    endpoint is also a larger one: each component is then a star whose
+    centre is its smallest id."""
+    roles = e.selectExpr("hi AS node", "1 AS as_hi", "0 AS as_lo").unionByName(
+        e.selectExpr("lo AS node", "0 AS as_hi", "1 AS as_lo"))
+    bad = (roles.groupBy("node").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
+           .where("h > 1 OR (h > 0 AND l > 0)"))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) for every node of ``edges``: label is the smallest node
-    id of its component."""
+    """(node, label) for every node of ``edges`` (columns src, dst): label
+    is the smallest node id of its component."""
     ensure_checkpoint_dir(spark)
-    labels = edges.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
+    e = _undirected(edges).checkpoint()
     for _ in range(max_rounds):
-        offers = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offers, "node", "left")
-               .selectExpr("node", "least(label, coalesce(offer, label)) AS label", "label AS _old"))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("label <> _old").limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            return labels
+        e = _large_star(e).checkpoint()
+        e = _small_star(e).checkpoint()
+        if _is_star_forest(e):
+            return (e.selectExpr("hi AS node", "lo AS label")
+                    .unionByName(e.selectExpr("lo AS node", "lo AS label").distinct()))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

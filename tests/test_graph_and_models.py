@@ -56,3 +56,43 @@ def test_components_match_union_find(spark, root):
     want = {s: (min(g), len(g)) for g in groups.values() if len(g) > 1 for s in g}
     got = {r.ssn: (r.group_id, r.group_size) for r in analytics.linked_customer_groups(spark, f"{root}/odd").collect()}
     assert got == want
+
+
+def test_components_long_chain_converge(spark):
+    # Made-up customers forming one chain of 300 links, alternating shared
+    # cards and phones, with SSNs shuffled so labels must travel both ways;
+    # plain propagation would need one round per link.
+    import random
+    n = 300
+    ssns = list(range(1, n + 1))
+    random.Random(7).shuffle(ssns)
+    rows = []
+    for i, s in enumerate(ssns):
+        # Positions (0, 1), (2, 3), ... share a card; (1, 2), (3, 4), ... a phone.
+        rows.append((s, f"c{i // 2}", f"p{(i + 1) // 2}", None))
+    customers = spark.createDataFrame(rows, CUST)
+    parent = {s: s for s in ssns}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for key in ("card", "phone"):
+        first = {}
+        for s, card, phone, _ in rows:
+            v = card if key == "card" else phone
+            if v in first:
+                a, b = find(s), find(first[v])
+                parent[max(a, b)] = min(a, b)
+            else:
+                first[v] = s
+    groups = {}
+    for s in ssns:
+        groups.setdefault(find(s), []).append(s)
+    want = {s: (min(g), len(g)) for g in groups.values() if len(g) > 1 for s in g}
+    out = {r.ssn: (r.group_id, r.group_size)
+           for r in G.linked_customer_groups(spark, customers).collect()}
+    assert len(set(v[0] for v in want.values())) == 1
+    assert out == want
