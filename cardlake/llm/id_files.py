@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlake.llm.staging import stage
 from cardlake.llm.tokens import tokenizer_path, word_encoder
 
 END_ID = 2
@@ -49,21 +50,42 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return cells.view("<u4").reshape(-1)
 
 
-def id_ranking(docs: DataFrame, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
+def _flat(column: pa.BinaryArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows, one after the other, and the number in each row."""
+    if not len(column):
+        return np.empty(0, kind), np.empty(0, np.int64)
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(kind), np.diff(ends) // kind.itemsize
+
+
+def encode_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int, kind: np.dtype) -> DataFrame:
+    """doc_id and ids (of type ``kind``, with the end id) of every document."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
+        for batch in batches:
+            ids = [np.append(x, end_id).astype(kind).tobytes() for x in encoder.encode(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
+        encoded, f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids binary")
+
+
+def id_ranking(encoded: DataFrame, kind: np.dtype) -> DataFrame:
     """(id, n, rank): every id of the corpus, the most frequent at rank 0.
     At most as many rows as the vocabulary has entries."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in word_encoder(tokenizer).encode(batch.column(0).to_pylist()):
-                found = np.bincount(np.append(ids, end_id).astype(np.int64), minlength=len(totals))
-                found[:len(totals)] += totals
-                totals = found
+            found = np.bincount(_flat(batch.column(0), kind)[0], minlength=len(totals))
+            found[:len(totals)] += totals
+            totals = found
         ids = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], names=["id", "n"])
 
-    counts = docs.select(F.col(text_col)).mapInArrow(counted, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids").mapInArrow(counted, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     return counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "id")) - 1)
 
 
@@ -72,9 +94,12 @@ def write_token_files(docs: DataFrame, path: str, *, id_col: str = "doc_id", tex
     """Encode every text, append ``end_id`` and write the ids beneath the new
     folder ``path``: the ranking in ``ranking``, the blocks in ``blocks``."""
     spark, tokenizer = docs.sparkSession, tokenizer_path(tokenizer)
-    id_ranking(docs, text_col, tokenizer, end_id).coalesce(1).write.parquet(f"{path}/ranking")
+    largest = max(end_id, word_encoder(tokenizer).vocabulary - 1)
+    kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+    encoded = stage(encode_documents(docs, id_col, text_col, tokenizer, end_id, kind), "zstd")
+    id_ranking(encoded, kind).coalesce(1).write.parquet(f"{path}/ranking")
     ranked = spark.read.parquet(f"{path}/ranking").toPandas()
-    ranks = np.zeros(int(ranked["id"].max()) + 1 if len(ranked) else 1, np.uint32)
+    ranks = np.zeros(largest + 1, np.uint32)
     ranks[ranked["id"]] = ranked["rank"]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,25 +107,22 @@ def write_token_files(docs: DataFrame, path: str, *, id_col: str = "doc_id", tex
 
         shard, number, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            kept: list[np.ndarray] = []
-            first = held = 0
-            for row, ids in enumerate(word_encoder(tokenizer).encode(batch.column(1).to_pylist()), 1):
-                kept.append(np.append(ids, end_id).astype(np.int64))
-                held += len(kept[-1])
-                if held >= BLOCK_IDS or row == len(batch):
-                    control, data = encode_ranks(ranks[np.concatenate(kept)])
-                    docs_of = batch.column(0).slice(first, row - first)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([shard], pa.int32()), pa.array([number], pa.int32()), pa.array([start]),
-                         pa.ListArray.from_arrays(pa.array([0, len(docs_of)], pa.int32()), docs_of),
-                         pa.array([[len(x) for x in kept]], pa.list_(pa.int32())),
-                         pa.array([control], pa.binary()), pa.array([data], pa.binary())],
-                        names=["shard", "block", "start", "doc_ids", "sizes", "control", "data"])
-                    number, start, first, held, kept = number + 1, start + held, row, 0, []
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    (docs.select(F.col(id_col), F.col(text_col))
-     .repartitionByRange(F.col(id_col)).sortWithinPartitions(id_col)
+            ids, sizes = _flat(batch.column(1), kind)
+            ends, first = np.concatenate([[0], np.cumsum(sizes)]), 0
+            while first < len(batch):
+                last = min(len(batch), int(np.searchsorted(ends, ends[first] + BLOCK_IDS)))
+                control, data = encode_ranks(ranks[ids[ends[first]:ends[last]]])
+                docs_of = batch.column(0).slice(first, last - first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard], pa.int32()), pa.array([number], pa.int32()), pa.array([start], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array([0, len(docs_of)], pa.int32()), docs_of),
+                     pa.array([sizes[first:last]], pa.list_(pa.int32())),
+                     pa.array([control], pa.binary()), pa.array([data], pa.binary())],
+                    names=["shard", "block", "start", "doc_ids", "sizes", "control", "data"])
+                number, start, first = number + 1, start + int(ends[last] - ends[first]), last
+
+    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(blocks, f"shard int, block int, start bigint, doc_ids array<{id_type}>, sizes array<int>, "
                          "control binary, data binary")
      .write.option("compression", "none").parquet(f"{path}/blocks"))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from cardlake.session import work_dir
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet beneath the shared work folder and read
     back, so later steps and lost executors never recompute it. The folder is
     new in every call and stays until the work folder is cleared."""
     spark = df.sparkSession
     path = f"{work_dir(spark)}/staged/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

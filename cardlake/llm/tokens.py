@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -50,6 +51,8 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self.vocabulary: int = self._tokenizer.get_vocab_size()
+        self._marks = {m.encode(): self._plain(m) for m in ".,;:!?|"}
         # A word of its own that separates the words encoded together.
         self._mark = self._plain("\x00")[0]
         self._forget()
@@ -63,29 +66,44 @@ class WordEncoder:
     def _plain(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _fresh_ids(self, words: list[bytes]) -> list[Sequence[int]]:
+        """The ids of words met for the first time."""
+        ids: list[Sequence[int]] = [()] * len(words)
+        rest: list[int] = []
+        for n, word in enumerate(words):
+            # The tokenizer keeps letters together, apart from a mark behind
+            # them, and takes lower-case ASCII as it is; its model can encode
+            # such words directly.
+            mark = self._marks.get(word[-1:], [])
+            letters = word[:-1] if mark else word
+            if letters.isalpha() and letters.islower():
+                ids[n] = [t.id for t in self._tokenizer.model.tokenize(letters.decode())] + mark
+            else:
+                rest.append(n)
+        for at in range(0, len(rest), 200):
+            part = rest[at:at + 200]
+            if any(b"\x00" in words[n] for n in part):
+                for n in part:
+                    ids[n] = self._plain(words[n].decode())
+                continue
+            found, start = self._plain(b" \x00 ".join([words[n] for n in part]).decode() + " \x00"), 0
+            for n in part:
+                end = found.index(self._mark, start)
+                ids[n], start = found[start:end], end + 1
+        return ids
+
     def _learn(self) -> None:
-        """Encode the words met for the first time."""
         fresh, self._words.fresh = self._words.fresh, []
-        first = len(self._words) - len(fresh)
-        for at in range(0, len(fresh), 200):
-            part = fresh[at:at + 200]
-            if any(b"\x00" in w for w in part):
-                ids = [self._plain(w.decode()) for w in part]
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-                flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
-            else:
-                flat = np.asarray(self._plain(b" \x00 ".join(part).decode() + " \x00"), np.uint32)
-                marks = np.flatnonzero(flat == self._mark)
-                sizes = np.diff(marks, prepend=-1) - 1
-                flat = np.delete(flat, marks)
-            end, upto = self._filled + len(flat), first + at + len(part)
-            while end > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
-            while upto >= len(self._start):
-                self._start = np.concatenate([self._start, np.zeros_like(self._start)])
-            self._ids[self._filled:end] = flat
-            self._start[first + at + 1:upto + 1] = self._filled + np.cumsum(sizes)
-            self._filled = end
+        ids = self._fresh_ids(fresh)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        first, end = len(self._words) - len(fresh), self._filled + int(sizes.sum())
+        while end > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
+        while len(self._words) >= len(self._start):
+            self._start = np.concatenate([self._start, np.zeros_like(self._start)])
+        self._ids[self._filled:end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - self._filled)
+        self._start[first + 1:len(self._words) + 1] = self._filled + np.cumsum(sizes)
+        self._filled = end
 
     def _numbers(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts, one after the other, and words per text."""
