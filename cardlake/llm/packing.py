@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.llm.staging import stage
-from cardlake.llm.tokens import tokenizer_path, word_encoder
+from cardlake.llm.tokens import REMEMBERED_WORDS, WordEncoder, tokenizer_path, word_encoder
 
 SEQUENCE_TOKENS = 2048
 # Leftover sequences that one task of a later round packs at most.
@@ -87,10 +87,9 @@ def _bins_schema(id_type: pa.DataType) -> pa.Schema:
     return pa.schema([("used", pa.int64()), ("pieces", pa.list_(_piece_type(id_type)))])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.StructArray]:
+def _cut(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, capacity: int) -> Iterator[pa.StructArray]:
     """The pieces of each document: its ids and the end id, cut only where it
     is longer than a sequence."""
-    encoder = word_encoder(tokenizer)
     for batch in batches:
         rows: list[tuple[int, int, int, int, int]] = []
         for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
@@ -105,16 +104,18 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacit
 
 
 def pack_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                   tokenizer: str | None = None, end_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+                   tokenizer: str | None = None, end_id: int = 0, capacity: int = SEQUENCE_TOKENS,
+                   remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """One row per piece: doc_id, piece (from 0), start (the document's tokens
     before it), length, ids_crc32 (of its ids as little-endian 32-bit
-    integers), sequence_id and offset (its place in that sequence)."""
+    integers), sequence_id and offset (its place in that sequence).
+    ``remembered_words`` bounds what the tokenizer keeps in a worker's memory."""
     path, full = tokenizer_path(tokenizer), capacity - capacity // 128
     schema = "used bigint, pieces array<struct<doc_id:{},piece:int,start:bigint,length:bigint," \
              "ids_crc32:bigint,offset:bigint>>".format(docs.schema[id_col].dataType.simpleString())
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if cut := list(_cut(batches, path, end_id, capacity)):
+        if cut := list(_cut(batches, word_encoder(path, remembered_words), end_id, capacity)):
             items = pa.concat_arrays(cut)
             sizes = items.field("length").to_numpy()
             yield _packed(sizes, items, np.ones(len(sizes), np.int64), capacity, _bins_schema(items.type[0].type))

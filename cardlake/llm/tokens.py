@@ -21,7 +21,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # at about 150 MB and has no influence on the ids.
 REMEMBERED_WORDS = 750_000
 # Characters looked up at once.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -45,7 +45,7 @@ class _Words(dict):
 class WordEncoder:
     """Token ids of texts; strings of special tokens count as ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -55,6 +55,7 @@ class WordEncoder:
         self._marks = {m.encode(): self._plain(m) for m in ".,;:!?|"}
         # A word of its own that separates the words encoded together.
         self._mark = self._plain("\x00")[0]
+        self._remembered = remembered_words
         self._forget()
 
     def _forget(self) -> None:
@@ -107,7 +108,7 @@ class WordEncoder:
 
     def _numbers(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts, one after the other, and words per text."""
-        if len(self._words) > REMEMBERED_WORDS:
+        if len(self._words) > self._remembered:
             self._forget()
         found = []
         for text in texts:
@@ -154,6 +155,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remembered_words: int = REMEMBERED_WORDS) -> WordEncoder:
     """The encoder of this Python worker, kept from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered_words)

@@ -32,7 +32,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place all documents in token sequences of equal length."""
-    return packing.pack_documents(docs)
+    # The workers still hold memory of the stages before.
+    return packing.pack_documents(docs, remembered_words=250_000)
 
 
 STAGES = [
