@@ -149,11 +149,10 @@ def late_arrivals(transactions: DataFrame, lag_hours: int = 48) -> DataFrame:
     """Transactions received more than ``lag_hours`` after 00:00 UTC of their
     real date, with the whole days of delay."""
     day = real_date("timeid")
-    start = F.to_timestamp(day)
-    seconds = F.unix_seconds("received_at") - F.unix_seconds(start)
-    return (transactions.where(day.isNotNull() & (seconds > lag_hours * 3600))
+    micros = F.unix_micros("received_at") - F.unix_date(day).cast("bigint") * 86_400_000_000
+    return (transactions.where(day.isNotNull() & (micros > lag_hours * 3_600_000_000))
             .select("transaction_id", day.alias("day"), "received_at",
-                    F.floor(seconds / 86400).cast("int").alias("delay_days")))
+                    F.floor(micros / 86_400_000_000).cast("int").alias("delay_days")))
 
 
 def card_mismatch(transactions: DataFrame, customers: DataFrame,

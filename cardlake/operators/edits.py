@@ -149,9 +149,11 @@ def merge_history(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     # NULL-safe: a loaded row without an update time still names its version.
     same = F.col("ssn").eqNullSafe(F.col("_ssn")) & F.col("valid_from").eqNullSafe(F.col("_from"))
     kept = existing.join(seen, same, "left_anti")
-    merged = fresh.select("ssn", "valid_from", *CUSTOMER_FIELDS).unionByName(
-        kept.select("ssn", "valid_from", *CUSTOMER_FIELDS))
-    order = Window.partitionBy("ssn").orderBy(F.col("valid_from").asc_nulls_first())
+    # The loaded row comes first, even if it was updated later than an edit.
+    loaded = (F.col("version") == 1).alias("_loaded")
+    merged = fresh.select("ssn", "valid_from", loaded, *CUSTOMER_FIELDS).unionByName(
+        kept.select("ssn", "valid_from", loaded, *CUSTOMER_FIELDS))
+    order = Window.partitionBy("ssn").orderBy(F.desc("_loaded"), F.col("valid_from").asc_nulls_first())
     nxt = F.lead("valid_from").over(order)
     return merged.select(
         "ssn", F.row_number().over(order).cast("int").alias("version"), "valid_from",

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from cardlake.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def link_edges(customers: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) between customers sharing a non-NULL card
@@ -72,18 +70,17 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, label) for every node of ``edges`` (columns src, dst): label
     is the smallest node id of its component."""
     ensure_checkpoint_dir(spark)
     e = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # every round shortens what is not yet a star
         e = _large_star(e).checkpoint()
         e = _small_star(e).checkpoint()
         if _is_star_forest(e):
             return (e.selectExpr("hi AS node", "lo AS label")
                     .unionByName(e.selectExpr("lo AS node", "lo AS label").distinct()))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def linked_customer_groups(spark: SparkSession, customers: DataFrame) -> DataFrame:

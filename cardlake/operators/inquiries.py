@@ -21,7 +21,7 @@ from cardlake.functions import (
     strip_white_space,
 )
 from cardlake.operators.accounts import full_name, zip_number
-from cardlake.operators.joins import DEFAULT_BROADCAST_ROWS, salted_join
+from cardlake.operators.joins import salted_join
 
 ID_WIDTHS = {"zip_text": 5, "ssn_text": 9, "card_text": 16}
 
@@ -68,11 +68,6 @@ def _valid_kind(inquiries: DataFrame, kind: str, id_field: str) -> DataFrame:
                      .withColumn("_id", strip_white_space(id_field)))
 
 
-def _keys_side(keys: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    n = keys.count()
-    return (F.broadcast(keys), True) if n <= max_rows else (keys, False)
-
-
 def answer_zip_month_inquiries(inquiries: DataFrame, transactions: DataFrame,
                                customers: DataFrame) -> DataFrame:
     """Transactions of the month by customers in the ZIP, per valid
@@ -84,8 +79,7 @@ def answer_zip_month_inquiries(inquiries: DataFrame, transactions: DataFrame,
                     (F.year("_d") * 100 + F.month("_d")).alias("_ym")))
     people = customers.select("ssn", zip_number("cust_zip").alias("_zip"),
                               full_name().alias("full_name")).where(F.col("_zip").isNotNull())
-    asks_b, small = _keys_side(asks)
-    wanted = people.join(asks_b, "_zip").select("inquiry_id", "ssn", "_ym", "full_name")
+    wanted = people.join(asks, "_zip").select("inquiry_id", "ssn", "_ym", "full_name")
     txns = transactions.where(F.col("year_month").isNotNull()) \
                        .select("transaction_id", "cust_ssn", "year_month", "timeid")
     joined = salted_join(txns, wanted, ["cust_ssn", "year_month"], ["ssn", "_ym"], "inner")
@@ -104,9 +98,8 @@ def answer_customer_inquiries(inquiries: DataFrame, customers: DataFrame) -> Dat
 def answer_bill_inquiries(inquiries: DataFrame, transactions: DataFrame) -> DataFrame:
     """Bill lines and total per valid bill inquiry; no spend gives no rows.
 
-    The matching transactions are picked by joining to the inquiry keys
-    (broadcast when the counted keys are few) and then aggregated per
-    inquiry, so only inquired bills are summed."""
+    Every inquired card and month is summed once, however many inquiries
+    name it; the inquiries are joined to the finished bills."""
     asks = (_valid_kind(inquiries, "bill", "card_text")
             .withColumn("_d", parse_typed_date("start_text"))
             .where(F.col("_d").isNotNull())
@@ -114,15 +107,14 @@ def answer_bill_inquiries(inquiries: DataFrame, transactions: DataFrame) -> Data
                     (F.year("_d") * 100 + F.month("_d")).alias("_ym")))
     txns = transactions.where(F.col("year_month").isNotNull() & F.col("cust_cc_no").isNotNull()) \
         .select("cust_cc_no", "year_month", "transaction_type", "transaction_value")
-    asks_b, small = _keys_side(asks)
-    if small:
-        hits = txns.join(asks_b, (F.col("cust_cc_no") == F.col("_card")) & (F.col("year_month") == F.col("_ym")))
-    else:
-        hits = salted_join(txns, asks, ["cust_cc_no", "year_month"], ["_card", "_ym"], "inner")
-    lines = (hits.groupBy("inquiry_id", canonical_type("transaction_type").alias("category"))
-                 .agg(F.sum("transaction_value").cast("decimal(20,2)").alias("amount")))
-    total = F.sum("amount").over(Window.partitionBy("inquiry_id")).cast("decimal(20,2)")
-    return lines.select("inquiry_id", "category", "amount", total.alias("bill_total"))
+    bills = asks.select(F.col("_card").alias("cust_cc_no"), F.col("_ym").alias("year_month")).distinct()
+    lines = (txns.join(bills, ["cust_cc_no", "year_month"])
+             .groupBy("cust_cc_no", "year_month", canonical_type("transaction_type").alias("category"))
+             .agg(F.sum("transaction_value").cast("decimal(20,2)").alias("amount")))
+    total = F.sum("amount").over(Window.partitionBy("cust_cc_no", "year_month")).cast("decimal(20,2)")
+    billed = lines.withColumn("bill_total", total)
+    return (asks.join(billed, (F.col("_card") == F.col("cust_cc_no")) & (F.col("_ym") == F.col("year_month")))
+            .select("inquiry_id", "category", "amount", "bill_total"))
 
 
 def answer_range_inquiries(inquiries: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -136,11 +128,7 @@ def answer_range_inquiries(inquiries: DataFrame, transactions: DataFrame) -> Dat
                     day_key_of_date("end_day").alias("_end")))
     txns = transactions.where(F.col("timeid").isNotNull()) \
         .select("transaction_id", "cust_cc_no", "transaction_type", "transaction_value", "timeid")
-    asks_b, small = _keys_side(asks)
-    if small:
-        hits = txns.join(asks_b, F.col("cust_cc_no") == F.col("_card"))
-    else:
-        hits = salted_join(txns, asks, "cust_cc_no", "_card", "inner")
+    hits = txns.join(asks, F.col("cust_cc_no") == F.col("_card"))
     return (hits.where(F.col("timeid").between(F.col("_start"), F.col("_end")))
                 .select("inquiry_id", "transaction_id", "transaction_type",
                         "transaction_value", "timeid"))

@@ -32,27 +32,27 @@ DEFAULT_MIN_SHARE = 1e-3
 DEFAULT_ROWS_PER_TASK = 1 << 20
 # Number of buckets NULL keys are spread over.
 NULL_SPREAD = 256
-# Largest dimension, in rows, that broadcast_if_small will broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def _keys(k) -> list[str]:
     return [k] if isinstance(k, str) else list(k)
 
 
-def heavy_keys(df: DataFrame, keys, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+def heavy_keys(df: DataFrame, keys, min_share: float = DEFAULT_MIN_SHARE,
+               rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Values of ``keys`` (a column name or a list) carrying at least
-    ``min_share`` of the rows whose keys are all non-NULL, with their row
+    ``min_share`` of the rows whose keys are all non-NULL, or more than one
+    task should hold (``rows_per_task``), with their row
     count ``_n``.
 
-    At most ``1 / min_share`` rows by construction. Only the key columns are
+    At most ``1 / min_share`` rows, or one for each ``rows_per_task`` rows. Only the key columns are
     read; the count is a partial (map-side) aggregate."""
     ks = _keys(keys)
     not_null = " AND ".join(f"{q(k)} IS NOT NULL" for k in ks)
     keyed = df.select(*ks).where(not_null)
     total = keyed.selectExpr("count(1)").scalar()
     counts = keyed.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= total * F.lit(min_share))
+    return counts.where((F.col("_n") >= total * F.lit(min_share)) | (F.col("_n") > rows_per_task))
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, fact_keys, dim_keys,
@@ -80,7 +80,7 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_keys, dim_keys,
     fks, dks = _keys(fact_keys), _keys(dim_keys)
     fact_cols, dim_cols = fact.columns, dim.columns
     hot_names = [f"_hot{i}" for i in range(len(fks))]
-    source = heavy if heavy is not None else heavy_keys(fact, fks, min_share)
+    source = heavy if heavy is not None else heavy_keys(fact, fks, min_share, rows_per_task)
     source_keys = [c for c in source.columns if c != "_n"]
     hot = (source.selectExpr(*[f"{q(k)} AS {h}" for k, h in zip(source_keys, hot_names)],
                              f"CAST(ceil(_n / {int(rows_per_task)}) AS INT) AS _salts")
@@ -113,10 +113,3 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_keys, dim_keys,
     rest = [c for c in dim_cols if c not in dks]
     return joined.selectExpr(*[f"_f.{q(c)}" for c in fact_cols], *[f"_d.{q(c)}" for c in rest])
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
-    unchanged so the join shuffles. Runs one count of ``df``; use it where
-    the optimizer cannot estimate the side's size."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

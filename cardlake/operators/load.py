@@ -231,15 +231,17 @@ def with_category(transactions: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- loans
 
-_PARSED_BODY = "from_json(body, 'array<map<string,string>>')"
-_WELL_FORMED = "(startswith(trim(body), '[') AND endswith(trim(body), ']'))"
+# The body as the only element of an array: text before or after the body's
+# own array then makes the whole invalid, and white space does not.
+_PARSED_BODY = "from_json(concat('[', body, ']'), 'array<array<map<string,string>>>')"
+_WELL_FORMED = f"coalesce(size({_PARSED_BODY}) = 1 AND forall({_PARSED_BODY}[0], o -> o IS NOT NULL), false)"
 
 
 def _valid_pages(loan_feed: DataFrame) -> DataFrame:
     """Fetches whose status is 200 and whose body is a JSON array of
     objects, with the array parsed as ``_objects``."""
     return (loan_feed.where("http_status = 200")
-                     .selectExpr("fetch_id", f"CASE WHEN {_WELL_FORMED} THEN {_PARSED_BODY} END AS _objects")
+                     .selectExpr("fetch_id", f"CASE WHEN {_WELL_FORMED} THEN {_PARSED_BODY}[0] END AS _objects")
                      .where("_objects IS NOT NULL"))
 
 
@@ -248,7 +250,7 @@ def loan_feed_errors(loan_feed: DataFrame) -> DataFrame:
     not 200, else 'invalid_json' when the body is not a JSON array whose
     elements are all objects."""
     reason = (f"CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status' "
-              f"WHEN NOT coalesce({_WELL_FORMED} AND {_PARSED_BODY} IS NOT NULL, false) "
+              f"WHEN NOT {_WELL_FORMED} "
               f"THEN 'invalid_json' END")
     return (loan_feed.selectExpr("fetch_id", "url", "http_status", f"{reason} AS reason")
                      .where("reason IS NOT NULL"))
@@ -279,7 +281,7 @@ def load_loans(loan_feed: DataFrame) -> LoadResult:
     flagged = collapse_redeliveries(keyed, "application_id", None, LOAN_FIELDS,
                                     tie_break=["fetch_id", "position"])
     winners = flagged.where(KEEP).selectExpr(
-        *[("CASE WHEN credit_history RLIKE '^[0-9]+$' THEN try_cast(credit_history AS INT) END "
+        *[("CASE WHEN credit_history RLIKE '^-?[0-9]+([.]0*)?$' THEN CAST(try_cast(credit_history AS DECIMAL(20,2)) AS INT) END "
            "AS credit_history") if c == "credit_history" else c for c in LOAN_FIELDS])
     table = _typed(winners, LOAN_COLUMNS)
     q_cols = ["fetch_id", "position", *LOAN_FIELDS]

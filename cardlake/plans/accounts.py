@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import accounts as A
 from cardlake.operators import inquiries as Q
 from cardlake.plans.warehouse import Warehouse
+from cardlake.session import work_dir
+from cardlake.sources import tables as TB
 
 HOUSE_CARD = "4999000000000001"
 
@@ -36,10 +40,14 @@ def monthly_bill_total(spark: SparkSession, raw_dir: str, card: str = HOUSE_CARD
     return A.monthly_bill_total(Warehouse.from_raw(spark, raw_dir).transactions, card, year, month)
 
 
-def bill_all_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Bill lines and totals of every card and month."""
-    return A.bill_lines(Warehouse.from_raw(spark, raw_dir).transactions).select(
+def bill_all_cards(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the statements of every card, partitioned by year and month, and
+    return their lines and totals."""
+    lines = A.bill_lines(Warehouse.from_raw(spark, raw_dir).transactions).select(
         "cust_cc_no", "year", "month", "category", "amount", "lines", "bill_total")
+    target = target_dir or f"{work_dir(spark)}/statements-{uuid.uuid4().hex[:12]}"
+    TB.publish(TB.spread_partitions(lines, ["year", "month"], ["cust_cc_no"]), target, "statements", ["year", "month"])
+    return TB.read_current(spark, target, "statements").select(*lines.columns)
 
 
 def transactions_in_range(spark: SparkSession, raw_dir: str, card: str = HOUSE_CARD,

@@ -11,7 +11,7 @@ from cardlake.plans.warehouse import Warehouse
 from cardlake.session import work_dir
 from cardlake.sources import tables as TB
 
-DEFAULT_AS_OF = "2022-07-01 00:00:00"
+DEFAULT_AS_OF = "2022-07-01 00:00:00Z"
 
 
 def rejected_customer_edits(spark: SparkSession, raw_dir: str) -> DataFrame:

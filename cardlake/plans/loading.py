@@ -43,29 +43,41 @@ def _scratch(spark: SparkSession, what: str) -> str:
 
 # ------------------------------------------------------------ loads
 
-def load_branches(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The cleansed branches table."""
-    return Warehouse.from_raw(spark, raw_dir).branches
+def _written(spark: SparkSession, load: L.LoadResult, name: str, target_dir: str | None,
+             quarantined: bool = False) -> DataFrame:
+    """Publish a load's table and quarantine beneath ``target_dir`` (default: a
+    new folder in the work folder) and return one of them as written."""
+    target = target_dir or _scratch(spark, name)
+    months = ["year_month"] if name == "transactions" else None
+    TB.publish(TB.spread_partitions(load.table, months, ["cust_cc_no"]) if months else load.table, target, name, months)
+    TB.publish(load.quarantine, target, f"{name}_quarantine")
+    wanted = load.quarantine if quarantined else load.table
+    return TB.read_current(spark, target, f"{name}_quarantine" if quarantined else name).select(*wanted.columns)
 
 
-def load_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The cleansed customers table."""
-    return Warehouse.from_raw(spark, raw_dir).customers
+def load_branches(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the cleansed branches table and its quarantine; returns the table."""
+    return _written(spark, Warehouse.from_raw(spark, raw_dir).branch_load, "branches", target_dir)
 
 
-def load_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The checked transactions table."""
-    return Warehouse.from_raw(spark, raw_dir).transactions
+def load_customers(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the cleansed customers table and its quarantine; returns the table."""
+    return _written(spark, Warehouse.from_raw(spark, raw_dir).customer_load, "customers", target_dir)
 
 
-def load_loans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The loans table parsed from the fetched pages."""
-    return Warehouse.from_raw(spark, raw_dir).loans
+def load_transactions(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the checked transactions by month and their quarantine; returns the table."""
+    return _written(spark, Warehouse.from_raw(spark, raw_dir).transaction_load, "transactions", target_dir)
 
 
-def transaction_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw transaction rows held back by the load, with reasons."""
-    return Warehouse.from_raw(spark, raw_dir).transaction_load.quarantine
+def load_loans(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the loans parsed from the fetched pages and their quarantine; returns the table."""
+    return _written(spark, Warehouse.from_raw(spark, raw_dir).loan_load, "loans", target_dir)
+
+
+def transaction_quarantine(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """As :func:`load_transactions`; returns the raw rows held back, with reasons."""
+    return _written(spark, Warehouse.from_raw(spark, raw_dir).transaction_load, "transactions", target_dir, quarantined=True)
 
 
 def branch_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -207,13 +219,14 @@ def etl_run(spark: SparkSession, raw_dir: str, target_dir: str | None = None) ->
     """Validate, cleanse and load the four raw sources into ``target_dir``
     (tables, quarantines, CSV extracts) and return counts per table.
 
-    A run over input already loaded into ``target_dir`` writes nothing and
-    reports the same counts."""
+    A run over the input that the current tables were loaded from writes
+    nothing and reports the same counts."""
     fp = input_fingerprint(spark, raw_dir)
     target = (target_dir or f"{work_dir(spark)}/warehouse").rstrip("/")
-    marker = f"{target}/_runs/{fp}"
-    if TB.exists(spark, marker):
-        return spark.read.parquet(marker)
+    last = TB.read_current(spark, target, "runs")
+    if last is not None and all(r.input == fp and r.table_path == TB.current_path(spark, target, r.table_name)
+                                for r in last.collect()):
+        return last.drop("input", "table_path")
 
     ensure_checkpoint_dir(spark)
     w = Warehouse.from_raw(spark, raw_dir)
@@ -243,8 +256,7 @@ def etl_run(spark: SparkSession, raw_dir: str, target_dir: str | None = None) ->
     outputs = {
         "branches": (b_table, b_load.quarantine, b_load.export, BRANCH_HEADER, None),
         "customers": (c_table, c_load.quarantine, c_load.export, CUSTOMER_HEADER, None),
-        "transactions": (TB.spread_partitions(t_load.table, ["year_month"], "transaction_id",
-                                              sort_by=["cust_cc_no"]),
+        "transactions": (TB.spread_partitions(t_load.table, ["year_month"], ["cust_cc_no"]),
                          t_load.quarantine, t_load.export, TRANSACTION_HEADER, ["year_month"]),
         "loans": (loans, l_load.quarantine, l_load.export, LOAN_HEADER, None),
     }
@@ -255,17 +267,16 @@ def etl_run(spark: SparkSession, raw_dir: str, target_dir: str | None = None) ->
         export_csv(export, f"{target}/extracts/{name}", header)
         loaded = TB.read_current(spark, target, name).count()
         rejected = TB.read_current(spark, target, f"{name}_quarantine").count()
-        counts.append((name, read_rows[name], loaded, rejected, read_rows[name] - loaded - rejected))
+        counts.append((name, read_rows[name], loaded, rejected, read_rows[name] - loaded - rejected,
+                       fp, TB.current_path(spark, target, name)))
     for name, df in (("column_limit_findings", limits), ("primary_key_findings", keys),
                      ("foreign_key_findings", refs)):
         TB.publish(df, target, name)
     result = spark.createDataFrame(
         counts, "table_name string, read_rows bigint, loaded_rows bigint, rejected_rows bigint, "
-                "collapsed_rows bigint")
-    result.coalesce(1).write.mode("errorifexists").parquet(marker)
-    (spark.createDataFrame([(raw_dir, fp)], "raw_dir string, fingerprint string")
-     .write.mode("errorifexists").json(f"{marker}.source"))
-    return spark.read.parquet(marker)
+                "collapsed_rows bigint, input string, table_path string")
+    TB.publish(result.coalesce(1), target, "runs")
+    return TB.read_current(spark, target, "runs").drop("input", "table_path")
 
 
 # ---------------------------------------------------- restartable append
@@ -307,12 +318,12 @@ def append_new_transactions(spark: SparkSession, raw_credit: DataFrame, customer
         have = existing.select(F.col("transaction_id").alias("_have"))
         rows = raw_credit.join(have, F.col("TRANSACTION_ID") == F.col("_have"), "left_anti")
     new = L.load_transactions(rows, customers, branches).table
-    spread = TB.spread_partitions(new, ["year_month"], "transaction_id", sort_by=["cust_cc_no"])
+    spread = TB.spread_partitions(new, ["year_month"], ["cust_cc_no"])
     TB.write_once(spread, f"{table_dir}/batch={batch}", partition_by=["year_month"])
     return batch
 
 
-def rerun_skip_existing(spark: SparkSession, raw_dir: str, cutoff: str = "2021-07-01 00:00:00",
+def rerun_skip_existing(spark: SparkSession, raw_dir: str, cutoff: str = "2021-07-01 00:00:00Z",
                         table_dir: str | None = None) -> DataFrame:
     """Load the rows received before ``cutoff``, then run again over all
     rows: the second run appends only ids not yet loaded. Returns the table

@@ -21,8 +21,6 @@ from cardlake.sources.raw import read_raw
 from cardlake.sources.tables import read_current
 
 
-_SHARED: dict = {}
-
 
 class Warehouse:
     """Lazily built warehouse tables over one raw folder."""
@@ -36,18 +34,8 @@ class Warehouse:
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str, **salt_options) -> "Warehouse":
-        """The warehouse over ``raw_dir``.
-
-        Raw folders are immutable snapshots, so the lazily defined load plans
-        are shared by all jobs of one session over the same folder: each job
-        then analyses only its own steps. Nothing is cached in memory; every
-        job still reads the files when it runs."""
-        key = (id(spark), raw_dir.rstrip("/"), tuple(sorted(salt_options.items())))
-        hit = _SHARED.get(key)
-        if hit is None or hit.spark is not spark:
-            hit = cls(spark, raw_dir=raw_dir, **salt_options)
-            _SHARED[key] = hit
-        return hit
+        """The warehouse over the files that ``raw_dir`` holds now."""
+        return cls(spark, raw_dir=raw_dir, **salt_options)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
@@ -91,9 +79,9 @@ class Warehouse:
     def heavy_customer_keys(self) -> DataFrame:
         """Customer SSNs carrying a large share of the raw transactions
         (bounded list, see :func:`cardlake.operators.joins.heavy_keys`),
-        materialised once and shared by the salted joins of every job."""
+        materialised once and shared by the salted joins of one job."""
         ensure_checkpoint_dir(self.spark)
-        raw = self.raw("raw_credit").selectExpr("CAST(CUST_SSN AS INT) AS cust_ssn")
+        raw = self.raw("raw_credit").selectExpr("CUST_SSN AS cust_ssn")
         return heavy_keys(raw, "cust_ssn").checkpoint(eager=True)
 
     # warehouse tables

@@ -65,19 +65,14 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def spread_partitions(df: DataFrame, partition_by: list[str], spread_key: str,
-                      tasks_per_partition: int = 16, sort_by: list[str] | None = None) -> DataFrame:
-    """Arrange ``df`` for a partitioned write: every table partition is
-    written by ``tasks_per_partition`` tasks (chosen by a hash of
-    ``spread_key``), so one large partition value neither lands in a single
-    task nor makes one small file per input task; rows are sorted by
-    ``sort_by`` inside each file so Parquet statistics skip row groups on
-    those columns."""
-    bucket = F.pmod(F.xxhash64(F.col(spread_key)), F.lit(tasks_per_partition))
-    out = df.repartition(*[F.col(c) for c in partition_by], bucket)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    return out
+def spread_partitions(df: DataFrame, partition_by: list[str], sort_by: list[str] | None = None) -> DataFrame:
+    """Arrange ``df`` for a partitioned write: Spark brings the rows of a table
+    partition together and divides large ones by their size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so every file has a
+    useful size. Rows are sorted by ``sort_by`` inside each file, so Parquet
+    statistics skip row groups on those columns."""
+    out = df.hint("rebalance", *partition_by)
+    return out.sortWithinPartitions(*partition_by, *sort_by) if sort_by else out
 
 
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
@@ -105,7 +100,7 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
         name = reader.readLine()
     finally:
         stream.close()
-    return f"{folder.rstrip('/')}/{name.strip()}"
+    return f"{folder.rstrip('/')}/{name.strip()}" if name and name.strip() else None
 
 
 def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
@@ -121,12 +116,15 @@ def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    fs, p, _ = _fs(spark, f"{folder.rstrip('/')}/_COMMITTED")
-    out = fs.create(p, False)
+    # The marker appears whole or not at all: it is written under another name.
+    fs, draft, jvm = _fs(spark, f"{path}._COMMITTED")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(name + "\n", "utf-8"))
     finally:
         out.close()
+    if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_COMMITTED")):
+        return committed_attempt(spark, folder) or path
     return path
 
 

@@ -173,8 +173,8 @@ def monthly_spend_update(previous: DataFrame, new_rows: DataFrame, lateness_days
     their day starts are not counted."""
     day = S.real_date("timeid")
     counted = new_rows.where(
-        f"year_month IS NOT NULL AND unix_seconds(received_at) - unix_seconds(to_timestamp({day})) "
-        f"<= {int(lateness_days)} * 86400")
+        f"year_month IS NOT NULL AND unix_micros(received_at) - CAST(unix_date({day}) AS BIGINT) * 86400000000 "
+        f"<= {int(lateness_days)} * 86400000000")
     delta = (counted.groupBy("year_month", F.expr(S.canonical_type("transaction_type")).alias("category"))
              .agg(F.count(F.lit(1)).alias("transactions"),
                   F.sum("transaction_value").cast("decimal(20,2)").alias("total")))
