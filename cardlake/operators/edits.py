@@ -104,7 +104,8 @@ def customer_history_scd2(customers: DataFrame, edits: DataFrame) -> DataFrame:
     # The value each column takes at each instant (larger edit_id last).
     at_instant = (usable.groupBy("ssn", "column", "edited_at")
                   .agg(F.max_by("value", "edit_id").alias("value")))
-    base = customers.select("ssn", F.explode(F.map_from_arrays(
+    edited = customers.join(usable.select("ssn").distinct(), "ssn", "left_semi")
+    base = edited.select("ssn", F.explode(F.map_from_arrays(
         F.array(*[F.lit(c) for c in CUSTOMER_FIELDS]),
         F.array(*[F.col(c) for c in CUSTOMER_FIELDS]))).alias("column", "base_value"))
     with_base = at_instant.join(base, ["ssn", "column"], "left")

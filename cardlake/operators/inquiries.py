@@ -2,9 +2,8 @@
 dates, and answering every valid inquiry of a kind in one distributed job.
 
 Answering joins the inquiries to the warehouse instead of looping over them,
-so thousands of inquiries cost one scan of the transactions. The inquiry keys
-are broadcast only after counting them; beyond that the join is a salted
-shuffle join.
+so thousands of inquiries cost one scan of the transactions. What several
+inquiries ask for is looked up once; the inquiries are joined to it last.
 """
 
 from __future__ import annotations
@@ -79,12 +78,13 @@ def answer_zip_month_inquiries(inquiries: DataFrame, transactions: DataFrame,
                     (F.year("_d") * 100 + F.month("_d")).alias("_ym")))
     people = customers.select("ssn", zip_number("cust_zip").alias("_zip"),
                               full_name().alias("full_name")).where(F.col("_zip").isNotNull())
-    wanted = people.join(asks, "_zip").select("inquiry_id", "ssn", "_ym", "full_name")
+    wanted = people.join(asks.select("_zip", "_ym").distinct(), "_zip")
     txns = transactions.where(F.col("year_month").isNotNull()) \
                        .select("transaction_id", "cust_ssn", "year_month", "timeid")
     joined = salted_join(txns, wanted, ["cust_ssn", "year_month"], ["ssn", "_ym"], "inner")
-    return joined.select("inquiry_id", "full_name", "transaction_id",
-                         F.dayofmonth(real_date("timeid")).alias("day"))
+    return (joined.join(asks.withColumnRenamed("_ym", "year_month"), ["_zip", "year_month"])
+            .select("inquiry_id", "full_name", "transaction_id",
+                    F.dayofmonth(real_date("timeid")).alias("day")))
 
 
 def answer_customer_inquiries(inquiries: DataFrame, customers: DataFrame) -> DataFrame:

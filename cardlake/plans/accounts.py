@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.operators import accounts as A
 from cardlake.operators import inquiries as Q
@@ -15,10 +16,18 @@ from cardlake.sources import tables as TB
 HOUSE_CARD = "4999000000000001"
 
 
+def _of_card(card: str) -> Column:
+    return F.col("CREDIT_CARD_NO") == card.strip(" ")
+
+
+def _of_month(year: int, month: int) -> Column:
+    return (F.col("YEAR") == year) & (F.col("MONTH") == month)
+
+
 def transactions_by_zip_month(spark: SparkSession, raw_dir: str, zip_text: str = "06103",
                               year: int = 2021, month: int = 3) -> DataFrame:
     """One month's transactions by customers living in a ZIP."""
-    w = Warehouse.from_raw(spark, raw_dir)
+    w = Warehouse.from_raw(spark, raw_dir).narrowed(_of_month(year, month))
     return A.transactions_by_zip_month(w.transactions, w.customers, zip_text, year, month,
                                        heavy=w.heavy_customer_keys)
 
@@ -31,13 +40,15 @@ def customer_by_ssn(spark: SparkSession, raw_dir: str, ssn_text: str = "98765432
 def monthly_bill(spark: SparkSession, raw_dir: str, card: str = HOUSE_CARD,
                  year: int = 2021, month: int = 3) -> DataFrame:
     """Spend per category for one card and month."""
-    return A.monthly_bill(Warehouse.from_raw(spark, raw_dir).transactions, card, year, month)
+    w = Warehouse.from_raw(spark, raw_dir).narrowed(_of_card(card) & _of_month(year, month))
+    return A.monthly_bill(w.transactions, card, year, month)
 
 
 def monthly_bill_total(spark: SparkSession, raw_dir: str, card: str = HOUSE_CARD,
                        year: int = 2021, month: int = 3) -> DataFrame:
     """Bill lines with the bill total for one card and month."""
-    return A.monthly_bill_total(Warehouse.from_raw(spark, raw_dir).transactions, card, year, month)
+    w = Warehouse.from_raw(spark, raw_dir).narrowed(_of_card(card) & _of_month(year, month))
+    return A.monthly_bill_total(w.transactions, card, year, month)
 
 
 def bill_all_cards(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -53,7 +64,8 @@ def bill_all_cards(spark: SparkSession, raw_dir: str, target_dir: str | None = N
 def transactions_in_range(spark: SparkSession, raw_dir: str, card: str = HOUSE_CARD,
                           start: str = "20200601", end: str = "20210331") -> DataFrame:
     """One card's transactions between two day keys inclusive."""
-    return A.transactions_in_range(Warehouse.from_raw(spark, raw_dir).transactions, card, start, end)
+    w = Warehouse.from_raw(spark, raw_dir).narrowed(_of_card(card))
+    return A.transactions_in_range(w.transactions, card, start, end)
 
 
 def validate_inquiry_ids(spark: SparkSession, raw_dir: str) -> DataFrame:

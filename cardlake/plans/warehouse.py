@@ -10,18 +10,18 @@ by ``year_month``, so month filters prune partitions there.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cardlake.operators import load as L
 from cardlake.operators.joins import heavy_keys
-from cardlake.session import ensure_checkpoint_dir
+from cardlake.session import ensure_checkpoint_dir, work_dir
 from cardlake.sources.raw import read_raw
 from cardlake.sources.tables import read_current
 
 
-
 class Warehouse:
     """Lazily built warehouse tables over one raw folder."""
 
@@ -31,6 +31,7 @@ class Warehouse:
         self.raw_dir = raw_dir
         self.tables_dir = tables_dir
         self.salt_options = salt_options
+        self._credit: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str, **salt_options) -> "Warehouse":
@@ -44,8 +45,29 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         if self.raw_dir is None:
             raise ValueError("this warehouse has no raw folder")
+        if name == "raw_credit" and self._credit is not None:
+            return self._credit
         return read_raw(self.spark, self.raw_dir, name)
 
+    def narrowed(self, rows: Column) -> "Warehouse":
+        """This warehouse with only the transactions that have a raw row
+        meeting ``rows``, a condition on the columns of raw_credit.
+
+        The condition reaches the scan. All raw rows of the ids found are
+        kept, so versions that name another card or day still count as
+        conflicts, and only these rows are shuffled and checked. The ids are
+        written first: Spark then knows their size when it picks the join."""
+        raw = self.raw("raw_credit")
+        ids = self._written(raw.where(rows).select("TRANSACTION_ID").distinct())
+        few = Warehouse.from_raw(self.spark, self.raw_dir, **self.salt_options)
+        few._credit = self._written(raw.join(ids, "TRANSACTION_ID", "left_semi").select(*raw.columns))
+        return few
+
+    def _written(self, df: DataFrame) -> DataFrame:
+        path = f"{work_dir(self.spark)}/narrowed/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _table(self, name: str) -> DataFrame:
         current = read_current(self.spark, self.tables_dir, name)
         if current is None:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from cardlake.operators import accounts as A
+from cardlake.plans import accounts
 from cardlake.plans.warehouse import Warehouse
+from cardlake.schemas import RAW_CREDIT
 from cardlake.sources.tables import publish
 
 
@@ -31,3 +36,16 @@ def test_reports_stay_in_the_jvm(spark, root):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "PythonUDF" not in plan
+
+
+def test_one_card_is_found_by_the_scan_with_its_conflicts(spark, root, tmp_path):
+    """Made-up rows: id 2 came back with another card, so it is no one's."""
+    for table in ("raw_branch", "raw_customer"):
+        spark.read.parquet(f"{root}/sf0.001/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    came = dt.datetime(2021, 3, 2)
+    rows = [(i, card, None, None, 2021, 3, 1, "Fuel", 5.0, came) for i, card in ((1, "A"), (1, "A"), (2, "A"), (2, "B"), (3, "B"))]
+    spark.createDataFrame(rows, RAW_CREDIT).write.parquet(f"{tmp_path}/raw_credit.parquet")
+    bill = accounts.monthly_bill(spark, str(tmp_path), "A", 2021, 3)
+    assert [(r.category, float(r.amount)) for r in bill.collect()] == [("Fuel", 5.0)]
+    narrowed = Warehouse.from_raw(spark, str(tmp_path)).narrowed(F.col("CREDIT_CARD_NO") == "A")
+    assert sorted(r.TRANSACTION_ID for r in narrowed.raw("raw_credit").collect()) == [1, 1, 2, 2]
