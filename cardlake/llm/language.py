@@ -110,9 +110,15 @@ def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
             packed = [np.packbits(presence([t])[0]).tobytes() for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["lang", "bits"])
 
+    usable = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+              .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.xxhash64(F.col(id_col)).alias("h")))
+    # Only ids with small hashes can be among the first of their language, so
+    # a few thousand rows are sorted, however large a language is. There is
+    # one row of counts for each language, as in the model.
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    small = F.col("h") / F.lit(2.0 ** 64) + 0.5 <= F.lit(4.0 * texts_per_language) / F.col("texts")
     order = Window.partitionBy("lang").orderBy("h", "id")
-    ids = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-           .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.xxhash64(F.col(id_col)).alias("h"))
+    ids = (usable.join(F.broadcast(counts), "lang").where(small)
            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts_per_language).select("id"))
     sample = (labelled.join(F.broadcast(ids.distinct()), labelled[id_col] == ids["id"], "left_semi")
               .select(F.col(lang_col), F.col(text_col)).mapInArrow(features, "lang string, bits binary").toPandas())
