@@ -94,6 +94,30 @@ def bill_lines(transactions: DataFrame) -> DataFrame:
     return lines.withColumn("bill_total", F.sum("amount").over(bill).cast("decimal(20,2)"))
 
 
+def billed_late(grace_days: int) -> Column:
+    """True for a transaction that arrived after its month was billed: at 00:00
+    UTC, ``grace_days`` after the first day of the next month."""
+    issued = (f"unix_date(add_months(make_date(year_month DIV 100, year_month % 100, 1), 1)) + {int(grace_days)}")
+    return F.expr(f"coalesce(unix_micros(received_at) >= CAST({issued} AS BIGINT) * 86400000000, false)")
+
+
+def restated_bills(transactions: DataFrame, grace_days: int = 5) -> DataFrame:
+    """Bills with transactions that arrived after billing: lines and totals as
+    issued, of the late transactions, and of both together."""
+    late = billed_late(grace_days)
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("transaction_value"))).cast("decimal(20,2)")
+
+    return (transactions.where("year_month IS NOT NULL AND cust_cc_no IS NOT NULL")
+            .groupBy("cust_cc_no", F.expr("CAST(year_month DIV 100 AS INT)").alias("year"),
+                     F.expr("CAST(year_month % 100 AS INT)").alias("month"))
+            .agg(F.count_if(~late).alias("issued_lines"), total(~late).alias("issued_total"),
+                 F.count_if(late).alias("late_lines"), total(late).alias("late_total"),
+                 total(F.lit(True)).alias("bill_total"))
+            .where("late_lines > 0"))
+
+
 def _bill_order(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("amount").desc_nulls_last(), F.col("category").asc_nulls_last())
 

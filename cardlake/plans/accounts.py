@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlake.operators import accounts as A
 from cardlake.operators import inquiries as Q
@@ -14,6 +15,8 @@ from cardlake.session import work_dir
 from cardlake.sources import tables as TB
 
 HOUSE_CARD = "4999000000000001"
+BILL_MONTH = ["year", "month"]
+BILL_KEY = ["cust_cc_no", *BILL_MONTH]
 
 
 def _of_card(card: str) -> Column:
@@ -61,6 +64,35 @@ def bill_all_cards(spark: SparkSession, raw_dir: str, target_dir: str | None = N
     return TB.read_current(spark, target, "statements").select(*lines.columns)
 
 
+def restate_bills(spark: SparkSession, raw_dir: str, grace_days: int = 5, target_dir: str | None = None) -> DataFrame:
+    """Write the statements as they were issued, then new ones for the bills
+    that late transactions change; returns those bills with old and new totals.
+    :func:`current_statements` reads the outcome."""
+    target = target_dir or f"{work_dir(spark)}/restated-{uuid.uuid4().hex[:12]}"
+    TB.publish(Warehouse.from_raw(spark, raw_dir).transactions, target, "billed_transactions")
+    transactions = TB.read_current(spark, target, "billed_transactions")
+
+    def write(lines: DataFrame, name: str) -> None:
+        TB.publish(TB.spread_partitions(lines, BILL_MONTH, ["cust_cc_no"]), target, name, BILL_MONTH)
+
+    write(A.bill_lines(transactions.where(~A.billed_late(grace_days))), "issued_statements")
+    TB.publish(A.restated_bills(transactions, grace_days), target, "restated_bills")
+    changed = TB.read_current(spark, target, "restated_bills")
+    write(A.bill_lines(transactions).join(changed.select(*BILL_KEY), BILL_KEY, "left_semi"), "restated_statements")
+    return changed
+
+
+def current_statements(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The statements that :func:`restate_bills` left: the restated ones in
+    place of those issued before, and all others as issued."""
+    columns = ["cust_cc_no", "year", "month", "category", "amount", "lines", "bill_total"]
+    schema = StructType.fromDDL("cust_cc_no string, category string, amount decimal(20,2), lines bigint, "
+                                "bill_total decimal(20,2), year int, month int")
+    issued, restated = (TB.read_current(spark, target_dir, name, schema) for name in ("issued_statements", "restated_statements"))
+    kept = issued.join(restated.select(*BILL_KEY).distinct(), BILL_KEY, "left_anti")
+    return kept.select(*columns).unionByName(restated.select(*columns))
+
+
 def transactions_in_range(spark: SparkSession, raw_dir: str, card: str = HOUSE_CARD,
                           start: str = "20200601", end: str = "20210331") -> DataFrame:
     """One card's transactions between two day keys inclusive."""

@@ -16,7 +16,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cardlake.functions import sql as S
 from cardlake.operators import checks as C
 from cardlake.operators import load as L
 from cardlake.plans.warehouse import Warehouse
@@ -24,6 +26,7 @@ from cardlake.schemas import (
     BRANCH_COLUMNS,
     CUSTOMER_COLUMNS,
     LOAN_COLUMNS,
+    RAW_CREDIT,
     TRANSACTION_COLUMNS,
 )
 from cardlake.session import ensure_checkpoint_dir, work_dir
@@ -52,7 +55,19 @@ def _written(spark: SparkSession, load: L.LoadResult, name: str, target_dir: str
     TB.publish(TB.spread_partitions(load.table, months, ["cust_cc_no"]) if months else load.table, target, name, months)
     TB.publish(load.quarantine, target, f"{name}_quarantine")
     wanted = load.quarantine if quarantined else load.table
-    return TB.read_current(spark, target, f"{name}_quarantine" if quarantined else name).select(*wanted.columns)
+    return TB.read_current(spark, target, f"{name}_quarantine" if quarantined else name, wanted.schema)
+
+
+def write_tables(spark: SparkSession, raw_dir: str, target_dir: str) -> Warehouse:
+    """Write the four warehouse tables beneath ``target_dir``, for jobs that
+    read them several times, and return the warehouse over them."""
+    w = Warehouse.from_raw(spark, raw_dir)
+    for name in ("branches", "customers", "loans"):
+        TB.publish(getattr(w, name), target_dir, name)
+    written = Warehouse.from_tables(spark, target_dir)
+    loaded = L.load_transactions(w.raw("raw_credit"), written.customers, written.branches, heavy=w.heavy_customer_keys)
+    TB.publish(TB.spread_partitions(loaded.table, ["year_month"], ["cust_cc_no"]), target_dir, "transactions", ["year_month"])
+    return written
 
 
 def load_branches(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -286,10 +301,10 @@ def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return TB.committed_folders(spark, table_dir, "batch")
 
 
-def read_batches(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame | None:
-    """The committed batches of a batch-appended table (those numbered below
-    ``below`` when given), or None when there are none."""
-    paths = [p for b, p in committed_batches(spark, table_dir).items() if below is None or b < below]
+def read_batches(spark: SparkSession, table_dir: str, below: int | None = None, above: int = 0) -> DataFrame | None:
+    """The committed batches of a batch-appended table (those numbered above
+    ``above`` and, when given, below ``below``), or None when there are none."""
+    paths = [p for b, p in committed_batches(spark, table_dir).items() if b > above and (below is None or b < below)]
     if not paths:
         return None
     schema = ", ".join(f"{c} {t}" for c, t in TRANSACTION_COLUMNS)
@@ -335,3 +350,60 @@ def rerun_skip_existing(spark: SparkSession, raw_dir: str, cutoff: str = "2021-0
     append_new_transactions(spark, first, w.customers, w.branches, table)
     append_new_transactions(spark, raw, w.customers, w.branches, table)
     return read_batches(spark, table).select(*[c for c, _ in TRANSACTION_COLUMNS])
+
+
+# ------------------------------------------------- releasing held rows
+
+def _held(spark: SparkSession, quarantine_dir: str, before: int) -> DataFrame:
+    """The quarantine as the last batch below ``before`` left it."""
+    versions = [path for batch, path in TB.committed_folders(spark, quarantine_dir, "batch").items() if batch < before]
+    return spark.read.schema(_HELD).parquet(versions[-1])
+
+
+_HELD = StructType([*RAW_CREDIT.fields, StructField("reason", StringType())])
+
+
+def load_with_quarantine(spark: SparkSession, raw_credit: DataFrame, customers: DataFrame, branches: DataFrame,
+                         target_dir: str) -> None:
+    """Start a batch-appended transactions table and its quarantine beneath
+    ``target_dir``; what an earlier run has committed stays."""
+    checked = TB.write_once(L.classify_transactions(raw_credit, customers, branches), f"{target_dir}/checked/batch=1")
+    load = L.transactions_from_classified(spark.read.parquet(checked))
+    TB.write_once(TB.spread_partitions(load.table, ["year_month"], ["cust_cc_no"]),
+                  f"{target_dir}/transactions/batch=1", partition_by=["year_month"])
+    TB.write_once(load.quarantine, f"{target_dir}/quarantine/batch=1")
+
+
+def release_held(spark: SparkSession, customers: DataFrame, branches: DataFrame, target_dir: str) -> int:
+    """Check the quarantined transactions again and append those that pass.
+    Returns the batch number written.
+
+    The released rows are committed first. What stays held is then told from
+    the ids in that batch, so a run that stopped in between goes on with the
+    same batch and neither loses nor repeats a row, even if more customers
+    have arrived since. Loaded rows are never rewritten."""
+    batch = max(TB.committed_folders(spark, f"{target_dir}/quarantine", "batch")) + 1
+    held = _held(spark, f"{target_dir}/quarantine", batch).drop("reason")
+    checked = L.classify_transactions(held, customers, branches).alias("checked")
+    passing = L.transactions_from_classified(checked).table
+    released = TB.write_once(TB.spread_partitions(passing, ["year_month"], ["cust_cc_no"]),
+                             f"{target_dir}/transactions/batch={batch}", partition_by=["year_month"])
+    ids = spark.read.schema("transaction_id bigint").parquet(released).selectExpr("transaction_id AS _released")
+    # A row that passes only now, after a stop, is released by the next run.
+    still = (checked.join(ids, F.expr("TRANSACTION_ID = _released"), "left_anti")
+             .select(*[f.name for f in RAW_CREDIT.fields], F.coalesce("reason", F.lit(L.ORPHAN_CUSTOMER)).alias("reason")))
+    TB.write_once(still, f"{target_dir}/quarantine/batch={batch}")
+    return batch
+
+
+def release_quarantine(spark: SparkSession, raw_dir: str, cutoff: str = "2020-07-01 00:00:00Z",
+                       target_dir: str | None = None) -> DataFrame:
+    """Load all transactions against the customers updated before ``cutoff``,
+    then release the held ones that the whole customer feed lets pass.
+    Returns the released rows."""
+    w = Warehouse.from_raw(spark, raw_dir)
+    target = target_dir or _scratch(spark, "release")
+    early = w.raw("raw_customer").where(F.expr(S.parse_instant("LAST_UPDATED")) < F.lit(cutoff).cast("timestamp"))
+    load_with_quarantine(spark, w.raw("raw_credit"), L.load_customers(early).table, w.branches, target)
+    release_held(spark, w.customers, w.branches, target)
+    return read_batches(spark, f"{target}/transactions", above=1)

@@ -6,11 +6,19 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake.operators import loan_reports as LR
 from cardlake.operators import reports as R
+from cardlake.plans.loading import write_tables
 from cardlake.plans.warehouse import Warehouse
+from cardlake.session import work_dir
+from cardlake.sources import tables as TB
 
 
 def transaction_type_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -151,3 +159,38 @@ def approval_by_credit_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 def loan_outcome_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Outcome counts for every subset of gender, marital status and education."""
     return LR.loan_outcome_cube(Warehouse.from_raw(spark, raw_dir).loans)
+
+
+# ---------------------------------------------------------- whole run
+
+def figures(report: DataFrame, name: str, key: list[str]) -> DataFrame:
+    """A report in long form: one row for each of its rows and measures, which
+    are the counts, amounts and percentages outside its ``key``."""
+    measures = [f.name for f in report.schema
+                if f.name not in key and isinstance(f.dataType, (T.LongType, T.DecimalType, T.DoubleType))]
+    item, subitem = [F.col(k).cast("string") for k in key] + [F.lit(None).cast("string")] * (2 - len(key))
+    return report.select(F.lit(name).alias("report"), item.alias("item"), subitem.alias("subitem"), F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])))
+
+
+def report_run(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the warehouse once, write the ten chart reports from it as tables
+    beneath ``target_dir``, and return all their figures in one long table."""
+    target = target_dir or f"{work_dir(spark)}/reports-{uuid.uuid4().hex[:12]}"
+    w = write_tables(spark, raw_dir, f"{target}/warehouse")
+    reports = {
+        "transaction_type_summary": (R.transaction_type_summary(w.transactions), ["category"]),
+        "top_states": (R.top_states(w.customers), ["state"]),
+        "top_customers": (R.top_customers(w.transactions, w.customers), ["cust_ssn"]),
+        "self_employed_share": (LR.self_employed_share(w.loans), ["self_employed"]),
+        "married_male_outcomes": (LR.married_male_outcomes(w.loans), ["status"]),
+        "top_months": (R.top_months(w.transactions), ["month"]),
+        "top_branches": (R.top_branches(w.transactions, w.branches), ["branch_code"]),
+        "monthly_category_totals": (R.monthly_category_totals(w.transactions), ["month", "category"]),
+        "approval_rates_long": (LR.approval_rates_long(w.loans), ["income", "status"]),
+        "area_share_by_income": (LR.area_share_by_income(w.loans), ["income_group", "property_area"]),
+    }
+    for name, (report, _) in reports.items():
+        TB.publish(report, target, name)
+    return reduce(DataFrame.unionByName, [figures(TB.read_current(spark, target, name), name, key)
+                                          for name, (_, key) in reports.items()])

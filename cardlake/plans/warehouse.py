@@ -14,9 +14,11 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardlake.operators import load as L
 from cardlake.operators.joins import heavy_keys
+from cardlake.schemas import TABLE_COLUMNS
 from cardlake.session import ensure_checkpoint_dir, work_dir
 from cardlake.sources.raw import read_raw
 from cardlake.sources.tables import read_current
@@ -69,7 +71,8 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _table(self, name: str) -> DataFrame:
-        current = read_current(self.spark, self.tables_dir, name)
+        schema = StructType.fromDDL(", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS[name]))
+        current = read_current(self.spark, self.tables_dir, name, schema)
         if current is None:
             raise FileNotFoundError(f"no committed version of {name} under {self.tables_dir}")
         return current

@@ -108,6 +108,13 @@ LOAN_COLUMNS = [
     ("property_area", "string"), ("self_employed", "string"),
 ]
 
+TABLE_COLUMNS = {
+    "branches": BRANCH_COLUMNS,
+    "customers": CUSTOMER_COLUMNS,
+    "transactions": TRANSACTION_COLUMNS,
+    "loans": LOAN_COLUMNS,
+}
+
 # The eleven customer columns a service desk may change (all but the key and
 # the update time), as the edit feed names them.
 EDITABLE_CUSTOMER_COLUMNS = [

@@ -20,7 +20,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -59,10 +59,13 @@ def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     return f"{table_dir}/v={vs[-1]}" if vs else None
 
 
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The latest committed version of a table, or None if there is none."""
+def read_current(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame | None:
+    """The latest committed version of a table, or None if there is none. A
+    partitioned table without rows can only be read with its ``schema``."""
     path = current_path(spark, root, name)
-    return spark.read.parquet(path) if path else None
+    if not path:
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def spread_partitions(df: DataFrame, partition_by: list[str], sort_by: list[str] | None = None) -> DataFrame:
