@@ -147,6 +147,27 @@ def committed_folders(spark: SparkSession, root: str, prefix: str) -> dict[int,
     return dict(sorted(out.items()))
 
 
+def latest_folder(spark: SparkSession, root: str, prefix: str, below: int | None = None) -> str | None:
+    """The data folder of the newest committed ``<prefix>=<n>`` under ``root``
+    (with n below ``below``), or None. Older folders are not opened."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    numbers = [int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "=")]
+    for n in sorted((n for n in numbers if below is None or n < below), reverse=True):
+        if data := committed_attempt(spark, f"{root.rstrip('/')}/{prefix}={n}"):
+            return data
+    return None
+
+
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """``{n: path}`` of the folders ``<prefix>=<n>`` in ``folder``."""
+    fs, p, _ = _fs(spark, folder)
+    found = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix + "=")]
+    return {int(path.getName().split("=", 1)[1]): str(path) for path in found}
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for use with Python file APIs."""
     return path[5:] if path.startswith("file:") else path

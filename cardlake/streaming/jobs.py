@@ -1,23 +1,23 @@
 """Streaming versions of the transaction load and the upsert jobs.
 
 Every job reads arriving files with ``readStream`` and handles each
-micro-batch in ``foreachBatch``. Exactly-once output comes from two parts:
-the stream's checkpoint records which files each epoch consumed, and every
-epoch writes only to folders named after its epoch id, once
-(:func:`cardlake.sources.tables.write_once`). An epoch replayed after a
-crash keeps the output it committed before, or writes a fresh attempt if it
-had not committed; it never duplicates rows. Each epoch reads the state left
-by earlier epochs only.
-
-State tables:
-
-* appended tables (transactions, quarantine, raw first arrivals) hold one
-  ``epoch=<n>`` folder per micro-batch; an id already present in an earlier
-  epoch is skipped, so the earliest arrival wins when files arrive in
-  arrival order;
-* upserted tables (monthly spend, bills, customers) are rewritten as a new
-  ``epoch=<n>`` version holding the rows the batch touched merged with the
-  previous version; readers take the latest committed version.
+micro-batch in ``foreachBatch``. The stream's checkpoint records which files
+each epoch consumed, and every epoch writes its output once
+(:func:`cardlake.sources.tables.write_once`), so an epoch replayed after a
+crash never duplicates rows.
+
+What a micro-batch costs follows from the batch, not from the history:
+
+* Which transaction ids have arrived before is kept in Spark's state store.
+  It holds one row per id for good, as no redelivery is too late; for large
+  streams choose the RocksDB provider
+  (``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk.
+* Transactions and quarantined rows are appended, one ``epoch=<n>`` folder
+  per micro-batch.
+* Bills and customers are kept in parts (months, and groups of customers), and
+  a batch rewrites only the parts that it touches
+  (:mod:`cardlake.streaming.upserts`). Running monthly spend has one row per
+  month and category and is rewritten whole.
 """
 
 from __future__ import annotations
@@ -26,16 +26,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cardlake.functions import sql as S
 from cardlake.functions.sql import q
 from cardlake.operators import edits as E
 from cardlake.operators import load as L
-from cardlake.schemas import CUSTOMER_EDITS, RAW_CREDIT
+from cardlake.schemas import CUSTOMER_COLUMNS, CUSTOMER_EDITS, RAW_CREDIT, TRANSACTION_COLUMNS
 from cardlake.sources import tables as TB
+from cardlake.streaming.upserts import read_parts, touched_parts, upsert_parts
 
 RAW_COLS = [f.name for f in RAW_CREDIT.fields]
+# Files that one micro-batch reads at most.
+FILES_PER_BATCH = 100
 
 
 # ------------------------------------------------------------ plumbing
@@ -45,10 +48,9 @@ def committed_epochs(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return TB.committed_folders(spark, table_dir, "epoch")
 
 
-def read_epochs(spark: SparkSession, table_dir: str, schema: StructType | str,
-                below: int | None = None) -> DataFrame:
-    """Rows of an appended table's committed epochs (those below ``below``)."""
-    paths = [p for e, p in committed_epochs(spark, table_dir).items() if below is None or e < below]
+def read_epochs(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """Rows of all committed epochs of an appended table."""
+    paths = list(committed_epochs(spark, table_dir).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -57,10 +59,10 @@ def read_epochs(spark: SparkSession, table_dir: str, schema: StructType | str,
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType | str,
                 below: int | None = None) -> DataFrame:
     """The latest committed version of an upserted table (below ``below``)."""
-    paths = [p for e, p in committed_epochs(spark, table_dir).items() if below is None or e < below]
-    if not paths:
+    path = TB.latest_folder(spark, table_dir, "epoch", below)
+    if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[-1])
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_epoch(df: DataFrame, table_dir: str, epoch: int) -> str:
@@ -70,7 +72,7 @@ def write_epoch(df: DataFrame, table_dir: str, epoch: int) -> str:
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files arriving in ``source_dir``, oldest first, a few per
     micro-batch."""
     return (spark.readStream.schema(schema)
@@ -80,10 +82,10 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-               checkpoint_dir: str) -> None:
+               checkpoint_dir: str, output_mode: str = "append") -> None:
     """Process everything available now, micro-batch by micro-batch, and
     stop. Re-running with the same checkpoint resumes where it stopped."""
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -91,77 +93,75 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # ------------------------------------------------------ transactions
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """Within one micro-batch, the earliest-arriving row of each id (ties:
-    the smaller value, NULL last)."""
-    cols = [q(c) for c in RAW_COLS]
-    return (batch.selectExpr(*cols, "row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY "
-                                    "RECEIVED_AT, TRANSACTION_VALUE ASC NULLS LAST) AS _rn")
-            .where("_rn = 1").selectExpr(*cols))
-
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """A stream of the earliest-arriving row of each id (ties: the smaller
+    value, NULL last), emitted by the micro-batch in which the id first occurs.
 
-def _unseen(rows: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    return rows.join(seen_ids.selectExpr("TRANSACTION_ID AS _seen"),
-                     F.expr("TRANSACTION_ID = _seen"), "left_anti")
+    In every micro-batch ``current_timestamp`` is one instant, which the
+    checkpoint keeps for a replay: an id is new when its first and last such
+    instants are the same. Run it with :func:`load_new_ids`."""
+    order = F.expr("struct(RECEIVED_AT, TRANSACTION_VALUE IS NULL, TRANSACTION_VALUE)")
+    return (stream.withColumn("_seen", F.current_timestamp()).groupBy(F.col("TRANSACTION_ID").alias("_id"))
+            .agg(F.min_by(F.struct(*RAW_COLS), order).alias("row"), F.min("_seen").alias("since"), F.max("_seen").alias("until")))
 
 
-def dedup_handler(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler appending each id's first arrival once."""
+def load_new_ids(spark: SparkSession, source_dir: str, files_per_batch: int, out_dir: str,
+                 handler: Callable[[DataFrame, int], None]) -> None:
+    """Give ``handler`` the first arrivals of each micro-batch of the raw
+    transaction files in ``source_dir``."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        seen = read_epochs(spark, out_dir, RAW_CREDIT, below=epoch).select("TRANSACTION_ID")
-        write_epoch(_unseen(first_arrivals(batch), seen), out_dir, epoch)
-    return handle
+        fresh = batch.where("since = until").select("row.*").persist()
+        try:
+            # The state store moves on only if the batch is computed, and in a
+            # replay the handler may find everything written.
+            fresh.count()
+            handler(fresh, epoch)
+        finally:
+            fresh.unpersist()
 
+    run_to_end(first_arrivals(file_stream(spark, source_dir, RAW_CREDIT, files_per_batch)), handle,
+               f"{out_dir}/_checkpoint", "update")
 
-def ingest_handler(spark: SparkSession, customers: DataFrame, branches: DataFrame,
-                   table_dir: str, quarantine_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler loading each id's first arrival into the
-    transactions table, or into the quarantine when a reference is missing."""
-    q_schema = StructType(RAW_CREDIT.fields + [StructField("reason", StringType())])
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        loaded = read_epochs(spark, table_dir, _TXN_SCHEMA, below=epoch).selectExpr(
-            "transaction_id AS TRANSACTION_ID")
-        held = read_epochs(spark, quarantine_dir, q_schema, below=epoch).select("TRANSACTION_ID")
-        fresh = _unseen(first_arrivals(batch), loaded.unionByName(held))
-        checked = L.reference_flags(fresh, customers, branches).persist()
-        try:
-            good = checked.where("NOT _orphan_customer AND NOT _orphan_branch").selectExpr(
-                *[q(c) for c in RAW_COLS])
-            write_epoch(L.transaction_columns(good), table_dir, epoch)
-            bad = checked.where("_orphan_customer OR _orphan_branch").selectExpr(
-                *[q(c) for c in RAW_COLS],
-                f"CASE WHEN _orphan_customer THEN '{L.ORPHAN_CUSTOMER}' ELSE '{L.ORPHAN_BRANCH}' END AS reason")
-            write_epoch(bad, quarantine_dir, epoch)
-        finally:
-            checked.unpersist()
-    return handle
+def ingest(fresh: DataFrame, customers: DataFrame, branches: DataFrame, table_dir: str, quarantine_dir: str,
+           epoch: int) -> None:
+    """Append first arrivals to the transactions table, or to the quarantine
+    when a reference is missing."""
+    raw = [q(c) for c in RAW_COLS]
+    checked = L.reference_flags(fresh, customers, branches).persist()
+    try:
+        good = checked.where("NOT _orphan_customer AND NOT _orphan_branch").selectExpr(*raw)
+        write_epoch(L.transaction_columns(good), table_dir, epoch)
+        bad = checked.where("_orphan_customer OR _orphan_branch").selectExpr(
+            *raw, f"CASE WHEN _orphan_customer THEN '{L.ORPHAN_CUSTOMER}' ELSE '{L.ORPHAN_BRANCH}' END AS reason")
+        write_epoch(bad, quarantine_dir, epoch)
+    finally:
+        checked.unpersist()
 
 
-_TXN_SCHEMA = ("transaction_id bigint, cust_cc_no string, timeid string, cust_ssn int, "
-               "branch_code int, transaction_type string, transaction_value decimal(10,2), "
-               "received_at timestamp, year_month int")
+_TXN_SCHEMA = ", ".join(f"{c} {t}" for c, t in TRANSACTION_COLUMNS)
 _SPEND_SCHEMA = "year_month int, category string, transactions bigint, total decimal(20,2)"
 _BILL_SCHEMA = "cust_cc_no string, year int, month int, lines bigint, bill_total decimal(20,2)"
 
 
 def stream_transactions_ingest(spark: SparkSession, source_dir: str, customers: DataFrame,
-                               branches: DataFrame, out_dir: str) -> DataFrame:
+                               branches: DataFrame, out_dir: str,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest raw transaction files arriving in ``source_dir`` into
     ``<out_dir>/transactions`` (quarantine in ``<out_dir>/quarantine``),
     checkpointed in ``<out_dir>/_checkpoint``. Returns the table."""
     table_dir, quarantine_dir = f"{out_dir}/transactions", f"{out_dir}/quarantine"
-    run_to_end(file_stream(spark, source_dir, RAW_CREDIT),
-               ingest_handler(spark, customers, branches, table_dir, quarantine_dir),
-               f"{out_dir}/_checkpoint")
+    load_new_ids(spark, source_dir, files_per_batch, out_dir, lambda fresh, epoch: ingest(
+        fresh, customers, branches, table_dir, quarantine_dir, epoch))
     return read_epochs(spark, table_dir, _TXN_SCHEMA)
 
 
-def stream_dedup_transactions(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def stream_dedup_transactions(spark: SparkSession, source_dir: str, out_dir: str,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the first arrival of every transaction id from the stream."""
     table_dir = f"{out_dir}/first_arrivals"
-    run_to_end(file_stream(spark, source_dir, RAW_CREDIT), dedup_handler(spark, table_dir),
-               f"{out_dir}/_checkpoint")
+    load_new_ids(spark, source_dir, files_per_batch, out_dir,
+                 lambda fresh, epoch: write_epoch(fresh, table_dir, epoch))
     return read_epochs(spark, table_dir, RAW_CREDIT)
 
 
@@ -184,68 +184,62 @@ def monthly_spend_update(previous: DataFrame, new_rows: DataFrame, lateness_days
                  F.sum("total").cast("decimal(20,2)").alias("total")))
 
 
-def bills_update(previous: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Upsert the bills touched by a batch of newly loaded transactions."""
-    billed = new_rows.where("year_month IS NOT NULL AND cust_cc_no IS NOT NULL").selectExpr(
-        "cust_cc_no", "CAST(year_month DIV 100 AS INT) AS year", "CAST(year_month % 100 AS INT) AS month",
-        "transaction_value")
-    delta = (billed.groupBy("cust_cc_no", "year", "month")
-             .agg(F.count(F.lit(1)).alias("lines"),
-                  F.sum("transaction_value").cast("decimal(20,2)").alias("bill_total")))
-    keys = ["cust_cc_no", "year", "month"]
-    touched = previous.join(delta.select(*keys), keys, "left_semi")
-    untouched = previous.join(delta.select(*keys), keys, "left_anti")
-    merged = (touched.unionByName(delta).groupBy(*keys)
-              .agg(F.sum("lines").alias("lines"),
-                   F.sum("bill_total").cast("decimal(20,2)").alias("bill_total")))
-    return untouched.unionByName(merged)
+def update_bills(new_rows: DataFrame, table_dir: str, epoch: int) -> None:
+    """Upsert the bills touched by a batch of newly loaded transactions,
+    rewriting the months that they belong to."""
+    changes = (new_rows.where("year_month IS NOT NULL AND cust_cc_no IS NOT NULL")
+               .groupBy("cust_cc_no", F.expr("CAST(year_month DIV 100 AS INT)").alias("year"),
+                        F.expr("CAST(year_month % 100 AS INT)").alias("month"))
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("transaction_value").cast("decimal(20,2)").alias("bill_total")))
+    part = F.col("year") * 100 + F.col("month")
+    before = read_parts(new_rows.sparkSession, table_dir, _BILL_SCHEMA, epoch, touched_parts(changes, part))
+    merged = (before.unionByName(changes).groupBy("cust_cc_no", "year", "month")
+              .agg(F.sum("lines").alias("lines"), F.sum("bill_total").cast("decimal(20,2)").alias("bill_total")))
+    upsert_parts(merged, part, table_dir, epoch)
 
 
 def stream_with_upserts(spark: SparkSession, source_dir: str, customers: DataFrame,
-                        branches: DataFrame, out_dir: str, lateness_days: int = 180) -> dict[str, str]:
+                        branches: DataFrame, out_dir: str, lateness_days: int = 180,
+                        files_per_batch: int = FILES_PER_BATCH) -> dict[str, str]:
     """Ingest the transaction stream and, in the same micro-batch, upsert
     running monthly category spend and monthly bills. Returns the folders."""
     table_dir, quarantine_dir = f"{out_dir}/transactions", f"{out_dir}/quarantine"
     spend_dir, bills_dir = f"{out_dir}/monthly_spend", f"{out_dir}/bills"
-    ingest = ingest_handler(spark, customers, branches, table_dir, quarantine_dir)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        ingest(batch, epoch)
-        new_rows = spark.read.schema(_TXN_SCHEMA).parquet(committed_epochs(spark, table_dir)[epoch])
+    def handle(fresh: DataFrame, epoch: int) -> None:
+        ingest(fresh, customers, branches, table_dir, quarantine_dir, epoch)
+        new_rows = spark.read.schema(_TXN_SCHEMA).parquet(TB.committed_attempt(spark, f"{table_dir}/epoch={epoch}"))
         spend = monthly_spend_update(read_latest(spark, spend_dir, _SPEND_SCHEMA, below=epoch),
                                      new_rows, lateness_days)
         write_epoch(spend, spend_dir, epoch)
-        bills = bills_update(read_latest(spark, bills_dir, _BILL_SCHEMA, below=epoch), new_rows)
-        write_epoch(bills, bills_dir, epoch)
+        update_bills(new_rows, bills_dir, epoch)
 
-    run_to_end(file_stream(spark, source_dir, RAW_CREDIT), handle, f"{out_dir}/_checkpoint")
+    load_new_ids(spark, source_dir, files_per_batch, out_dir, handle)
     return {"transactions": table_dir, "quarantine": quarantine_dir,
             "monthly_spend": spend_dir, "bills": bills_dir}
 
 
 def stream_monthly_category_spend(spark: SparkSession, source_dir: str, customers: DataFrame,
                                   branches: DataFrame, out_dir: str,
-                                  lateness_days: int = 180) -> DataFrame:
+                                  lateness_days: int = 180, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running spend per month and category, kept up to date from the
     transaction stream."""
-    dirs = stream_with_upserts(spark, source_dir, customers, branches, out_dir, lateness_days)
+    dirs = stream_with_upserts(spark, source_dir, customers, branches, out_dir, lateness_days, files_per_batch)
     return read_latest(spark, dirs["monthly_spend"], _SPEND_SCHEMA)
 
 
 def stream_bill_upsert(spark: SparkSession, source_dir: str, customers: DataFrame,
-                       branches: DataFrame, out_dir: str) -> DataFrame:
+                       branches: DataFrame, out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Monthly bill totals per card, upserted from the transaction stream."""
-    dirs = stream_with_upserts(spark, source_dir, customers, branches, out_dir)
-    return read_latest(spark, dirs["bills"], _BILL_SCHEMA)
+    dirs = stream_with_upserts(spark, source_dir, customers, branches, out_dir, files_per_batch=files_per_batch)
+    return read_parts(spark, dirs["bills"], _BILL_SCHEMA)
 
 
 # ---------------------------------------------------- customer edits
 
-_CUSTOMER_SCHEMA = ("ssn int, first_name string, middle_name string, last_name string, "
-                    "credit_card_no string, full_street_address string, cust_city string, "
-                    "cust_state string, cust_country string, cust_zip string, cust_phone string, "
-                    "cust_email string, last_updated timestamp")
-_REJECT_SCHEMA = "edit_id bigint, ssn bigint, column_name string, reason string"
+_CUSTOMER_SCHEMA = ", ".join(f"{c} {t}" for c, t in CUSTOMER_COLUMNS)
+# Groups of customers; a batch rewrites those of the customers it edits.
+CUSTOMER_PARTS = 256
 
 
 def apply_edit_batch(customers: DataFrame, batch: DataFrame) -> DataFrame:
@@ -261,22 +255,20 @@ def apply_edit_batch(customers: DataFrame, batch: DataFrame) -> DataFrame:
                         "AS last_updated"))
 
 
-def stream_customer_edits(spark: SparkSession, source_dir: str, customers: DataFrame,
-                          out_dir: str) -> DataFrame:
+def stream_customer_edits(spark: SparkSession, source_dir: str, customers: DataFrame, out_dir: str,
+                          files_per_batch: int = FILES_PER_BATCH, parts: int = CUSTOMER_PARTS) -> DataFrame:
     """Apply customer edits arriving in ``source_dir`` to the customers
-    table, one upserted version per micro-batch, rejected edits kept with
-    their reasons. Edits of one instant must arrive in the same file."""
+    table, with rejected edits kept with their reasons. Edits of one instant
+    must arrive in the same file. ``customers`` is written as the first
+    version of the table, with its rows dealt into ``parts``."""
     table_dir, rejected_dir = f"{out_dir}/customers", f"{out_dir}/rejected_edits"
+    part = F.pmod(F.xxhash64(F.col("ssn").cast("bigint")), F.lit(parts))
+    upsert_parts(customers, part, table_dir, -1)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prior = [p for e, p in committed_epochs(spark, table_dir).items() if e < epoch]
-        current = spark.read.schema(_CUSTOMER_SCHEMA).parquet(prior[-1]) if prior else customers
-        write_epoch(E.rejected_customer_edits(batch, customers), rejected_dir, epoch)
-        edited = apply_edit_batch(current, batch)
-        write_epoch(edited, table_dir, epoch)
-
-    run_to_end(file_stream(spark, source_dir, CUSTOMER_EDITS), handle, f"{out_dir}/_checkpoint")
-    done = list(committed_epochs(spark, table_dir).values())
-    if not done:
-        return customers
-    return spark.read.schema(_CUSTOMER_SCHEMA).parquet(done[-1])
+        current = read_parts(spark, table_dir, _CUSTOMER_SCHEMA, epoch, touched_parts(batch, part))
+        write_epoch(E.rejected_customer_edits(batch, current), rejected_dir, epoch)
+        upsert_parts(apply_edit_batch(current, batch), part, table_dir, epoch)
+
+    run_to_end(file_stream(spark, source_dir, CUSTOMER_EDITS, files_per_batch), handle, f"{out_dir}/_checkpoint")
+    return read_parts(spark, table_dir, _CUSTOMER_SCHEMA)
