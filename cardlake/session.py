@@ -1,4 +1,4 @@
-"""Session settings and the shared work folder."""
+"""The shared work folder."""
 
 from __future__ import annotations
 
@@ -6,36 +6,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for. AQE re-plans joins and coalesces
-# partitions at run time and splits skewed sort-merge join partitions (a
-# second line of defence behind the salted joins); shuffles aim at about
-# 256 MiB per task after coalescing, and scans at 256 MiB splits. UTC keeps
-# day boundaries and instants stable across machines.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
-                           minimum: int = 8) -> int:
-    """A starting ``spark.sql.shuffle.partitions`` for an input of
-    ``input_bytes``: one partition per ``target_bytes`` of input; AQE then
-    coalesces partitions that turn out small."""
-    return max(minimum, -(-input_bytes // target_bytes))
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime settings above on an existing session."""
-    for k, v in RECOMMENDED_CONF.items():
-        spark.conf.set(k, v)
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

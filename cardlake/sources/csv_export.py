@@ -1,10 +1,11 @@
 """CSV extracts of the warehouse tables.
 
 The extract is written by the executors as a folder of part files, each with
-the header, in a fixed column order; nothing passes through the driver. Each
-export writes a new numbered version beneath the target folder
-(``<target>/v=<n>``), which replaces the previous one for readers once
-committed; earlier versions are left in place, never deleted.
+the header, in a fixed column order; nothing passes through the driver. The
+newest extract is always the folder ``<target>/current``, which any CSV reader
+can read. An export writes elsewhere first and then takes that name; the extract
+before it stays as ``<target>/replaced-<id>``, as nothing is deleted here. A run
+that stops between the two renames leaves no ``current``; the next run makes it.
 Quoting follows RFC 4180: fields holding a comma, quote or line break are
 quoted with inner quotes doubled, NULL is an empty field and empty text is
 ``""``; leading and trailing blanks are kept.
@@ -12,6 +13,7 @@ quoted with inner quotes doubled, NULL is an empty field and empty text is
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,23 +48,22 @@ READ_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> str:
-    """Write ``df``'s ``columns`` (in that order) as the next version of the
-    extract at ``path``: UTF-8 CSV part files with a header, values as text.
-    Returns the version folder."""
-    spark = df.sparkSession
-    version = max(TB._all_versions(spark, path), default=0) + 1
-    folder = f"{path.rstrip('/')}/v={version}"
+    """Write ``df``'s ``columns`` (in that order) as the current extract at
+    ``path``: UTF-8 CSV part files with a header, values as text. Returns its
+    folder."""
+    run = uuid.uuid4().hex
+    fresh, current = f"{path.rstrip('/')}/next-{run}", current_extract(path)
     (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-       .write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder))
-    return folder
+       .write.mode("errorifexists").options(**CSV_OPTIONS).csv(fresh))
+    if TB.exists(df.sparkSession, current):
+        TB.rename(df.sparkSession, current, f"{path.rstrip('/')}/replaced-{run}")
+    TB.rename(df.sparkSession, fresh, current)
+    return current
 
 
-def current_extract(spark: SparkSession, path: str) -> str:
-    """Folder of the latest committed version of the extract at ``path``."""
-    versions = TB._versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no committed extract under {path}")
-    return f"{path.rstrip('/')}/v={versions[-1]}"
+def current_extract(path: str) -> str:
+    """Folder of the newest extract at ``path``."""
+    return f"{path.rstrip('/')}/current"
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -71,4 +72,4 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema).options(**READ_OPTIONS)
             .option("nullValue", None).option("emptyValue", "")
-            .csv(current_extract(spark, path)))
+            .csv(current_extract(path)))

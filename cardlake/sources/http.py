@@ -44,11 +44,11 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", timeout: float = 30.0,
         src = src.repartition(partitions)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One page at a time, so a task never holds many bodies.
         for batch in batches:
-            rows = []
             for u in batch["url"]:
                 status, body = _fetch_one(u, timeout)
-                rows.append((u, datetime.now(timezone.utc).replace(tzinfo=None), status, body))
-            yield pd.DataFrame(rows, columns=["url", "fetched_at", "http_status", "body"])
+                yield pd.DataFrame([(u, datetime.now(timezone.utc).replace(tzinfo=None), status, body)],
+                                   columns=["url", "fetched_at", "http_status", "body"])
 
     return src.mapInPandas(fetch, FETCH_SCHEMA)

@@ -15,7 +15,6 @@ abandoned attempt is never read.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
@@ -178,6 +177,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].startswith(("s3", "hdfs", "gs", "abfs")) \
-        else "/".join(p.strip("/") for p in parts)
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give the folder ``path`` the name ``to``, which must be free."""
+    fs, p, jvm = _fs(spark, path)
+    if exists(spark, to) or not fs.rename(p, jvm.org.apache.hadoop.fs.Path(to)):
+        raise FileExistsError(f"cannot rename {path} to {to}")

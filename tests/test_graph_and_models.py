@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from cardlake.operators import graph as G
+from cardlake.operators.models import customer_spend_segments
 from cardlake.plans import analytics
 
 CUST = ("ssn int, credit_card_no string, cust_phone string, cust_email string")
@@ -96,3 +99,17 @@ def test_components_long_chain_converge(spark):
            for r in G.linked_customer_groups(spark, customers).collect()}
     assert len(set(v[0] for v in want.values())) == 1
     assert out == want
+
+
+def test_segments_tell_customers_apart(spark):
+    # Made up: even customers buy much food for little, odd ones travel at great cost.
+    bought = [(ssn, "Travel" if ssn % 2 else "grocery ", Decimal(1500 + ssn if ssn % 2 else 10 + ssn % 7))
+              for ssn in range(40) for _ in range(3 if ssn % 2 else 30)]
+    transactions = spark.createDataFrame([*bought, (None, "Travel", Decimal(9)), (7, None, None)],
+                                         "cust_ssn int, transaction_type string, transaction_value decimal(10,2)")
+    customers = spark.createDataFrame([(n,) for n in range(45)], "ssn int")
+    found = {r.ssn: r for r in customer_spend_segments(transactions, customers, k=2).collect()}
+    assert set(found) == set(range(40))  # customers without transactions have no segment
+    food, travel = ({found[n].segment for n in range(first, 40, 2)} for first in (0, 1))
+    assert len(food) == len(travel) == 1 and food != travel
+    assert found[3].share_travel == 1 and found[2].share_grocery == 1

@@ -24,6 +24,8 @@ def test_csv_quoting_round_trip(spark):
     assert back == {r[0]: (r[1], r[2]) for r in rows}
     export_csv(df.where("ID = '1'"), out, ["ID", "A", "B"])
     assert [r.ID for r in read_csv_text(spark, out, ["ID", "A", "B"]).collect()] == ["1"]
+    # Any reader of the folder finds the newest rows alone.
+    assert [r.ID for r in spark.read.option("header", True).csv(f"{out}/current").collect()] == ["1"]
 
 
 def test_transaction_extract_money_text(spark, root):
