@@ -20,12 +20,16 @@ TABLES = ["branches", "customers", "transactions", "loans"]
 def create_warehouse(spark: SparkSession, raw_dir: str, database: str | None = None) -> DataFrame:
     """Create the four tables in ``database`` where they are absent, filled
     with the rows of their loads, and describe their columns. Existing tables
-    keep their definition and rows. Without a name, a new database is made.
+    keep their definition and rows. Without a name, a new database is made in
+    the shared work folder.
 
     A table's files are written to a new folder first and the catalog learns
     of it afterwards, so a table exists only with all of its rows."""
-    database = database or f"cardlake_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(database)} LOCATION '{work_dir(spark)}/{database}'")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(database)}")
+    else:
+        database = f"cardlake_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{work_dir(spark)}/{database}'")
     home = spark.catalog.getDatabase(database).locationUri
     w = Warehouse.from_raw(spark, raw_dir)
     for name in TABLES:

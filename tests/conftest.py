@@ -37,6 +37,7 @@ def spark():
                .config("spark.python.sql.dataFrameDebugging.enabled", "false")
                .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", work)
+               .config("spark.sql.warehouse.dir", f"{work}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
