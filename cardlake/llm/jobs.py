@@ -33,8 +33,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all texts under a model of six sevenths of them."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    model, rare = ngram_scores.train(docs.where(~held_out(7)))
-    return ngram_scores.score_texts(docs, model, rare).select(
+    model, rare, pairs = ngram_scores.train(docs.where(~held_out(7)))
+    return ngram_scores.score_texts(docs, model, rare, pairs).select(
         "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

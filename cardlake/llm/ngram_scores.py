@@ -1,16 +1,16 @@
 """Scoring texts with a word bigram model.
 
-The model is a weighted backoff automaton. A frequent word is a state whose
-arcs are the word pairs seen often enough; their discounted probabilities
-leave a rest, which the state's failure arc spreads over all other words in
+The model is a weighted backoff automaton. Every word is a state whose arcs
+are all the word pairs seen in training; their discounted probabilities leave
+a rest, which the state's failure arc spreads over all other words in
 proportion to their own frequency. A text is read once from left to right;
 each word follows an arc or the failure arc, and the log-probabilities add up.
 
-States and arcs are the words and word pairs with at least a given share of
-all training words, so the automaton has a bounded size whatever the corpus
-and is shipped to every task. The many rare words are not in it: their exact
-counts stay in a distributed table, and the scores they add are joined in. A
-rare word has few occurrences by definition, so that join has no hot keys.
+The words and word pairs with at least a given share of all training words are
+shipped to every task; their number is bounded whatever the corpus. The many
+rare words and rare pairs stay in distributed tables that grow with the
+corpus, and the scores they add are joined in. They have few occurrences by
+definition, so those joins have no hot keys.
 
 A-Z are lower-cased and words are divided by ASCII white space; each text ends
 with an end token. A null text is an empty one. Repeated rows are texts of
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.staging import stage
 
-# Share of all training tokens that makes a word a state or a pair an arc.
-# There are at most 1 / MIN_SHARE of either.
+# Share of all training tokens from which a word or a pair is shipped to every
+# task. There are at most 1 / MIN_SHARE of either; the others are joined in.
 MIN_SHARE = 5e-7
 # Distinct keys that a task counts before it hands them on.
 HELD_KEYS = 400_000
@@ -45,11 +45,10 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _word_key(word: bytes) -> int:
-    """A signed 64-bit hash that stands for a word."""
+    """A negative 64-bit hash that stands for a word without a number."""
     import xxhash
 
-    key = xxhash.xxh64_intdigest(word)
-    return key - (1 << 64) if key >> 63 else key
+    return (xxhash.xxh64_intdigest(word) | 1 << 63) - (1 << 64)
 
 
 def _counts_of(totals: Counter) -> pa.RecordBatch:
@@ -76,10 +75,10 @@ def word_counts(texts: DataFrame, text_col: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Automaton:
-    """states: the number of each frequent word; arcs: sorted keys (state and
-    next word); arc_scores; failure: of each state; own: log10 of each frequent
-    word's own probability; own_counts; unknown: log10 for unseen words;
-    discount and tokens give those of rare words."""
+    """The frequent part of the model. states: the number of each frequent
+    word; arcs: sorted keys (state and next word); arc_scores; failure: of each
+    state; own: log10 of each frequent word's own probability; own_counts;
+    unknown: log10 for unseen words; discount and tokens give those of rare words."""
 
     states: dict[bytes, int]
     arcs: np.ndarray
@@ -98,8 +97,24 @@ def _discount(ones: int, twos: int) -> float:
     return ones / (ones + 2 * twos) if ones and twos else 0.5
 
 
-def train(texts: DataFrame, *, text_col: str = "text", min_share: float = MIN_SHARE) -> tuple[Automaton, DataFrame]:
-    """The automaton, and the (word key, n) table of all words not in it."""
+def _with_values(pairs: DataFrame, by: str, name: str, values: np.ndarray, rare: DataFrame) -> DataFrame:
+    """``pairs`` with a column ``name`` for the word in column ``by``: from
+    ``values`` by its number, or from the same column of ``rare`` by its key."""
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = values[batch.column(batch.schema.get_field_index(by)).to_numpy()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, name])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pairs.schema)
+    frequent = pairs.where(F.col(by) >= 0).mapInArrow(looked_up, f"{kinds}, {name} double")
+    return frequent.unionByName(pairs.where(F.col(by) < 0).join(rare.select(F.col("key").alias(by), name), by))
+
+
+def train(texts: DataFrame, *, text_col: str = "text", min_share: float = MIN_SHARE) -> tuple[Automaton, DataFrame, DataFrame]:
+    """The automaton; the words not in it (key, n, own, failure); and the pairs
+    not in it (state, word, n, more), where ``more`` is what log10 of the
+    pair's probability exceeds that of the way over the failure arc by."""
     words = stage(word_counts(texts, text_col))
     tokens, distinct, ones, twos = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -112,38 +127,57 @@ def train(texts: DataFrame, *, text_col: str = "text", min_share: float = MIN_SH
     unknown = math.log10(discount * distinct / tokens) if tokens else 0.0
     start = len(states)
 
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [_word_key(w) for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column(1)], names=["key", "n"])
+
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for text in batch.column(0).to_pylist():
-                path = _path(states, start, _words(text))
-                keys = path[:-1] << 32 | path[1:]
-                found.append(keys[(path[:-1] >= 0) & (path[1:] >= 0)])
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["arc", "n"])
-
-    pairs = (texts.select(F.col(text_col)).mapInArrow(paired, "arc bigint, n bigint")
-             .groupBy("arc").agg(F.sum("n").alias("n")))
-    arcs = pairs.where(F.col("n") >= least).orderBy("arc").toPandas()
-    keys, n = arcs["arc"].to_numpy(np.int64), arcs["n"].to_numpy(np.float64)
-    source, target = keys >> 32, keys & 0xFFFFFFFF
+            paths = [_path(states, start, _words(text)) for text in batch.column(0).to_pylist()]
+            state = np.concatenate([np.empty(0, np.int64), *[p[:-1] for p in paths]])
+            word = np.concatenate([np.empty(0, np.int64), *[p[1:] for p in paths]])
+            # Numbers are far below 2 ** 32 and keys are hashes, so the sums differ.
+            _, at, n = np.unique(state * np.int64(0x1E3779B97F4A7C15) + word, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(state[at]), pa.array(word[at]), pa.array(n)], names=["state", "word", "n"])
+
+    rare = (words.where((F.col("n") < least) & (F.col("word") != F.lit(END))).mapInArrow(keyed, "key bigint, n bigint")
+            .withColumn("own", F.log10((F.col("n") - discount) / max(1, tokens))))
+    pairs = stage(texts.select(F.col(text_col)).mapInArrow(paired, "state bigint, word bigint, n bigint")
+                  .groupBy("state", "word").agg(F.sum("n").alias("n")), "zstd")
+    # Each pair of a state gives half an occurrence to the failure arc.
+    followed = stage(_with_values(pairs, "word", "own", own, rare).groupBy("state").agg(
+        F.count(F.lit(1)).alias("arcs"), F.sum(F.pow(F.lit(10.0), "own")).alias("covered")))
+    rare = stage(rare.join(followed.withColumnRenamed("state", "key"), "key").select(
+        "key", "n", "own", F.log10(0.5 * F.col("arcs") / F.col("n") / (1 - F.col("covered"))).alias("failure")))
     texts_n = counts[states[END]] if END in states else 0
     seen = np.append(counts, texts_n)  # how often each state is left
-    kept = (n - 0.5) / seen[source]
-    left = 1 - np.bincount(source, kept, len(seen))
-    covered = 1 - np.bincount(source, 10 ** own[target], len(seen))
-    failure = np.log10(np.clip(left, 1e-9, None) / np.clip(covered, 1e-9, None))
-    rare = words.where((F.col("n") < least) & (F.col("word") != F.lit(END)))
-    return Automaton(states, keys, np.log10(kept), failure, own, counts, unknown, discount, tokens, distinct), rare
+    of_states = followed.where("state >= 0").toPandas()
+    failure = np.zeros(len(seen))
+    at = of_states["state"].to_numpy(np.int64)
+    failure[at] = np.log10(0.5 * of_states["arcs"].to_numpy(float) / seen[at] / (1 - of_states["covered"].to_numpy(float)))
+
+    arcs = pairs.where(F.col("n") >= least).orderBy("state", "word").toPandas()
+    source, target, n = (arcs[c].to_numpy(np.int64) for c in ("state", "word", "n"))
+    model = Automaton(states, source << 32 | target, np.log10((n - 0.5) / seen[source]), failure, own, counts,
+                      unknown, discount, tokens, distinct)
+    others = _with_values(pairs.where(F.col("n") < least), "word", "own", own, rare)
+    others = _with_values(others, "state", "leaving", np.log10(np.maximum(seen, 1)) + failure,
+                          rare.withColumn("leaving", F.log10("n") + F.col("failure")))
+    return model, rare, others.select("state", "word", "n", (F.log10(F.col("n") - 0.5) - F.col("leaving") - F.col("own")).alias("more"))
 
 
 def _path(states: dict[bytes, int], start: int, words: list[bytes]) -> np.ndarray:
-    """The start state, the number of each word (-1: not a state) and the end."""
+    """The start state, the number of each word (a negative key: not in the
+    automaton) and the end."""
     get = states.get
-    return np.array([start, *[get(w, -1) for w in words], get(END, -1)], np.int64)
+    path = np.array([start, *[get(w, -1) for w in words], get(END, -1)], np.int64)
+    for i in np.flatnonzero(path[1:-1] < 0):
+        path[i + 1] = _word_key(words[i])
+    return path
 
 
-def score_texts(docs: DataFrame, model: Automaton, rare: DataFrame, *, id_col: str = "doc_id",
+def score_texts(docs: DataFrame, model: Automaton, rare: DataFrame, pairs: DataFrame, *, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """doc_id, n_tokens, n_known (tokens seen in training), score (log10 of
     the text's probability) and base_score (by word counts alone, plus one)."""
@@ -152,44 +186,45 @@ def score_texts(docs: DataFrame, model: Automaton, rare: DataFrame, *, id_col: s
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base_of = np.log10(model.own_counts + 1)
         for batch in batches:
-            rows = []
+            rows, steps = [], [np.empty((2, 0), np.int64)]
             for text in batch.column(1).to_pylist():
-                words = _words(text)
-                path = _path(model.states, start, words)
+                path = _path(model.states, start, _words(text))
                 state, word = path[:-1], path[1:]
                 known, leaving = word >= 0, state >= 0
                 scores = np.zeros(len(word))
                 scores[known] = model.own[word[known]]
                 scores[leaving] += model.failure[state[leaving]]
+                on_arc = np.zeros(len(word), bool)
                 if len(model.arcs):
                     keys = np.where(known & leaving, state << 32 | word, -1)
                     at = np.minimum(np.searchsorted(model.arcs, keys), len(model.arcs) - 1)
                     on_arc = model.arcs[at] == keys
                     scores[on_arc] = model.arc_scores[at[on_arc]]
-                unseen = [_word_key(words[i]) for i in np.flatnonzero(~known[:-1])]
-                rows.append((len(word), int(known.sum()), float(scores.sum()), float(base_of[word[known]].sum()), unseen))
+                steps.append(np.stack([state[~on_arc], word[~on_arc]]))
+                rows.append((len(word), int(known.sum()), float(scores.sum()), float(base_of[word[known]].sum()), word[:-1][~known[:-1]]))
             columns = list(zip(*rows)) or [()] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                                             names=["doc_id", "n_tokens", "n_known", "score", "base", "unseen"])
+            ends = pa.array(np.cumsum([s.shape[1] for s in steps]), pa.int32())
+            others = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+                [pa.array(c) for c in np.concatenate(steps, axis=1)], names=["state", "word"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)], others],
+                                             names=["doc_id", "n_tokens", "n_known", "score", "base", "unseen", "steps"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     passed = stage(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        traverse, f"doc_id {kind}, n_tokens bigint, n_known bigint, score double, base double, unseen array<bigint>")
-        .withColumn("text_no", F.monotonically_increasing_id()))
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [_word_key(w) for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column(1)], names=["word", "n"])
+        traverse, f"doc_id {kind}, n_tokens bigint, n_known bigint, score double, base double, unseen array<bigint>, "
+                  "steps array<struct<state: bigint, word: bigint>>")
+        .withColumn("text_no", F.monotonically_increasing_id()), "zstd")
 
     # Scores are counted from that of an unknown word, so that words without a
-    # count need no row.
-    known = rare.mapInArrow(keyed, "word bigint, n bigint").select(
-        "word", (F.log10(F.col("n") - model.discount) - math.log10(max(1, model.tokens)) - model.unknown).alias("more"),
+    # count need no row. Another word follows each word, at least the end.
+    of_words = passed.select("text_no", F.explode("unseen").alias("key")).join(rare, "key").select(
+        "text_no", F.lit(1).alias("n"), (F.col("own") + F.col("failure") - model.unknown).alias("more"),
         F.log10(F.col("n") + 1).alias("base_more"))
-    added = (passed.select("text_no", F.explode("unseen").alias("word")).join(known, "word").groupBy("text_no")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("more").alias("more"), F.sum("base_more").alias("base_more")))
+    of_pairs = passed.select("text_no", F.inline("steps")).join(pairs.drop("n"), ["state", "word"]).select(
+        "text_no", F.lit(0).alias("n"), "more", F.lit(0.0).alias("base_more"))
+    added = of_words.unionByName(of_pairs).groupBy("text_no").agg(
+        F.sum("n").alias("n"), F.sum("more").alias("more"), F.sum("base_more").alias("base_more"))
     plus = lambda name: F.coalesce(F.col(name), F.lit(0))
     return passed.join(added, "text_no", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + plus("n")).alias("n_known"),

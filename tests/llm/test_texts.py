@@ -213,51 +213,50 @@ def test_languages_of_held_out_texts(given, docs):
 
 
 def test_scores_equal_a_plain_automaton(given):
+    """Every pair seen in training counts, however rare it or its words are."""
     train = given.where("doc_id % 7 <> 2")
-    model, rare = ngram_scores.train(train, min_share=2e-4)
-    rows = {r.doc_id: r for r in ngram_scores.score_texts(given, model, rare).collect()}
+    model, rare, others = ngram_scores.train(train, min_share=2e-4)
+    rows = {r.doc_id: r for r in ngram_scores.score_texts(given, model, rare, others).collect()}
     split = lambda t: [*(t or "").encode().lower().split(), b"\n"]
     counts = Counter(w for r in train.collect() for w in split(r.text))
     pairs = Counter(p for r in train.collect() for p in zip([b" ", *split(r.text)], split(r.text)))
     n, distinct = sum(counts.values()), len(counts)
-    least = max(2, int(np.ceil(2e-4 * n)))
-    states = {w for w, c in counts.items() if c >= least} | {b"\n"}
-    arcs = {p: c for p, c in pairs.items() if c >= least and p[0] in states | {b" "} and p[1] in states}
+    assert len(model.arcs) + others.count() == len(pairs) and 0 < len(model.arcs) < len(pairs) / 2
     ones, twos = (sum(c == k for c in counts.values()) for k in (1, 2))
     d = ones / (ones + 2 * twos)
-    seen = {w: counts[w] for w in states} | {b" ": train.count()}
+    seen = counts | {b" ": train.count()}
     own = lambda w: (counts[w] - d if w in counts else d * distinct) / n
-    failure = {s: (1 - sum((c - .5) / seen[s] for (a, _), c in arcs.items() if a == s))
-                  / (1 - sum(own(b) for (a, b) in arcs if a == s)) for s in list(seen)[:30] + [b" "]}
+    kept, covered = Counter(), Counter()
+    for (a, b), c in pairs.items():
+        kept[a] += (c - .5) / seen[a]
+        covered[a] += own(b)
+    failure = lambda s: (1 - kept[s]) / (1 - covered[s])
     assert (model.tokens, model.distinct) == (n, distinct)
-    checked = 0
     for row in given.select("doc_id", "text").collect():
         words, got = split(row.text), rows[row.doc_id]
         assert (got.n_tokens, got.n_known) == (len(words), sum(w in counts for w in words))
         assert got.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (n + distinct + 1)) for w in words))
-        steps = list(zip([b" ", *words], words))
-        if all(s not in seen or s in failure or (s, w) in arcs for s, w in steps):
-            checked += 1
-            assert got.score == pytest.approx(sum(
-                np.log10((arcs[s, w] - .5) / seen[s] if (s, w) in arcs else failure.get(s, 1) * own(w)) for s, w in steps))
-    assert checked > 10
+        assert got.score == pytest.approx(sum(
+            np.log10((pairs[s, w] - .5) / seen[s] if (s, w) in pairs else failure(s) * own(w)) for s, w in zip([b" ", *words], words)))
     new = [r for i, r in rows.items() if i % 7 == 2]
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
 def test_the_automaton_spreads_all_probability(given):
-    model, rare = ngram_scores.train(given, min_share=2e-4)
-    all_own = (10 ** model.own).sum() + 10 ** model.unknown + sum((r.n - model.discount) / model.tokens for r in rare.collect())
-    assert all_own == pytest.approx(1)
+    model, rare, others = ngram_scores.train(given, min_share=2e-4)
+    rare_own = {r.key: (r.n - model.discount) / model.tokens for r in rare.collect()}
+    assert (10 ** model.own).sum() + 10 ** model.unknown + sum(rare_own.values()) == pytest.approx(1)
+    own = lambda w: 10 ** model.own[w] if w >= 0 else rare_own[w]
     for state in (0, 1, 5, len(model.states)):
         out = model.arcs >> 32 == state
-        rest = 1 - (10 ** model.own[model.arcs[out] & 0xFFFFFFFF]).sum()
-        assert (10 ** model.arc_scores[out]).sum() + 10 ** model.failure[state] * rest == pytest.approx(1)
+        more = [(own(r.word), 10 ** r.more) for r in others.where(f"state = {state}").collect()]
+        rest = 1 - (10 ** model.own[model.arcs[out] & 0xFFFFFFFF]).sum() - sum(o for o, _ in more)
+        failure = 10 ** model.failure[state]
+        assert (10 ** model.arc_scores[out]).sum() + sum(failure * o * m for o, m in more) + failure * rest == pytest.approx(1)
 
 
 def test_scores_without_training_texts(docs):
-    model, rare = ngram_scores.train(docs.where("false"))
-    rows = ngram_scores.score_texts(docs, model, rare).collect()
+    rows = ngram_scores.score_texts(docs, *ngram_scores.train(docs.where("false"))).collect()
     assert len(rows) == len(ODD_TEXTS) and all(r.n_known == 0 for r in rows)
 
 
