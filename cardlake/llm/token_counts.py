@@ -13,6 +13,9 @@ A null text is an empty one. Offsets count code points of the stored text.
 Where edits of one document overlap, the earlier start wins (of equal starts
 the smaller ``edit_id``) and the others are ignored, as are edits that begin
 outside the text or have a null field; a length beyond the text's end stops there.
+Insertions at one place do not overlap: all are made, in the order of their
+``edit_id``, together with one replacement that starts there. Rows that repeat
+an ``edit_id`` at one place are one edit.
 Edits of unknown documents change nothing. ``doc_id`` must be unique and not
 null; other rows are left out.
 """
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -66,16 +70,20 @@ def _merged(text: str, edits: list[dict]) -> list[tuple[int, int, str]]:
     """(start, end, replacement) in ascending order; edits with at most one
     character between them become one."""
     done: list[tuple[int, int, str]] = []
-    for e in sorted(edits, key=lambda e: (e["start"], e["edit_id"])):
-        start, end = e["start"], min(len(text), e["start"] + max(0, e["length"]))
-        if start > len(text) or done and (start < done[-1][1] or start == last_start):
+    for start, here in groupby(sorted(edits, key=lambda e: (e["start"], e["edit_id"])), key=lambda e: e["start"]):
+        if start > len(text) or done and start < done[-1][1]:
             continue
-        last_start = start
+        end, new = start, []
+        for e in here:
+            stop = min(len(text), start + max(0, e["length"]))
+            if stop == start or end == start:
+                end = max(end, stop)
+                new.append(e["replacement"])
         if done and start <= done[-1][1] + 1:
             first, before, put = done.pop()
-            done.append((first, end, put + text[before:start] + e["replacement"]))
+            done.append((first, end, "".join([put, text[before:start], *new])))
         else:
-            done.append((start, end, e["replacement"]))
+            done.append((start, end, "".join(new)))
     return done
 
 
@@ -127,11 +135,14 @@ def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, *, id_col: str
     text, n_tokens_before, n_tokens, encoded_chars and the updated
     leaf-wise token_tree."""
     path = tokenizer_path(tokenizer)
-    # One edit for each place where one begins: no document gathers more of
-    # them than its text has characters, however often edits are repeated.
+    # For each place one edit that removes characters, one that changes nothing
+    # and all insertions: besides what is inserted, no document gathers more
+    # than its text's length allows, however often edits are repeated.
+    removes = (F.col("length") > 0) & (F.col("start") < F.col("chars"))
     first = (edits.where("start >= 0").dropna(subset=["doc_id", "edit_id", "start", "length", "replacement"])
              .join(trees.select("doc_id", F.expr("aggregate(leaf_sizes, 0L, (a, x) -> a + x)").alias("chars")), "doc_id")
-             .where("start <= chars").groupBy("doc_id", "start")
+             .where("start <= chars")
+             .groupBy("doc_id", "start", removes.alias("removes"), F.when(~removes & (F.col("replacement") != ""), F.col("edit_id")).alias("inserts"))
              .agg(F.min(F.struct("edit_id", "length", "replacement")).alias("e")))
     per_doc = first.groupBy("doc_id").agg(F.collect_list(F.struct("start", "e.edit_id", "e.length", "e.replacement")).alias("edits"))
     kind = docs.schema[id_col].dataType.simpleString()

@@ -127,19 +127,31 @@ def test_recount_equals_a_full_count(docs, encoded, spark):
     rows = token_counts.recount(docs, trees, table).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        text, end, expected, at = texts[row.doc_id], -1, [], 0
+        text, last, expected, at = texts[row.doc_id], -1, [], 0
         for _, _, start, length, put in sorted((e for e in edits if e[0] == row.doc_id and e[2] is not None and e[2] >= 0),
                                                key=lambda e: (e[2], e[1])):
-            if start > len(text) or start < at or start == end:
+            stop = min(len(text), start + length)
+            if start > len(text) or start < at and (start != last or stop > start):
                 continue
             expected.append(text[at:start] + put)
-            end, at = start, min(len(text), start + length)
+            last, at = start, max(at, stop)
         assert row.text == "".join(expected) + text[at:]
         assert row.n_tokens_before == len(encoded(text)) and row.n_tokens == len(encoded(row.text)) == row.token_tree[1]
     long = next(r for r in rows if len(r.text) > 20_000)
     assert long.encoded_chars < 2000
 
 
+def test_all_insertions_at_one_place_are_made(spark, encoded):
+    docs = spark.createDataFrame([(1, None), (2, "old words"), (3, "same")], "doc_id bigint, text string")
+    edits = [(1, 0, 0, 5, ""), (1, 1, 0, 0, "first "), (1, 2, 0, 9, "second"), (1, 2, 0, 9, "second"),
+             (2, 0, 0, 0, ""), (2, 1, 0, 0, "two "), (2, 2, 0, 3, "new"), (2, 3, 0, 4, "lost"), (2, 4, 0, 0, "er"), (2, 5, 1, 0, "lost"),
+             (3, 0, 0, 0, "")]
+    table = spark.createDataFrame(edits, "doc_id bigint, edit_id int, start bigint, length bigint, replacement string")
+    rows = {r.doc_id: r for r in token_counts.recount(docs, token_counts.build_trees(docs), table).collect()}
+    assert {i: r.text for i, r in rows.items()} == {1: "first second", 2: "two newer words", 3: "same"}
+    assert all(r.n_tokens == len(encoded(r.text)) for r in rows.values())
+
+
 def _plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     grams = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
