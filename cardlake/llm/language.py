@@ -17,7 +17,7 @@ language in alphabetical order wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,17 +39,14 @@ BATCH_TEXTS = 128
 _SPACE = 32
 
 
-def _letters() -> np.ndarray:
-    """For each character of the basic plane its lower-case letter, else a space."""
-    table = np.full(1 << 16, _SPACE, np.uint32)
-    for code in range(1 << 16):
-        if (char := chr(code)).isalpha():
-            lower = char.lower()
-            table[code] = ord(lower) if len(lower) == 1 else code
-    return table
+def _letters(codes: Iterable[int]) -> np.ndarray:
+    """For each character its lower-case letter, else a space."""
+    lower = lambda char: low if len(low := char.lower()) == 1 else char
+    return np.array([ord(lower(char)) if (char := chr(code)).isalpha() else _SPACE for code in codes], np.uint32)
 
 
-_LETTERS = _letters()
+# Those of the basic plane; the few others are looked up in each text.
+_LETTERS = _letters(range(1 << 16))
 
 
 def presence(texts: Sequence[str | None]) -> np.ndarray:
@@ -58,8 +55,10 @@ def presence(texts: Sequence[str | None]) -> np.ndarray:
     rows = np.zeros((len(texts), FEATURES), bool)
     for row, text in zip(rows, texts):
         codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-        # Letters beyond the basic plane stand for themselves.
-        codes = np.where(codes < 1 << 16, _LETTERS[codes & 0xFFFF], codes).astype(np.uint64)
+        beyond = codes >= 1 << 16
+        others, at = np.unique(codes[beyond], return_inverse=True)
+        codes = _LETTERS[codes & 0xFFFF].astype(np.uint64)
+        codes[beyond] = _letters(others)[at]
         # Of a run of spaces only the first counts.
         codes = codes[(codes != _SPACE) | np.append(True, codes[:-1] != _SPACE)[:len(codes)]]
         if not len(codes) or len(codes) == 1 and codes[0] == _SPACE:

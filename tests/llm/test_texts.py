@@ -224,6 +224,12 @@ def test_languages_of_held_out_texts(given, docs):
     assert language.fit(docs.where("false")).predict(["text"])[0] == ["und"]
 
 
+def test_only_letters_beyond_the_basic_plane_are_letters():
+    found = language.presence(["\U0001F600", "\U0001F600 \U0001F680!", "\U00010400", "\U00010428", "a\U0001F600b", "a b"])
+    assert found.any(axis=1).tolist() == [False, False, True, True, True, True]
+    assert (found[2] == found[3]).all() and (found[4] == found[5]).all()
+
+
 def test_scores_equal_a_plain_automaton(given):
     """Every pair seen in training counts, however rare it or its words are."""
     train = given.where("doc_id % 7 <> 2")
