@@ -149,5 +149,11 @@ def language_of(model: LanguageModel, text: Column | str) -> Column:
 
 
 def keep_known(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts in which no language can be told."""
+    """``docs`` without the texts in which no language can be told. A model
+    that knows no language says nothing about a text, so all with letters stay."""
+    def has_letter(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+    if not model.languages:
+        return docs.where(F.pandas_udf(has_letter, "boolean")(F.col(text_col)))
     return docs.where(language_of(model, F.col(text_col))["lang"] != UNKNOWN)

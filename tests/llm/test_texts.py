@@ -224,6 +224,12 @@ def test_languages_of_held_out_texts(given, docs):
     assert language.fit(docs.where("false")).predict(["text"])[0] == ["und"]
 
 
+def test_unlabelled_texts_with_letters_stay(docs):
+    unlabelled = docs.selectExpr("doc_id", "text", "CAST(NULL AS string) AS lang")
+    kept = {r.doc_id for r in language.keep_known(unlabelled, language.fit(unlabelled)).collect()}
+    assert kept == {100 - i for i, t in enumerate(ODD_TEXTS) if any(c.isalpha() for c in t or "")}
+
+
 def test_only_letters_beyond_the_basic_plane_are_letters():
     found = language.presence(["\U0001F600", "\U0001F600 \U0001F680!", "\U00010400", "\U00010428", "a\U0001F600b", "a b"])
     assert found.any(axis=1).tolist() == [False, False, True, True, True, True]
