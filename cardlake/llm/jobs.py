@@ -12,7 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import embedding_groups, id_files, language, mixing, nearest, ngram_scores, packing, simhash
+from cardlake.llm import (
+    divergence,
+    embedding_groups,
+    id_files,
+    language,
+    mixing,
+    nearest,
+    ngram_scores,
+    packing,
+    simhash,
+    toxicity,
+    whitening,
+)
 from cardlake.session import work_dir
 
 
@@ -73,3 +85,27 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_dir(spark)}/token-files/{uuid.uuid4().hex}"
     id_files.write_token_files(read(spark, folder, "documents"), path)
     return id_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.audit(read(spark, folder, "documents"))
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, learned from the labels of four fifths of them."""
+    docs, kept = read(spark, folder, "documents"), ~held_out(5, 0)
+    net = toxicity.fit(docs.where(kept), read(spark, folder, "labels").where(kept))
+    return toxicity.score_texts(docs, net).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 32 leading components, one row for each component."""
+    vectors = read(spark, folder, "embeddings")
+    model = whitening.fit(vectors, components=32)
+    explained = F.array(*map(F.lit, (model.variances / model.trace).tolist())).cast("array<double>")
+    return (whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+                    F.col("deviation").cast("bigint").alias("deviation"), "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
