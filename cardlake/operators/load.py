@@ -3,7 +3,10 @@
 Each loader returns a :class:`LoadResult`: the warehouse table (exact
 columns and types), the quarantine (rejected raw rows with the first reason
 that applies), and the CSV export projection. Everything is lazy; the
-callers decide what to write.
+callers decide what to write. All three come from the raw rows with their
+repeated keys resolved. A caller that needs more than one of them passes
+``settle``, which is given these resolved rows and returns them, for example
+written and read again, so that they are computed once.
 
 Shuffles per load:
 
@@ -16,6 +19,7 @@ Shuffles per load:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +58,13 @@ class LoadResult:
     detail: DataFrame | None = None
 
 
+Settle = Callable[[DataFrame], DataFrame]
+
+
+def _as_is(resolved: DataFrame) -> DataFrame:
+    return resolved
+
+
 def _typed(df: DataFrame, columns) -> DataFrame:
     return df.selectExpr(*[f"CAST({q(c)} AS {t}) AS {q(c)}" for c, t in columns])
 
@@ -64,7 +75,7 @@ def _export_text(columns) -> list[str]:
 
 # ---------------------------------------------------------------- branches
 
-def load_branches(raw_branch: DataFrame) -> LoadResult:
+def load_branches(raw_branch: DataFrame, settle: Settle = _as_is) -> LoadResult:
     """One row per BRANCH_CODE, latest LAST_UPDATED winning.
 
     ZIP: NULL or not five characters of decimal text becomes '99999'. Phone:
@@ -75,7 +86,7 @@ def load_branches(raw_branch: DataFrame) -> LoadResult:
     nulls = raw_branch.where("BRANCH_CODE IS NULL")
     keyed = raw_branch.where("BRANCH_CODE IS NOT NULL").selectExpr(
         "*", f"{S.parse_instant('LAST_UPDATED')} AS _instant")
-    flagged = latest_versions(keyed, "BRANCH_CODE", "_instant", raw_cols)
+    flagged = settle(latest_versions(keyed, "BRANCH_CODE", "_instant", raw_cols))
     clean = flagged.where(KEEP).selectExpr(
         "try_cast(BRANCH_CODE AS INT) AS branch_code",
         "BRANCH_NAME AS branch_name",
@@ -103,7 +114,7 @@ def _quarantine(flagged: DataFrame, nulls: DataFrame, raw_cols) -> DataFrame:
 
 # --------------------------------------------------------------- customers
 
-def load_customers(raw_customer: DataFrame) -> LoadResult:
+def load_customers(raw_customer: DataFrame, settle: Settle = _as_is) -> LoadResult:
     """One row per non-NULL SSN, latest LAST_UPDATED winning.
 
     Names are stripped of spaces and title-cased word by word (middle name
@@ -114,7 +125,7 @@ def load_customers(raw_customer: DataFrame) -> LoadResult:
     nulls = raw_customer.where("SSN IS NULL")
     keyed = raw_customer.where("SSN IS NOT NULL").selectExpr(
         "*", f"{S.parse_instant('LAST_UPDATED')} AS _instant")
-    flagged = latest_versions(keyed, "SSN", "_instant", raw_cols)
+    flagged = settle(latest_versions(keyed, "SSN", "_instant", raw_cols))
     clean = flagged.where(KEEP).selectExpr(
         "try_cast(SSN AS INT) AS ssn",
         f"{S.title_case('FIRST_NAME')} AS first_name",
@@ -245,6 +256,11 @@ def _valid_pages(loan_feed: DataFrame) -> DataFrame:
                      .where("_objects IS NOT NULL"))
 
 
+def usable_pages(loan_feed: DataFrame) -> DataFrame:
+    """The fetches that yield applications, as fetched."""
+    return loan_feed.where(f"http_status = 200 AND {_WELL_FORMED}")
+
+
 def loan_feed_errors(loan_feed: DataFrame) -> DataFrame:
     """Fetches that yield no applications: 'http_status' when the status is
     not 200, else 'invalid_json' when the body is not a JSON array whose
@@ -269,7 +285,7 @@ def loan_objects(loan_feed: DataFrame) -> DataFrame:
                            *[f"{_field_ignoring_case('_obj', c)} AS {c}" for c in LOAN_FIELDS])
 
 
-def load_loans(loan_feed: DataFrame) -> LoadResult:
+def load_loans(loan_feed: DataFrame, settle: Settle = _as_is) -> LoadResult:
     """One row per distinct application_id from the usable loan pages.
 
     Objects repeated with equal content collapse; ids with differing content
@@ -278,8 +294,8 @@ def load_loans(loan_feed: DataFrame) -> LoadResult:
     objs = loan_objects(loan_feed)
     keyless = objs.where("application_id IS NULL")
     keyed = objs.where("application_id IS NOT NULL")
-    flagged = collapse_redeliveries(keyed, "application_id", None, LOAN_FIELDS,
-                                    tie_break=["fetch_id", "position"])
+    flagged = settle(collapse_redeliveries(keyed, "application_id", None, LOAN_FIELDS,
+                                           tie_break=["fetch_id", "position"]))
     winners = flagged.where(KEEP).selectExpr(
         *[("CASE WHEN credit_history RLIKE '^-?[0-9]+([.]0*)?$' THEN CAST(try_cast(credit_history AS DECIMAL(20,2)) AS INT) END "
            "AS credit_history") if c == "credit_history" else c for c in LOAN_FIELDS])

@@ -1,24 +1,24 @@
 """Load, check and export jobs, and the whole warehouse load.
 
-The whole load (:func:`etl_run`) validates everything before its first
-write: the classified transactions are checkpointed once into the shared
-work folder, so the checks, the table, the quarantine and the extract all
-read the same staged rows instead of recomputing the classification. Tables
-are published as new versions, so a failed run leaves the previous tables
-readable, and a run over input it has already loaded writes nothing.
+The whole load (:func:`etl_run`) resolves every source once and writes the
+resolved rows; the checks, the table, the quarantine and the extract all read
+those. All tables of a load are released together, so a stopped run leaves the
+tables of the last release readable, and a run over input that has already been
+released writes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardlake.functions import sql as S
+from cardlake.operators import asof
 from cardlake.operators import checks as C
 from cardlake.operators import load as L
 from cardlake.plans.warehouse import Warehouse
@@ -27,9 +27,12 @@ from cardlake.schemas import (
     CUSTOMER_COLUMNS,
     LOAN_COLUMNS,
     RAW_CREDIT,
+    TABLE_COLUMNS,
     TRANSACTION_COLUMNS,
+    WAREHOUSE_KEYS,
 )
-from cardlake.session import ensure_checkpoint_dir, work_dir
+from cardlake.session import work_dir
+from cardlake.sources import releases
 from cardlake.sources import tables as TB
 from cardlake.sources.csv_export import export_csv, read_csv_text
 
@@ -38,6 +41,7 @@ CUSTOMER_HEADER = [c.upper() for c, _ in CUSTOMER_COLUMNS]
 TRANSACTION_HEADER = ["TRANSACTION_ID", "CUST_CC_NO", "TIMEID", "CUST_SSN", "BRANCH_CODE",
                       "TRANSACTION_TYPE", "TRANSACTION_VALUE"]
 LOAN_HEADER = [c.upper() for c, _ in LOAN_COLUMNS]
+HEADERS = {"branches": BRANCH_HEADER, "customers": CUSTOMER_HEADER, "transactions": TRANSACTION_HEADER, "loans": LOAN_HEADER}
 
 
 def _scratch(spark: SparkSession, what: str) -> str:
@@ -46,6 +50,17 @@ def _scratch(spark: SparkSession, what: str) -> str:
 
 # ------------------------------------------------------------ loads
 
+def _settled(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """The warehouse over a raw folder, for jobs that write more than one result
+    of a load: its resolved rows are written once and read again for each."""
+    def keep(name: str, resolved: DataFrame) -> DataFrame:
+        path = _scratch(spark, f"resolved/{name}")
+        resolved.write.parquet(path)
+        return spark.read.schema(resolved.schema).parquet(path)
+
+    return Warehouse.from_raw(spark, raw_dir, settle=keep)
+
+
 def _written(spark: SparkSession, load: L.LoadResult, name: str, target_dir: str | None,
              quarantined: bool = False) -> DataFrame:
     """Publish a load's table and quarantine beneath ``target_dir`` (default: a
@@ -72,27 +87,27 @@ def write_tables(spark: SparkSession, raw_dir: str, target_dir: str) -> Warehous
 
 def load_branches(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the cleansed branches table and its quarantine; returns the table."""
-    return _written(spark, Warehouse.from_raw(spark, raw_dir).branch_load, "branches", target_dir)
+    return _written(spark, _settled(spark, raw_dir).branch_load, "branches", target_dir)
 
 
 def load_customers(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the cleansed customers table and its quarantine; returns the table."""
-    return _written(spark, Warehouse.from_raw(spark, raw_dir).customer_load, "customers", target_dir)
+    return _written(spark, _settled(spark, raw_dir).customer_load, "customers", target_dir)
 
 
 def load_transactions(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the checked transactions by month and their quarantine; returns the table."""
-    return _written(spark, Warehouse.from_raw(spark, raw_dir).transaction_load, "transactions", target_dir)
+    return _written(spark, _settled(spark, raw_dir).transaction_load, "transactions", target_dir)
 
 
 def load_loans(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the loans parsed from the fetched pages and their quarantine; returns the table."""
-    return _written(spark, Warehouse.from_raw(spark, raw_dir).loan_load, "loans", target_dir)
+    return _written(spark, _settled(spark, raw_dir).loan_load, "loans", target_dir)
 
 
 def transaction_quarantine(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """As :func:`load_transactions`; returns the raw rows held back, with reasons."""
-    return _written(spark, Warehouse.from_raw(spark, raw_dir).transaction_load, "transactions", target_dir, quarantined=True)
+    return _written(spark, _settled(spark, raw_dir).transaction_load, "transactions", target_dir, quarantined=True)
 
 
 def branch_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -159,6 +174,12 @@ def card_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
     return C.card_mismatch(w.transactions, w.customers, heavy=w.heavy_customer_keys)
 
 
+def card_mismatch_as_of(spark: SparkSession, raw_dir: str, **sizes) -> DataFrame:
+    """Transactions made with a card that was not the customer's on that day."""
+    w = Warehouse.from_raw(spark, raw_dir)
+    return asof.card_mismatch_as_of(w.transactions, w.raw("card_changes"), w.raw("raw_credit"), **sizes)
+
+
 def inactive_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers without transactions."""
     w = Warehouse.from_raw(spark, raw_dir)
@@ -230,68 +251,101 @@ def input_fingerprint(spark: SparkSession, raw_dir: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
+def write_load(w: Warehouse, folder: str, extracts: str | None = None) -> dict[str, str]:
+    """Write the four tables of ``w``, their quarantines and the findings of all
+    checks beneath ``folder``, and CSV extracts beneath ``extracts``; returns the
+    folder of each table.
+
+    Every source is read, resolved and checked once, and everything else is
+    taken from its written rows. All checks have ended when the first table is
+    written. What an earlier, stopped load has written there is used again."""
+    spark, folders = w.spark, {}
+
+    def keep(name: str, df: DataFrame, parts: list[str] | None = None) -> DataFrame:
+        folders[name] = TB.write_once(df, f"{folder}/{name}", parts)
+        return spark.read.schema(df.schema).parquet(folders[name])
+
+    once = Warehouse(spark, w.raw_dir, inputs={name: w.raw(name) for name in RAW_INPUTS},
+                     settle=lambda name, resolved: keep(f"resolved/{name}", resolved))
+    loads = {"branches": once.branch_load, "customers": once.customer_load,
+             "transactions": once.transaction_load, "loans": once.loan_load}
+    checked = once.classified_transactions
+    values = (checked.where(F.col("reason").isNull() & F.col(L.KEEP))
+              .select(F.col("TRANSACTION_ID").alias("transaction_id"), "TRANSACTION_VALUE"))
+    keep("column_limit_findings", C.check_column_limits(*(load.table for load in loads.values()), values))
+    keep("primary_key_findings", C.check_primary_keys(*(once.raw(name) for name in RAW_INPUTS)))
+    keep("foreign_key_findings", C.check_foreign_keys(checked))
+
+    for name, load in loads.items():
+        if name == "transactions":
+            keep(name, TB.spread_partitions(load.table, ["year_month"], ["cust_cc_no"]), ["year_month"])
+        else:
+            keep(name, load.table)
+        keep(f"{name}_quarantine", load.quarantine)
+        if extracts:
+            export_csv(load.export, f"{extracts}/{name}", HEADERS[name])
+    return folders
+
+
 def etl_run(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
     """Validate, cleanse and load the four raw sources into ``target_dir``
-    (tables, quarantines, CSV extracts) and return counts per table.
+    (tables, quarantines, CSV extracts), release them together, and return
+    counts per table.
 
-    A run over the input that the current tables were loaded from writes
-    nothing and reports the same counts."""
-    fp = input_fingerprint(spark, raw_dir)
+    A run over the input that the newest release was loaded from writes
+    nothing and reports the same counts. A stopped run is never seen by readers;
+    the next one goes on with what it has written."""
+    source = input_fingerprint(spark, raw_dir)
     target = (target_dir or f"{work_dir(spark)}/warehouse").rstrip("/")
-    last = TB.read_current(spark, target, "runs")
-    if last is not None and all(r.input == fp and r.table_path == TB.current_path(spark, target, r.table_name)
-                                for r in last.collect()):
-        return last.drop("input", "table_path")
+    last = releases.latest(spark, target)
+    if last and last.source == source:
+        return last.table(spark, "runs")
 
-    ensure_checkpoint_dir(spark)
     w = Warehouse.from_raw(spark, raw_dir)
-    b_load = L.load_branches(w.raw("raw_branch"))
-    c_load = L.load_customers(w.raw("raw_customer"))
-    b_table = b_load.table.checkpoint()
-    c_table = c_load.table.checkpoint()
-    classified = L.classify_transactions(w.raw("raw_credit"), c_table, b_table).checkpoint()
-    t_load = L.transactions_from_classified(classified)
-    l_load = L.load_loans(w.raw("loan_feed"))
-    loans = l_load.table.checkpoint()
-
-    # Validation, all before the first write.
-    values = (classified.where(F.col("reason").isNull() & F.col(L.KEEP))
-              .select(F.col("TRANSACTION_ID").alias("transaction_id"), "TRANSACTION_VALUE"))
-    limits = C.check_column_limits(b_table, c_table, t_load.table, loans, values).checkpoint()
-    keys = C.check_primary_keys(w.raw("raw_branch"), w.raw("raw_customer"), w.raw("raw_credit"),
-                                w.raw("loan_feed")).checkpoint()
-    refs = C.check_foreign_keys(classified).checkpoint()
-
-    read_rows = {
-        "branches": w.raw("raw_branch").count(),
-        "customers": w.raw("raw_customer").count(),
-        "transactions": w.raw("raw_credit").count(),
-        "loans": L.loan_objects(w.raw("loan_feed")).count(),
-    }
-    outputs = {
-        "branches": (b_table, b_load.quarantine, b_load.export, BRANCH_HEADER, None),
-        "customers": (c_table, c_load.quarantine, c_load.export, CUSTOMER_HEADER, None),
-        "transactions": (TB.spread_partitions(t_load.table, ["year_month"], ["cust_cc_no"]),
-                         t_load.quarantine, t_load.export, TRANSACTION_HEADER, ["year_month"]),
-        "loans": (loans, l_load.quarantine, l_load.export, LOAN_HEADER, None),
-    }
+    folders = write_load(w, f"{target}/loads/{source}", f"{target}/extracts")
+    read_rows = {"branches": w.raw("raw_branch"), "customers": w.raw("raw_customer"),
+                 "transactions": w.raw("raw_credit"), "loans": L.loan_objects(w.raw("loan_feed"))}
     counts = []
-    for name, (table, quarantine, export, header, parts) in outputs.items():
-        TB.publish(table, target, name, parts)
-        TB.publish(quarantine, target, f"{name}_quarantine")
-        export_csv(export, f"{target}/extracts/{name}", header)
-        loaded = TB.read_current(spark, target, name).count()
-        rejected = TB.read_current(spark, target, f"{name}_quarantine").count()
-        counts.append((name, read_rows[name], loaded, rejected, read_rows[name] - loaded - rejected,
-                       fp, TB.current_path(spark, target, name)))
-    for name, df in (("column_limit_findings", limits), ("primary_key_findings", keys),
-                     ("foreign_key_findings", refs)):
-        TB.publish(df, target, name)
+    for name, read in read_rows.items():
+        rows, loaded, rejected = read.count(), *_rows_of(spark, folders, name)
+        counts.append((name, rows, loaded, rejected, rows - loaded - rejected))
     result = spark.createDataFrame(
-        counts, "table_name string, read_rows bigint, loaded_rows bigint, rejected_rows bigint, "
-                "collapsed_rows bigint, input string, table_path string")
-    TB.publish(result.coalesce(1), target, "runs")
-    return TB.read_current(spark, target, "runs").drop("input", "table_path")
+        counts, "table_name string, read_rows bigint, loaded_rows bigint, rejected_rows bigint, collapsed_rows bigint")
+    folders["runs"] = TB.write_once(result.coalesce(1), f"{target}/loads/{source}/runs")
+    return releases.release(spark, target, folders, source).table(spark, "runs")
+
+
+def _rows_of(spark: SparkSession, folders: dict[str, str], name: str) -> tuple[int, int]:
+    """The rows of a table and of its quarantine, from the footers of their files."""
+    key = f"{WAREHOUSE_KEYS[name]} {dict(TABLE_COLUMNS[name])[WAREHOUSE_KEYS[name]]}"
+    return (spark.read.schema(key).parquet(folders[name]).count(),
+            spark.read.parquet(folders[f"{name}_quarantine"]).count())
+
+
+_ARRIVED = {"raw_branch": S.parse_instant("LAST_UPDATED"), "raw_customer": S.parse_instant("LAST_UPDATED"),
+            "raw_credit": "RECEIVED_AT", "loan_feed": "fetched_at"}
+
+
+def publish_warehouse(spark: SparkSession, raw_dir: str, cutoff: str = "2020-07-01 00:00:00Z",
+                      target_dir: str | None = None) -> DataFrame:
+    """Release the load of all input that arrived before ``cutoff``, then that of
+    all input, whose first run stops before its release. Returns what readers
+    find of each table: after the first release, after the stop, and after the
+    second release with and without having begun before it."""
+    target = (target_dir or _scratch(spark, "releases")).rstrip("/")
+    w = Warehouse.from_raw(spark, raw_dir)
+    early = Warehouse(spark, raw_dir, inputs={
+        name: w.raw(name).where(F.expr(arrived) < F.lit(cutoff).cast("timestamp")) for name, arrived in _ARRIVED.items()})
+    releases.release(spark, target, write_load(early, f"{target}/loads/early"), "early")
+    views = {"first": releases.latest(spark, target)}
+    write_load(w, f"{target}/loads/all")
+    views["stopped"] = views["pinned"] = releases.latest(spark, target)
+    releases.release(spark, target, write_load(w, f"{target}/loads/all"), "all")
+    views["second"] = releases.latest(spark, target)
+
+    rows_of = cache(lambda number, name: _rows_of(spark, next(r for r in views.values() if r.number == number).folders, name))
+    rows = [(view, name, seen.number, *rows_of(seen.number, name)) for view, seen in views.items() for name in HEADERS]
+    return spark.createDataFrame(rows, "view string, table_name string, release int, rows bigint, rejected bigint")
 
 
 # ---------------------------------------------------- restartable append

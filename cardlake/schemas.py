@@ -70,6 +70,21 @@ INQUIRIES = T.StructType([
     T.StructField("asked_at", T.TimestampType()),
 ])
 
+CARD_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("ssn", T.LongType()),
+    T.StructField("card_no", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+])
+
+LOAN_PAGES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("entry", T.BooleanType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 RAW_SCHEMAS = {
     "raw_branch": RAW_BRANCH,
     "raw_customer": RAW_CUSTOMER,
@@ -77,6 +92,8 @@ RAW_SCHEMAS = {
     "loan_feed": LOAN_FEED,
     "customer_edits": CUSTOMER_EDITS,
     "inquiries": INQUIRIES,
+    "card_changes": CARD_CHANGES,
+    "loan_pages": LOAN_PAGES,
 }
 
 # Warehouse tables: column names and Spark SQL types, in table order.

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["raw_branch", "raw_customer", "raw_credit", "loan_feed", "customer_edits", "inquiries"]
+RAW_TABLES = ["raw_branch", "raw_customer", "raw_credit", "loan_feed", "customer_edits", "inquiries", "card_changes", "loan_pages"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

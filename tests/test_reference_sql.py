@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from cardlake.plans import accounts, editing, loading, reporting
+from cardlake.plans import accounts, applications, editing, loading, reporting
 from cardlake.plans.sql import names, reference_sql
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
 JOBS = {}
-for module in (accounts, editing, loading, reporting):
+for module in (accounts, applications, editing, loading, reporting):
     for n in names():
         if hasattr(module, n):
             JOBS[n] = getattr(module, n)
