@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from cardlake.operators import accounts as A
 from cardlake.operators import inquiries as Q
+from cardlake.operators import summaries as SM
 from cardlake.plans.warehouse import Warehouse
 from cardlake.session import work_dir
 from cardlake.sources import tables as TB
+from cardlake.streaming.upserts import read_parts, touched_parts, upsert_parts
 
 HOUSE_CARD = "4999000000000001"
 BILL_MONTH = ["year", "month"]
@@ -137,3 +139,23 @@ def answer_range_inquiries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Answer every valid date-range inquiry."""
     w = Warehouse.from_raw(spark, raw_dir)
     return Q.answer_range_inquiries(w.raw("inquiries"), w.transactions)
+
+
+def add_to_summaries(new_transactions: DataFrame, summaries_dir: str, load: int) -> None:
+    """Add a load's transactions to the stored daily summaries. Only the months
+    that hold its days are written again; a repeated ``load`` adds nothing."""
+    month = F.year("day") * 100 + F.month("day")
+    fresh = SM.daily_summaries(new_transactions)
+    staged = fresh.sparkSession.read.schema(SM.SCHEMA).parquet(TB.write_once(fresh, f"{summaries_dir}/new/epoch={load}"))
+    before = read_parts(fresh.sparkSession, summaries_dir, SM.SCHEMA, load, touched_parts(staged, month))
+    upsert_parts(SM.merged(before.unionByName(staged), "day", "category"), month, summaries_dir, load)
+
+
+def answer_range_statistics(spark: SparkSession, raw_dir: str, target_dir: str | None = None) -> DataFrame:
+    """How many cards were used and what was typically spent in the range of
+    every valid range inquiry, from stored daily summaries."""
+    w = Warehouse.from_raw(spark, raw_dir)
+    target = target_dir or f"{work_dir(spark)}/summaries-{uuid.uuid4().hex[:12]}"
+    add_to_summaries(w.transactions, target, 1)
+    ranges = Q.validate_inquiry_ranges(w.raw("inquiries")).where("valid")
+    return SM.range_statistics(ranges, read_parts(spark, target, SM.SCHEMA))

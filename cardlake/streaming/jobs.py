@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,23 +93,28 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # ------------------------------------------------------ transactions
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, *more: Column) -> DataFrame:
     """A stream of the earliest-arriving row of each id (ties: the smaller
     value, NULL last), emitted by the micro-batch in which the id first occurs.
 
     In every micro-batch ``current_timestamp`` is one instant, which the
     checkpoint keeps for a replay: an id is new when its first and last such
-    instants are the same. Run it with :func:`load_new_ids`."""
+    instants are the same. ``more`` aggregates are kept for each id. Run it with
+    :func:`load_new_ids`."""
     order = F.expr("struct(RECEIVED_AT, TRANSACTION_VALUE IS NULL, TRANSACTION_VALUE)")
     return (stream.withColumn("_seen", F.current_timestamp()).groupBy(F.col("TRANSACTION_ID").alias("_id"))
-            .agg(F.min_by(F.struct(*RAW_COLS), order).alias("row"), F.min("_seen").alias("since"), F.max("_seen").alias("until")))
+            .agg(F.min_by(F.struct(*RAW_COLS), order).alias("row"), F.min("_seen").alias("since"), F.max("_seen").alias("until"), *more))
 
 
 def load_new_ids(spark: SparkSession, source_dir: str, files_per_batch: int, out_dir: str,
-                 handler: Callable[[DataFrame, int], None]) -> None:
+                 handler: Callable[[DataFrame, int], None], *more: Column,
+                 before: Callable[[DataFrame, int], None] | None = None) -> None:
     """Give ``handler`` the first arrivals of each micro-batch of the raw
-    transaction files in ``source_dir``."""
+    transaction files in ``source_dir``. ``before`` is first given a row for
+    every id in the batch, with ``more`` aggregates over all that has arrived of it."""
     def handle(batch: DataFrame, epoch: int) -> None:
+        if before:
+            before(batch, epoch)
         fresh = batch.where("since = until").select("row.*").persist()
         try:
             # The state store moves on only if the batch is computed, and in a
@@ -119,7 +124,7 @@ def load_new_ids(spark: SparkSession, source_dir: str, files_per_batch: int, out
         finally:
             fresh.unpersist()
 
-    run_to_end(first_arrivals(file_stream(spark, source_dir, RAW_CREDIT, files_per_batch)), handle,
+    run_to_end(first_arrivals(file_stream(spark, source_dir, RAW_CREDIT, files_per_batch), *more), handle,
                f"{out_dir}/_checkpoint", "update")
 
 
