@@ -68,9 +68,10 @@ def _valid_kind(inquiries: DataFrame, kind: str, id_field: str) -> DataFrame:
 
 
 def answer_zip_month_inquiries(inquiries: DataFrame, transactions: DataFrame,
-                               customers: DataFrame) -> DataFrame:
+                               customers: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Transactions of the month by customers in the ZIP, per valid
-    zip-and-month inquiry."""
+    zip-and-month inquiry. ``heavy`` may give the customers' months with many
+    transactions (see :func:`cardlake.operators.joins.salted_join`)."""
     asks = (_valid_kind(inquiries, "zip_month", "zip_text")
             .withColumn("_d", parse_typed_date("start_text"))
             .where(F.col("_d").isNotNull())
@@ -81,7 +82,7 @@ def answer_zip_month_inquiries(inquiries: DataFrame, transactions: DataFrame,
     wanted = people.join(asks.select("_zip", "_ym").distinct(), "_zip")
     txns = transactions.where(F.col("year_month").isNotNull()) \
                        .select("transaction_id", "cust_ssn", "year_month", "timeid")
-    joined = salted_join(txns, wanted, ["cust_ssn", "year_month"], ["ssn", "_ym"], "inner")
+    joined = salted_join(txns, wanted, ["cust_ssn", "year_month"], ["ssn", "_ym"], "inner", heavy=heavy)
     return (joined.join(asks.withColumnRenamed("_ym", "year_month"), ["_zip", "year_month"])
             .select("inquiry_id", "full_name", "transaction_id",
                     F.dayofmonth(real_date("timeid")).alias("day")))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cardlake.operators import accounts as A
 from cardlake.operators import inquiries as Q
 from cardlake.operators import summaries as SM
+from cardlake.operators.joins import heavy_keys
 from cardlake.plans.warehouse import Warehouse
 from cardlake.session import work_dir
 from cardlake.sources import tables as TB
@@ -120,7 +121,10 @@ def validate_inquiry_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
 def answer_zip_month_inquiries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Answer every valid ZIP-and-month inquiry."""
     w = Warehouse.from_raw(spark, raw_dir)
-    return Q.answer_zip_month_inquiries(w.raw("inquiries"), w.transactions, w.customers)
+    # Counted in the raw columns, so the load need not run for it.
+    months = w.raw("raw_credit").selectExpr("CUST_SSN AS cust_ssn", "YEAR * 100 + MONTH AS year_month")
+    return Q.answer_zip_month_inquiries(w.raw("inquiries"), w.transactions, w.customers,
+                                        heavy=heavy_keys(months, ["cust_ssn", "year_month"]))
 
 
 def answer_customer_inquiries(spark: SparkSession, raw_dir: str) -> DataFrame:
