@@ -118,15 +118,20 @@ def answer_bill_inquiries(inquiries: DataFrame, transactions: DataFrame) -> Data
             .select("inquiry_id", "category", "amount", "bill_total"))
 
 
-def answer_range_inquiries(inquiries: DataFrame, transactions: DataFrame) -> DataFrame:
-    """A card's transactions between the two typed days, per valid range
-    inquiry."""
+def range_questions(inquiries: DataFrame) -> DataFrame:
+    """The card and both day keys of every valid range inquiry."""
     ranges = validate_inquiry_ranges(inquiries).where(F.col("valid"))
-    asks = (_valid_kind(inquiries, "range", "card_text").select("inquiry_id", "_id")
+    return (_valid_kind(inquiries, "range", "card_text").select("inquiry_id", "_id")
             .join(ranges, "inquiry_id")
             .select("inquiry_id", F.col("_id").alias("_card"),
                     day_key_of_date("start_day").alias("_start"),
                     day_key_of_date("end_day").alias("_end")))
+
+
+def answer_range_inquiries(inquiries: DataFrame, transactions: DataFrame) -> DataFrame:
+    """A card's transactions between the two typed days, per valid range
+    inquiry."""
+    asks = range_questions(inquiries)
     txns = transactions.where(F.col("timeid").isNotNull()) \
         .select("transaction_id", "cust_cc_no", "transaction_type", "transaction_value", "timeid")
     hits = txns.join(asks, F.col("cust_cc_no") == F.col("_card"))

@@ -250,9 +250,11 @@ _WELL_FORMED = f"coalesce(size({_PARSED_BODY}) = 1 AND forall({_PARSED_BODY}[0],
 
 def _valid_pages(loan_feed: DataFrame) -> DataFrame:
     """Fetches whose status is 200 and whose body is a JSON array of
-    objects, with the array parsed as ``_objects``."""
+    objects, with the array parsed as ``_objects``, and as ``_typed`` with the
+    values' own types."""
     return (loan_feed.where("http_status = 200")
-                     .selectExpr("fetch_id", f"CASE WHEN {_WELL_FORMED} THEN {_PARSED_BODY}[0] END AS _objects")
+                     .selectExpr("fetch_id", f"CASE WHEN {_WELL_FORMED} THEN {_PARSED_BODY}[0] END AS _objects",
+                                 "from_json(body, 'array<map<string,variant>>') AS _typed")
                      .where("_objects IS NOT NULL"))
 
 
@@ -279,10 +281,12 @@ def _field_ignoring_case(obj: str, name: str) -> str:
 
 def loan_objects(loan_feed: DataFrame) -> DataFrame:
     """One row per application object inside the usable fetches: fetch_id,
-    position, and the ten fields as sent (text), keys matched ignoring case."""
-    objs = _valid_pages(loan_feed).selectExpr("fetch_id", "posexplode(_objects) AS (position, _obj)")
+    position, and the ten fields as sent (text), keys matched ignoring case.
+    ``credit_is_text`` tells a quoted credit history from a JSON number."""
+    objs = _valid_pages(loan_feed).selectExpr("fetch_id", "posexplode(arrays_zip(_objects, _typed)) AS (position, _both)")
     return objs.selectExpr("fetch_id", "position",
-                           *[f"{_field_ignoring_case('_obj', c)} AS {c}" for c in LOAN_FIELDS])
+                           *[f"{_field_ignoring_case('_both._objects', c)} AS {c}" for c in LOAN_FIELDS],
+                           f"coalesce(schema_of_variant({_field_ignoring_case('_both._typed', 'credit_history')}) = 'STRING', false) AS credit_is_text")
 
 
 def load_loans(loan_feed: DataFrame, settle: Settle = _as_is) -> LoadResult:
@@ -297,7 +301,7 @@ def load_loans(loan_feed: DataFrame, settle: Settle = _as_is) -> LoadResult:
     flagged = settle(collapse_redeliveries(keyed, "application_id", None, LOAN_FIELDS,
                                            tie_break=["fetch_id", "position"]))
     winners = flagged.where(KEEP).selectExpr(
-        *[("CASE WHEN credit_history RLIKE '^-?[0-9]+([.]0*)?$' THEN CAST(try_cast(credit_history AS DECIMAL(20,2)) AS INT) END "
+        *[("CASE WHEN credit_history RLIKE if(credit_is_text, '^[0-9]+$', '^-?[0-9]+([.]0*)?$') THEN CAST(try_cast(credit_history AS DECIMAL(20,2)) AS INT) END "
            "AS credit_history") if c == "credit_history" else c for c in LOAN_FIELDS])
     table = _typed(winners, LOAN_COLUMNS)
     q_cols = ["fetch_id", "position", *LOAN_FIELDS]

@@ -14,6 +14,7 @@ from cardlake.operators import summaries as SM
 from cardlake.operators.joins import heavy_keys
 from cardlake.plans.warehouse import Warehouse
 from cardlake.session import work_dir
+from cardlake.sources import arranging
 from cardlake.sources import tables as TB
 from cardlake.streaming.upserts import read_parts, touched_parts, upsert_parts
 
@@ -163,3 +164,26 @@ def answer_range_statistics(spark: SparkSession, raw_dir: str, target_dir: str |
     add_to_summaries(w.transactions, target, 1)
     ranges = Q.validate_inquiry_ranges(w.raw("inquiries")).where("valid")
     return SM.range_statistics(ranges, read_parts(spark, target, SM.SCHEMA))
+
+
+def arrange_transactions(spark: SparkSession, raw_dir: str, files: int = 64, target_dir: str | None = None) -> DataFrame:
+    """Write the transactions anew, so that questions about one card and about
+    one month read few of the ``files``. Returns the answer to every valid range
+    inquiry and every month, and how many files each must read."""
+    w = Warehouse.from_raw(spark, raw_dir)
+    target = target_dir or f"{work_dir(spark)}/arranged-{uuid.uuid4().hex[:12]}"
+    TB.publish(w.transactions, target, "loaded_transactions")
+    loaded = TB.read_current(spark, target, "loaded_transactions")
+    TB.publish(arranging.arranged(loaded, files), target, "transactions")
+    table = TB.read_current(spark, target, "transactions", loaded.schema)
+
+    counted = [F.count("transaction_id").alias("rows"), F.sum("transaction_value").cast("decimal(20,2)").alias("total")]
+    asked = Q.range_questions(w.raw("inquiries")).distinct()
+    found = Q.answer_range_inquiries(w.raw("inquiries"), table).distinct().groupBy("inquiry_id").agg(*counted)
+    ranges = asked.join(found, "inquiry_id", "left").selectExpr(
+        "'range' AS kind", "inquiry_id AS question", "coalesce(rows, 0L) AS rows", "total", "_card AS card", "_start AS start", "_end AS end")
+    months = table.where("year_month IS NOT NULL").groupBy("year_month").agg(*counted).selectExpr(
+        "'month' AS kind", "CAST(year_month AS BIGINT) AS question", "rows", "total", "CAST(NULL AS STRING) AS card",
+        "lpad(year_month, 6, '0') || '01' AS start", "lpad(year_month, 6, '0') || '31' AS end")
+    return arranging.files_to_read(ranges.unionByName(months), arranging.file_ranges(table)).select(
+        "kind", "question", "rows", "total", "files_read")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.sql import q
 from cardlake.plans.warehouse import Warehouse
 from cardlake.session import work_dir
+from cardlake.sources import customer_buckets
 from cardlake.sources import tables as TB
 from cardlake.sources.compaction import TARGET_FILE_BYTES, compact, data_files
 
@@ -73,3 +74,30 @@ def compact_transactions(spark: SparkSession, table: str, target_bytes: int = TA
     same = lambda other: F.col("m.year_month").eqNullSafe(F.col(f"{other}.year_month"))
     return (rows.alias("m").join(before.alias("b"), same("b")).join(files().alias("a"), same("a"))
             .select("m.year_month", "rows", "total", F.col("b.files").alias("files_before"), F.col("a.files").alias("files_after")))
+
+
+def store_by_customer(spark: SparkSession, raw_dir: str, database: str | None = None, **sizes) -> DataFrame:
+    """Store the transactions by customer in ``database`` (default: a new one),
+    and join them with the customers there: the transactions, spend and last
+    day of every customer who has any. Only the customers move for the join."""
+    if not database:
+        database = f"by_customer_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{work_dir(spark)}/{database}'")
+    table = f"{q(database)}.transactions_by_customer"
+    w = Warehouse.from_raw(spark, raw_dir)
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/by-customer-{uuid.uuid4().hex}"
+    TB.publish(w.transactions, folder, "loaded")
+    customer_buckets.store(TB.read_current(spark, folder, "loaded"), table, folder, **sizes)
+    return customer_spend(spark, table, w.customers)
+
+
+def customer_spend(spark: SparkSession, table: str, customers: DataFrame) -> DataFrame:
+    """Customers with the number, total and last real day of their transactions
+    in ``table``, which :func:`store_by_customer` has made."""
+    people = customer_buckets.with_parts(customers.select("ssn", "first_name", "last_name", "cust_state"), spark, table)
+    spent = (spark.table(table).where("cust_ssn IS NOT NULL").groupBy(*customer_buckets.KEY)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("transaction_value").alias("spend"),
+                  F.max(F.when(F.col("year_month").isNotNull(), F.col("timeid"))).alias("last")))
+    return (spent.join(people.hint("merge"), customer_buckets.KEY)
+            .groupBy("ssn", "first_name", "last_name", "cust_state")
+            .agg(F.sum("n").alias("transactions"), F.sum("spend").cast("decimal(20,2)").alias("total"), F.max("last").alias("last_timeid")))

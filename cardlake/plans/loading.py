@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cardlake.functions import sql as S
 from cardlake.operators import asof
 from cardlake.operators import checks as C
+from cardlake.operators import id_sets
 from cardlake.operators import load as L
 from cardlake.plans.warehouse import Warehouse
 from cardlake.schemas import (
@@ -381,17 +382,40 @@ def append_new_transactions(spark: SparkSession, raw_credit: DataFrame, customer
     rewritten."""
     batches = committed_batches(spark, table_dir)
     batch = max(batches, default=0) + 1
-    existing = read_batches(spark, table_dir, below=batch)
-    rows = raw_credit
-    if existing is not None:
-        have = existing.select(F.col("transaction_id").alias("_have"))
-        rows = raw_credit.join(have, F.col("TRANSACTION_ID") == F.col("_have"), "left_anti")
+    rows = id_sets.outside(raw_credit, "TRANSACTION_ID", loaded_ids(spark, table_dir)) if batches else raw_credit
     new = L.load_transactions(rows, customers, branches).table
     spread = TB.spread_partitions(new, ["year_month"], ["cust_cc_no"])
     TB.write_once(spread, f"{table_dir}/batch={batch}", partition_by=["year_month"])
+    loaded_ids(spark, table_dir)  # writes the new batch's record
     return batch
 
 
+def loaded_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The set of transaction ids in a batch-appended table, from the record
+    kept beside each batch. Where a run stopped before it wrote the record of
+    its batch, the record is written now."""
+    schema = ", ".join(f"{c} {t}" for c, t in TRANSACTION_COLUMNS)
+    records = [TB.write_once(id_sets.id_set(spark.read.schema(schema).parquet(path), "transaction_id"),
+                             f"{table_dir}/loaded_ids/batch={batch}")
+               for batch, path in committed_batches(spark, table_dir).items()]
+    return id_sets.union(spark.read.schema(id_sets.SCHEMA).parquet(*records))
+
+
+def already_loaded_ids(spark: SparkSession, raw_dir: str, cutoff: str = "2021-07-01 00:00:00Z",
+                       table_dir: str | None = None) -> DataFrame:
+    """Load the rows received before ``cutoff``, then take all later rows as a
+    new batch: which of its ids are loaded already, and how many of its rows
+    have them. The answer comes from the stored record of loaded ids; the
+    transactions table is not read for it."""
+    w = Warehouse.from_raw(spark, raw_dir)
+    table = table_dir or _scratch(spark, "transactions")
+    raw, limit = w.raw("raw_credit"), F.lit(cutoff).cast("timestamp")
+    append_new_transactions(spark, raw.where(F.col("RECEIVED_AT") < limit), w.customers, w.branches, table)
+    batch = (raw.where(F.col("RECEIVED_AT") >= limit).groupBy(F.col("TRANSACTION_ID").alias("transaction_id"))
+             .agg(F.count(F.lit(1)).alias("batch_rows")))
+    return id_sets.within(batch, "transaction_id", loaded_ids(spark, table))
+
+
 def rerun_skip_existing(spark: SparkSession, raw_dir: str, cutoff: str = "2021-07-01 00:00:00Z",
                         table_dir: str | None = None) -> DataFrame:
     """Load the rows received before ``cutoff``, then run again over all

@@ -20,8 +20,10 @@ def _page(spark, *bodies):
 def test_pages_load_whole_or_are_reported(spark):
     good = '{"APPLICATION_ID": "AP%d", "CREDIT_HISTORY": %s}'
     pages = _page(spark, "\n[" + good % (1, "1") + "]\n ", f"[{good % (2, '1')}] [{good % (3, '1')}]", f"[{good % (4, '1')}, null]",
-                  f"[{good % (5, '1')}, {{", f"[{good % (6, '1.0')}, {good % (7, '-1')}, {good % (8, chr(34) + '1' + chr(34))}]", "[]", "[1]")
-    assert {r.application_id: r.credit_history for r in load.load_loans(pages).table.collect()} == {"AP1": 1, "AP6": 1, "AP7": -1, "AP8": 1}
+                  f"[{good % (5, '1')}, {{", f"[{good % (6, '1.0')}, {good % (7, '-1')}, {good % (8, '"1"')}, "
+                  f"{good % (9, '"1.0"')}, {good % (10, '"-1"')}]", "[]", "[1]")
+    assert {r.application_id: r.credit_history for r in load.load_loans(pages).table.collect()} == {"AP1": 1, "AP6": 1, "AP7": -1, "AP8": 1,
+                                                                                               "AP9": None, "AP10": None}
     assert sorted(r.fetch_id for r in load.loan_feed_errors(pages).collect()) == [1, 2, 3, 6]
 
 
