@@ -40,6 +40,8 @@ MIN_COSINE = 0.98
 BLOCK_ROWS = 4096
 # Cells of the first level for the whole table, at most.
 MAX_PIVOTS = 1024
+# Links that a task holds before it joins the groups they connect.
+HELD_PAIRS = 1 << 20
 # Rounding never cuts off a pair at the very limit.
 _SLACK = 1e-9
 
@@ -73,52 +75,70 @@ def cover_tree(x: np.ndarray, reach: float, rows: np.ndarray | None = None, scal
     return node
 
 
-def linked_pairs(x: np.ndarray, y: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the unit vectors ``x`` and ``y`` that are linked with each other."""
-    reach = math.sqrt(2 - 2 * min_cosine)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+def near_leaves(x: np.ndarray, y: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the leaves of ``x`` and ``y`` that may hold links with each other."""
     todo = [(cover_tree(x, reach), cover_tree(y, reach))]
     while todo:
         a, b = todo.pop()
         if not a.children and not b.children:
-            i, j = np.nonzero(x[a.rows] @ y[b.rows].T >= min_cosine)
-            found.append((a.rows[i], b.rows[j]))
+            yield a.rows, b.rows
             continue
         inner_a, inner_b = a.children or [a], b.children or [b]
         apart = _apart(x[[n.centre for n in inner_a]] @ y[[n.centre for n in inner_b]].T)
         radii = np.add.outer([n.radius for n in inner_a], [n.radius for n in inner_b])
         todo += [(inner_a[i], inner_b[j]) for i, j in np.argwhere(apart <= radii + reach + _SLACK)]
-    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _united(label: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Labels after joining the groups that ``pairs`` of places connect; a
+    group's label is its smallest place."""
+    a, b = (label[np.concatenate(side)] for side in zip(*pairs))
+    root = np.arange(len(label))
+    while True:
+        lower = root.copy()
+        np.minimum.at(lower, a, root[b])
+        np.minimum.at(lower, b, root[a])
+        lower = lower[lower]
+        if (lower == root).all():
+            return root[label]
+        root = lower
 
 
 def _compare(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """The links between both sides of a group (a row on side 0 is on both):
     for each vector their number, copies included, and the smallest node it is
-    connected with here."""
+    connected with here. Links are counted as they are found and only what
+    they connect is kept, so close vectors take no more memory than others."""
     a, b = (rows[rows["side"].isin((0, s))].reset_index(drop=True) for s in (1, 2))
-    nothing = pd.DataFrame({"node": [], "links": [], "linked_to": []}).astype("int64")
     if a.empty or b.empty:
-        return nothing
-    i, j = linked_pairs(unit(matrix(a["vector"])), unit(matrix(b["vector"])), min_cosine)
-    left, right = a["node"].to_numpy()[i], b["node"].to_numpy()[j]
-    more = b["copies"].to_numpy()[j], a["copies"].to_numpy()[i]
-    if within := (rows["side"] == 0).all():  # each pair was found from both ends
-        left, right, more = left[left != right], right[left != right], (more[0][left != right],)
-    if not len(left):
-        return nothing
-    nodes, at = np.unique(np.concatenate([left, right]), return_inverse=True)
-    at_left, at_right = at[:len(left)], at[len(left):]
-    links = np.bincount(at_left, more[0], len(nodes))
-    if not within:
-        links += np.bincount(at_right, more[1], len(nodes))
-    label = np.arange(len(nodes))
-    while True:
-        lower = label.copy()
-        np.minimum.at(lower, at_left, label[at_right])
-        np.minimum.at(lower, at_right, label[at_left])
-        if (lower == label).all():
-            return pd.DataFrame({"node": nodes, "links": links.astype(np.int64), "linked_to": nodes[label]})
-        label = lower
+        return pd.DataFrame({"node": [], "links": [], "linked_to": []}).astype("int64")
+    x, y = unit(matrix(a["vector"])), unit(matrix(b["vector"]))
+    copies_a, copies_b = a["copies"].to_numpy(float), b["copies"].to_numpy(float)
+    nodes, place = np.unique(np.concatenate([a["node"], b["node"]]), return_inverse=True)
+    place_a, place_b = place[:len(a)], place[len(a):]
+    within = (rows["side"] == 0).all()  # each pair is then found from both ends
+    links, label = np.zeros(len(nodes)), np.arange(len(nodes))
+    pairs, held = [], 0
+    for all_i, j in near_leaves(x, y, math.sqrt(2 - 2 * min_cosine)):
+        step = max(1, HELD_PAIRS // len(j))
+        for i in (all_i[n:n + step] for n in range(0, len(all_i), step)):
+            hits = x[i] @ y[j].T >= min_cosine
+            if within:
+                hits &= place_a[i][:, None] != place_b[j]
+            at_i, at_j = np.nonzero(hits)
+            if not len(at_i):
+                continue
+            links[place_a[i]] += hits @ copies_b[j]
+            if not within:
+                links[place_b[j]] += copies_a[i] @ hits
+            pairs.append((place_a[i[at_i]], place_b[j[at_j]]))
+            held += len(at_i)
+            if held >= HELD_PAIRS:
+                label, pairs, held = _united(label, pairs), [], 0
+    if pairs:
+        label = _united(label, pairs)
+    linked = links > 0
+    return pd.DataFrame({"node": nodes[linked], "links": links[linked].astype(np.int64), "linked_to": nodes[label[linked]]})
 
 
 def _in_cells(distinct: DataFrame, block_rows: int, reach: float) -> DataFrame:

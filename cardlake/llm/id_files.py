@@ -59,11 +59,12 @@ def _flat(column: pa.BinaryArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(kind), np.diff(ends) // kind.itemsize
 
 
-def encode_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int, kind: np.dtype) -> DataFrame:
+def encode_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int, kind: np.dtype,
+                     special_as_text: bool = False) -> DataFrame:
     """doc_id and ids (of type ``kind``, with the end id) of every document."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = word_encoder(tokenizer, special_as_text=special_as_text)
         for batch in batches:
             ids = [np.append(x, end_id).astype(kind).tobytes() for x in encoder.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
@@ -90,13 +91,14 @@ def id_ranking(encoded: DataFrame, kind: np.dtype) -> DataFrame:
 
 
 def write_token_files(docs: DataFrame, path: str, *, id_col: str = "doc_id", text_col: str = "text",
-                      tokenizer: str | None = None, end_id: int = END_ID) -> None:
+                      tokenizer: str | None = None, end_id: int = END_ID, special_as_text: bool = False) -> None:
     """Encode every text, append ``end_id`` and write the ids beneath the new
-    folder ``path``: the ranking in ``ranking``, the blocks in ``blocks``."""
+    folder ``path``: the ranking in ``ranking``, the blocks in ``blocks``. ``special_as_text`` takes strings of
+    special tokens for ordinary text."""
     spark, tokenizer = docs.sparkSession, tokenizer_path(tokenizer)
     largest = max(end_id, word_encoder(tokenizer).vocabulary - 1)
     kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-    encoded = stage(encode_documents(docs, id_col, text_col, tokenizer, end_id, kind), "zstd")
+    encoded = stage(encode_documents(docs, id_col, text_col, tokenizer, end_id, kind, special_as_text), "zstd")
     id_ranking(encoded, kind).coalesce(1).write.parquet(f"{path}/ranking")
     ranked = spark.read.parquet(f"{path}/ranking").toPandas()
     ranks = np.zeros(largest + 1, np.uint32)

@@ -105,17 +105,18 @@ def _cut(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, c
 
 def pack_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                    tokenizer: str | None = None, end_id: int = 0, capacity: int = SEQUENCE_TOKENS,
-                   remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
+                   remembered_words: int = REMEMBERED_WORDS, special_as_text: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece (from 0), start (the document's tokens
     before it), length, ids_crc32 (of its ids as little-endian 32-bit
     integers), sequence_id and offset (its place in that sequence).
-    ``remembered_words`` bounds what the tokenizer keeps in a worker's memory."""
+    ``remembered_words`` bounds what the tokenizer keeps in a worker's memory;
+    ``special_as_text`` takes strings of special tokens for ordinary text."""
     path, full = tokenizer_path(tokenizer), capacity - capacity // 128
     schema = "used bigint, pieces array<struct<doc_id:{},piece:int,start:bigint,length:bigint," \
              "ids_crc32:bigint,offset:bigint>>".format(docs.schema[id_col].dataType.simpleString())
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if cut := list(_cut(batches, word_encoder(path, remembered_words), end_id, capacity)):
+        if cut := list(_cut(batches, word_encoder(path, remembered_words, special_as_text), end_id, capacity)):
             items = pa.concat_arrays(cut)
             sizes = items.field("length").to_numpy()
             yield _packed(sizes, items, np.ones(len(sizes), np.int64), capacity, _bins_schema(items.type[0].type))

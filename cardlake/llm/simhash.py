@@ -38,6 +38,8 @@ BITS = 64
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
+# Hashes whose bits are summed at once, so that long texts take little memory.
+SUMMED_HASHES = 1 << 16
 # Fingerprints of a bucket that one task compares with each other.
 BUCKET_ROWS = 2048
 
@@ -54,10 +56,12 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     joined, digest = b" ".join(words), xxhash.xxh64_intdigest
     ends = list(accumulate(map(len, words), lambda end, size: end + 1 + size))
     starts = [0, *(end + 1 for end in ends)]
-    hashes = np.array([digest(joined[a:b], HASH_SEED)
-                       for a, b in zip(starts, ends[shingle_words - 1:] or ends[-1:])], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
+    hashes = np.fromiter((digest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends[shingle_words - 1:] or ends[-1:])), "<u8")
+    set_bits = np.zeros(BITS, np.int64)
+    for at in range(0, len(hashes), SUMMED_HASHES):
+        cells = hashes[at:at + SUMMED_HASHES].view(np.uint8).reshape(-1, 8)
+        set_bits += np.unpackbits(cells, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    majority = 2 * set_bits > len(hashes)
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 

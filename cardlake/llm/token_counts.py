@@ -16,8 +16,9 @@ outside the text or have a null field; a length beyond the text's end stops ther
 Insertions at one place do not overlap: all are made, in the order of their
 ``edit_id``, together with one replacement that starts there. Rows that repeat
 an ``edit_id`` at one place are one edit.
-Edits of unknown documents change nothing. ``doc_id`` must be unique and not
-null; other rows are left out.
+Edits of unknown documents change nothing. Documents whose ``doc_id`` is null or
+not unique are left out when edits are applied. Strings of special tokens
+count as these tokens.
 """
 
 from __future__ import annotations
@@ -87,23 +88,41 @@ def _merged(text: str, edits: list[dict]) -> list[tuple[int, int, str]]:
     return done
 
 
-def edited(text: str, leaf_sizes: np.ndarray, tree: np.ndarray, edits: list[dict], count) -> tuple[str, int]:
-    """Apply ``edits`` to ``text``, updating ``tree`` in place. Returns the new
-    text and the characters that were encoded again."""
+def edited(text: str, leaf_sizes: np.ndarray, tree: np.ndarray, edits: list[dict], count,
+           leaf_chars: int = LEAF_CHARS) -> tuple[str, np.ndarray, np.ndarray, int]:
+    """Apply ``edits`` to ``text``. Returns the new text with its leaf sizes and
+    tree, and the characters that were encoded again."""
     ends = np.cumsum(leaf_sizes)
     parts = [text[a:b] for a, b in zip(ends - leaf_sizes, ends)]
     leaf_of = lambda at: min(int(np.searchsorted(ends, at, side="right")), len(parts) - 1)
-    encoded = 0
+    touched: set[int] = set()
     # From the last edit to the first, so that earlier offsets stay valid.
     for start, end, put in reversed(_merged(text, edits)):
         first, last = leaf_of(max(0, start - 1)), leaf_of(end)
         head = parts[first][:start - int(ends[first] - leaf_sizes[first])]
         tail = parts[last][end - int(ends[last] - leaf_sizes[last]):]
         parts[first:last + 1] = [head + put + tail] + [""] * (last - first)
-        for leaf in range(first, last + 1):
-            _set_leaf(tree, leaf, int(count([parts[leaf]])[0]) if leaf == first else 0)
-        encoded += len(parts[first])
-    return "".join(parts), encoded
+        touched.update(range(first, last + 1))
+    # Leaves that grew long are cut again and those left empty disappear.
+    at = sorted(touched)
+    fresh = [leaves(parts[leaf], leaf_chars) if parts[leaf] else [] for leaf in at]
+    counts = count([leaf for new in fresh for leaf in new])
+    if all(len(new) == 1 for new in fresh):
+        sizes, tree = leaf_sizes.copy(), tree.copy()
+        for leaf, new, tokens in zip(at, fresh, counts):
+            sizes[leaf] = len(new[0])
+            _set_leaf(tree, leaf, int(tokens))
+    else:
+        # The number of leaves has changed, so the sums are arranged anew.
+        keep = np.ones(len(parts), bool)
+        keep[at] = False
+        place = np.concatenate([np.flatnonzero(keep), np.repeat(at, [len(new) for new in fresh])]).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        sizes = np.concatenate([leaf_sizes[keep], [len(leaf) for new in fresh for leaf in new]]).astype(np.int64)[order]
+        half = len(tree) // 2
+        known = np.concatenate([tree[half:half + len(parts)][keep], counts])[order]
+        sizes, tree = (sizes, sum_tree(known)) if len(sizes) else (np.zeros(1, np.int64), sum_tree(np.zeros(1, np.int64)))
+    return "".join(parts), sizes, tree, sum(len(parts[leaf]) for leaf in at)
 
 
 def build_trees(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -129,18 +148,20 @@ def build_trees(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
 
 def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, *, id_col: str = "doc_id",
-            text_col: str = "text", tokenizer: str | None = None) -> DataFrame:
+            text_col: str = "text", tokenizer: str | None = None, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """Apply ``edits`` (doc_id, edit_id, start, length, replacement) to the
     texts whose ``trees`` are kept. Returns for each edited document doc_id,
-    text, n_tokens_before, n_tokens, encoded_chars and the updated
-    leaf-wise token_tree."""
+    text, n_tokens_before, n_tokens, encoded_chars, and the updated leaf_sizes
+    and token_tree, which the next edits of these documents start from."""
     path = tokenizer_path(tokenizer)
     # For each place one edit that removes characters, one that changes nothing
     # and all insertions: besides what is inserted, no document gathers more
     # than its text's length allows, however often edits are repeated.
+    lengths = (trees.select("doc_id", F.expr("aggregate(leaf_sizes, 0L, (a, x) -> a + x)").alias("chars"))
+               .groupBy("doc_id").agg(F.max("chars").alias("chars"), F.count(F.lit(1)).alias("rows")).where("rows = 1").drop("rows"))
     removes = (F.col("length") > 0) & (F.col("start") < F.col("chars"))
     first = (edits.where("start >= 0").dropna(subset=["doc_id", "edit_id", "start", "length", "replacement"])
-             .join(trees.select("doc_id", F.expr("aggregate(leaf_sizes, 0L, (a, x) -> a + x)").alias("chars")), "doc_id")
+             .join(lengths, "doc_id")
              .where("start <= chars")
              .groupBy("doc_id", "start", removes.alias("removes"), F.when(~removes & (F.col("replacement") != ""), F.col("edit_id")).alias("inserts"))
              .agg(F.min(F.struct("edit_id", "length", "replacement")).alias("e")))
@@ -150,22 +171,24 @@ def recount(docs: DataFrame, trees: DataFrame, edits: DataFrame, *, id_col: str
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = word_encoder(path).count
         for batch in batches:
-            texts, before, encoded, trees_after = [], [], [], []
+            texts, before, encoded, sizes_after, trees_after = [], [], [], [], []
             for row in range(len(batch)):
                 text, sizes, tree, changes = (batch.column(c)[row] for c in range(1, 5))
                 tree = tree.values.to_numpy().astype(np.int64)
                 before.append(int(tree[1]))
-                text, n = edited(text.as_py() or "", sizes.values.to_numpy().astype(np.int64), tree, changes.as_py(), count)
+                text, sizes, tree, n = edited(text.as_py() or "", sizes.values.to_numpy().astype(np.int64), tree,
+                                              changes.as_py(), count, leaf_chars)
                 texts.append(text)
                 encoded.append(n)
+                sizes_after.append(sizes)
                 trees_after.append(tree)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array(before, pa.int64()),
                  pa.array([int(t[1]) for t in trees_after], pa.int64()), pa.array(encoded, pa.int64()),
-                 pa.array(trees_after, pa.list_(pa.int32()))],
-                names=["doc_id", "text", "n_tokens_before", "n_tokens", "encoded_chars", "token_tree"])
+                 pa.array(sizes_after, pa.list_(pa.int32())), pa.array(trees_after, pa.list_(pa.int32()))],
+                names=["doc_id", "text", "n_tokens_before", "n_tokens", "encoded_chars", "leaf_sizes", "token_tree"])
 
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
             .join(trees.select("doc_id", "leaf_sizes", "token_tree"), "doc_id").join(per_doc, "doc_id")
             .mapInArrow(apply, f"doc_id {kind}, text string, n_tokens_before bigint, n_tokens bigint, "
-                               "encoded_chars bigint, token_tree array<int>"))
+                               "encoded_chars bigint, leaf_sizes array<int>, token_tree array<int>"))

@@ -43,14 +43,17 @@ class _Words(dict):
 
 
 class WordEncoder:
-    """Token ids of texts; strings of special tokens count as ordinary text."""
+    """Token ids of texts. Strings of special tokens in a text give these tokens,
+    as they do in the tokenizers library, unless ``special_as_text`` is set: they
+    then count as ordinary text."""
 
-    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
+        self._special = [] if special_as_text else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary: int = self._tokenizer.get_vocab_size()
         self._marks = {m.encode(): self._plain(m) for m in ".,;:!?|"}
         # A word of its own that separates the words encoded together.
@@ -106,16 +109,23 @@ class WordEncoder:
         self._start[first + 1:len(self._words) + 1] = self._filled + np.cumsum(sizes)
         self._filled = end
 
+    def _split(self, text: str) -> list[bytes]:
+        """The words of a text. Lower-casing merges words that the tokenizer
+        treats alike; only for ASCII texts is it certain to change nothing else,
+        and it must not make special tokens of other strings."""
+        if text.isascii():
+            lower = text.lower()
+            if not any(token in lower for token in self._special):
+                text = lower
+        return text.encode().split()
+
     def _numbers(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts, one after the other, and words per text."""
         if len(self._words) > self._remembered:
             self._forget()
         found = []
         for text in texts:
-            text = text or ""
-            # Lower-casing merges words that the tokenizer treats alike; only
-            # for ASCII texts is it certain to change nothing else.
-            words = (text.lower() if text.isascii() else text).encode().split()
+            words = self._split(text or "")
             found.append(np.fromiter(map(self._words.__getitem__, words), np.int64, len(words)))
         if self._words.fresh:
             self._learn()
@@ -155,6 +165,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str, remembered_words: int = REMEMBERED_WORDS) -> WordEncoder:
+def word_encoder(path: str, remembered_words: int = REMEMBERED_WORDS, special_as_text: bool = False) -> WordEncoder:
     """The encoder of this Python worker, kept from task to task."""
-    return WordEncoder(path, remembered_words)
+    return WordEncoder(path, remembered_words, special_as_text)

@@ -16,7 +16,7 @@ from cardlake.llm.tokens import WordEncoder, tokenizer_path
 
 # Made up for these tests: odd white space, control strings, accents, repeats.
 ODD_TEXTS = [None, "", " \n\t ", "word", "two words", "The cat sat on the mat", "The cat sat on the mat",
-             "<|endoftext|> <|ENDOFTEXT|> a\x00b \x00 \x1c x", "É è T̈ H̱ İ ΣΑΣ 12 3,4.5 it's 'll", "…", "12 34 !!",
+             "<|endoftext|> <|ENDOFTEXT|> End<|endoftext|>. a\x00b \x00 \x1c x", "É è T̈ H̱ İ ΣΑΣ 12 3,4.5 it's 'll", "…", "12 34 !!",
              "very long " * 3000, "x" * 5000]
 
 
@@ -36,7 +36,6 @@ def given(spark, root):
 @pytest.fixture(scope="module")
 def encoded():
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -47,6 +46,14 @@ def test_word_encoder_gives_the_tokenizers_ids(encoded):
     assert encoder.count(ODD_TEXTS).tolist() == [len(encoded(t)) for t in ODD_TEXTS]
 
 
+def test_special_tokens_can_count_as_text(encoded):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.encode_special_tokens = True
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
+    assert [x.tolist() for x in WordEncoder(tokenizer_path(), special_as_text=True).encode(ODD_TEXTS)] == want
+    assert want != [encoded(t) for t in ODD_TEXTS]
+
+
 @pytest.mark.parametrize("table", ["docs", "given"])
 def test_packing_places_every_token_once(table, request, encoded):
     docs = request.getfixturevalue(table)
@@ -141,6 +148,39 @@ def test_recount_equals_a_full_count(docs, encoded, spark):
     assert long.encoded_chars < 2000
 
 
+def test_trees_serve_one_round_of_edits_after_another(docs, encoded, spark):
+    rng = np.random.default_rng(6)
+    state = docs.select("doc_id", "text")
+    trees = token_counts.build_trees(docs, leaf_chars=20)
+    for _ in range(3):
+        edits = [(i, e, int(rng.integers(0, 60)), int(rng.integers(0, 40)), str(rng.choice(["", " ", "new", " many new words" * 9])))
+                 for i in range(80, 101) for e in range(4)]
+        table = spark.createDataFrame(edits, "doc_id bigint, edit_id int, start bigint, length bigint, replacement string")
+        rows = token_counts.recount(state, trees, table, leaf_chars=20).collect()
+        assert rows
+        for row in rows:
+            assert row.n_tokens == row.token_tree[1] == len(encoded(row.text))
+            assert sum(row.leaf_sizes) == len(row.text) and (len(row.leaf_sizes) == 1 or all(row.leaf_sizes))
+            assert max(row.leaf_sizes) < 5100
+        state = spark.createDataFrame([(r.doc_id, r.text) for r in rows], "doc_id bigint, text string")
+        trees = spark.createDataFrame([(r.doc_id, r.leaf_sizes, r.token_tree) for r in rows],
+                                      "doc_id bigint, leaf_sizes array<int>, token_tree array<int>")
+
+
+def test_repeated_documents_take_no_edits(spark):
+    docs = spark.createDataFrame([(1, "one"), (1, "one"), (None, "none"), (2, "two")], "doc_id bigint, text string")
+    edits = spark.createDataFrame([(1, 0, 0, 1, "x"), (2, 0, 0, 1, "x")], "doc_id bigint, edit_id int, start bigint, length bigint, replacement string")
+    rows = token_counts.recount(docs, token_counts.build_trees(docs), edits).collect()
+    assert [(r.doc_id, r.text) for r in rows] == [(2, "xwo")]
+
+
+def test_long_texts_are_fingerprinted_in_slices(monkeypatch):
+    text = " ".join(str(i * i % 977) for i in range(5000))
+    whole = simhash.fingerprint(text)
+    monkeypatch.setattr(simhash, "SUMMED_HASHES", 64)
+    assert simhash.fingerprint(text) == whole
+
+
 def test_all_insertions_at_one_place_are_made(spark, encoded):
     docs = spark.createDataFrame([(1, None), (2, "old words"), (3, "same")], "doc_id bigint, text string")
     edits = [(1, 0, 0, 5, ""), (1, 1, 0, 0, "first "), (1, 2, 0, 9, "second"), (1, 2, 0, 9, "second"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cardlake.llm import chat, embedding_groups, nearest
@@ -55,6 +57,42 @@ def test_vector_groups_equal_brute_force(spark, block_rows):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_a_dense_cluster_takes_little_memory():
+    """Two blocks of close vectors, in which nearly all pairs are linked."""
+    rng = np.random.default_rng(3)
+    n, centre = 3000, rng.standard_normal(32)
+    x = centre + 0.05 * rng.standard_normal((2 * n, 32))
+    rows = pd.DataFrame({"side": np.repeat([1, 2], n), "node": rng.permutation(2 * n), "copies": rng.integers(1, 4, 2 * n), "vector": x.tolist()})
+    tracemalloc.start()
+    got = embedding_groups._compare(rows, 0.98).set_index("node")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    hits = unit[:n] @ unit[n:].T >= 0.98
+    assert hits.mean() > 0.5 and peak < 200e6
+    copies = rows["copies"].to_numpy(float)
+    want = dict(zip(rows["node"], np.concatenate([hits @ copies[n:], copies[:n] @ hits])))
+    assert got["links"].to_dict() == {k: v for k, v in want.items() if v}
+    assert set(got["linked_to"]) == {got.index.min()}
+
+
+def test_vector_groups_join_links_in_small_steps(monkeypatch):
+    monkeypatch.setattr(embedding_groups, "HELD_PAIRS", 5)
+    rng = np.random.default_rng(4)
+    x = np.cumsum(0.08 * rng.standard_normal((300, 16)), axis=0) + rng.standard_normal(16)
+    rows = pd.DataFrame({"side": 0, "node": rng.permutation(300), "copies": 1, "vector": x.tolist()})
+    got = embedding_groups._compare(rows, 0.98).set_index("node")
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    hits, node = unit @ unit.T >= 0.98, rows["node"].to_numpy()
+    np.fill_diagonal(hits, False)
+    label = node.copy()
+    for _ in node:
+        label = np.minimum(label, np.where(hits, label, 300).min(axis=1))
+    linked = hits.any(axis=1)
+    assert got["links"].to_dict() == dict(zip(node[linked], hits.sum(axis=1)[linked]))
+    assert got["linked_to"].to_dict() == dict(zip(node[linked], label[linked]))
+
+
 def test_vector_groups_of_no_rows(spark):
     assert embedding_groups.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
