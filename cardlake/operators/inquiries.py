@@ -128,13 +128,13 @@ def range_questions(inquiries: DataFrame) -> DataFrame:
                     day_key_of_date("end_day").alias("_end")))
 
 
-def answer_range_inquiries(inquiries: DataFrame, transactions: DataFrame) -> DataFrame:
+def answer_range_inquiries(inquiries: DataFrame, transactions: DataFrame,
+                           columns: tuple[str, ...] = ("transaction_id", "transaction_type", "transaction_value")) -> DataFrame:
     """A card's transactions between the two typed days, per valid range
-    inquiry."""
+    inquiry. ``transactions`` may also be sums by ``cust_cc_no`` and ``timeid``,
+    with other ``columns``."""
     asks = range_questions(inquiries)
-    txns = transactions.where(F.col("timeid").isNotNull()) \
-        .select("transaction_id", "cust_cc_no", "transaction_type", "transaction_value", "timeid")
+    txns = transactions.where(F.col("timeid").isNotNull()).select("cust_cc_no", *columns, "timeid")
     hits = txns.join(asks, F.col("cust_cc_no") == F.col("_card"))
     return (hits.where(F.col("timeid").between(F.col("_start"), F.col("_end")))
-                .select("inquiry_id", "transaction_id", "transaction_type",
-                        "transaction_value", "timeid"))
+                .select("inquiry_id", *columns, "timeid"))

@@ -179,7 +179,10 @@ def arrange_transactions(spark: SparkSession, raw_dir: str, files: int = 64, tar
 
     counted = [F.count("transaction_id").alias("rows"), F.sum("transaction_value").cast("decimal(20,2)").alias("total")]
     asked = Q.range_questions(w.raw("inquiries")).distinct()
-    found = Q.answer_range_inquiries(w.raw("inquiries"), table).distinct().groupBy("inquiry_id").agg(*counted)
+    # Summed by card and day first, so a busy card's transactions are not repeated for every question about it.
+    daily = table.groupBy("cust_cc_no", "timeid").agg(*counted)
+    found = (Q.answer_range_inquiries(w.raw("inquiries"), daily, ("rows", "total")).distinct().groupBy("inquiry_id")
+             .agg(F.sum("rows").alias("rows"), F.sum("total").cast("decimal(20,2)").alias("total")))
     ranges = asked.join(found, "inquiry_id", "left").selectExpr(
         "'range' AS kind", "inquiry_id AS question", "coalesce(rows, 0L) AS rows", "total", "_card AS card", "_start AS start", "_end AS end")
     months = table.where("year_month IS NOT NULL").groupBy("year_month").agg(*counted).selectExpr(

@@ -95,3 +95,12 @@ def test_joins_leave_stored_transactions_in_place(spark, root):
     plan = got._jdf.queryExecution().executedPlan().toString()
     moved = plan[plan.index("SortMergeJoin"):plan.index("transactions_by_customer[")]
     assert "Exchange" not in moved
+
+
+def test_range_questions_take_sums_by_card_and_day(spark, root):
+    w = Warehouse.from_raw(spark, f"{root}/sf0.01")
+    asked, counted = w.raw("inquiries"), [F.count(F.lit(1)).alias("rows"), F.sum("transaction_value").alias("total")]
+    daily = w.transactions.groupBy("cust_cc_no", "timeid").agg(*counted)
+    got = Q.answer_range_inquiries(asked, daily, ("rows", "total")).groupBy("inquiry_id").agg(F.sum("rows"), F.sum("total"))
+    want = Q.answer_range_inquiries(asked, w.transactions).groupBy("inquiry_id").agg(*counted)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
