@@ -113,3 +113,19 @@ def test_segments_tell_customers_apart(spark):
     food, travel = ({found[n].segment for n in range(first, 40, 2)} for first in (0, 1))
     assert len(food) == len(travel) == 1 and food != travel
     assert found[3].share_travel == 1 and found[2].share_grocery == 1
+
+
+def test_segments_read_the_transactions_once(spark):
+    # Made-up spending of 40 customers.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(n, ["Fuel", "Dining"][n % 2], Decimal(n + 1)) for n in range(40)]
+    schema = "cust_ssn int, transaction_type string, transaction_value decimal(10,2)"
+    spent = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    assert customer_spend_segments(spent, spark.range(40).selectExpr("CAST(id AS INT) AS ssn"), k=2).count() == 40
+    assert read.value == 40
