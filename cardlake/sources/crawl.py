@@ -71,13 +71,18 @@ def over_http(items: str, *, requests: int = 3, pause: float = 1.0, timeout: flo
 def from_record(answers: DataFrame, items: str, *, requests: int = 3) -> Fetch:
     """Fetch from recorded ``answers`` (url, response_id, http_status, body), in
     the order of response_id. An address without any answers 404."""
-    made = (answers.selectExpr("*", "row_number() OVER (PARTITION BY url ORDER BY response_id) AS n")
-            .where(F.col("n") <= requests))
-    good = (with_objects(made.withColumn("answer", F.struct("n", "http_status", "body")), items).where("objects IS NOT NULL")
-            .groupBy("url").agg(F.min("answer").alias("answer")))
-    # After a recorded failure the server repeats it, so every request is used up.
-    return lambda urls: urls.join(good, "url", "left").selectExpr(
-        "url", f"coalesce(answer.n, {requests}) AS requests", "coalesce(answer.http_status, 404) AS http_status", "answer.body AS body")
+
+    def fetched(urls: DataFrame) -> DataFrame:
+        made = (answers.join(urls, "url", "left_semi").selectExpr("*", "row_number() OVER (PARTITION BY url ORDER BY response_id) AS n")
+                .where(F.col("n") <= requests))
+        good = (with_objects(made.withColumn("answer", F.struct("n", "http_status", "body")), items).where("objects IS NOT NULL")
+                .groupBy("url").agg(F.min("answer").alias("answer")))
+        # The bodies stay on the executors. After a recorded failure the server
+        # repeats it, so every request is used up.
+        return urls.join(good.hint("merge"), "url", "left").selectExpr(
+            "url", f"coalesce(answer.n, {requests}) AS requests", "coalesce(answer.http_status, 404) AS http_status", "answer.body AS body")
+
+    return fetched
 
 
 def crawl(spark: SparkSession, start: DataFrame, fetch: Fetch, items: str, folder: str, batch_pages: int = BATCH_PAGES) -> DataFrame:

@@ -86,3 +86,10 @@ def test_heavy_customers_are_divided_by_month(spark, root):
     got = rows_of_spark(loading.card_mismatch_as_of(spark, path, min_share=1e-4, rows_per_task=20))
     want = rows_of_duck(duck(path), reference_sql("card_mismatch_as_of"))
     assert len(want) and got == want, diff(got, want)
+
+
+def test_recorded_bodies_are_not_broadcast(spark, recorded):
+    found = crawl.from_record(recorded, "items")(spark.createDataFrame([("a",), ("b",)], "url string"))
+    assert {r.url for r in found.collect()} == {"a", "b"}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter" in plan and not any("BroadcastHashJoin" in line and "LeftOuter" in line for line in plan.splitlines())
