@@ -56,3 +56,15 @@ def test_a_load_changes_only_its_months(spark, root, tmp_path):
 def test_ranges_without_data(spark):
     ranges = spark.sql("SELECT 1L AS inquiry_id, date'2020-01-01' AS start_day, date'2020-02-01' AS end_day")
     assert summaries.range_statistics(ranges, spark.createDataFrame([], summaries.SCHEMA)).count() == 0
+
+
+def test_spans_are_divided_among_tasks(spark, root, monkeypatch):
+    w = Warehouse.from_raw(spark, f"{root}/sf0.001")
+    stored = summaries.daily_summaries(w.transactions).localCheckpoint()
+    ranges = spark.range(40).selectExpr("id AS inquiry_id", "date_add(date'2019-01-20', CAST(id % 20 AS INT)) AS start_day",
+                                        "date_add(date'2019-01-25', CAST(id % 20 * 11 AS INT)) AS end_day")
+    monkeypatch.setattr(summaries, "SPANS_PER_TASK", 3)
+    got = summaries.range_statistics(ranges, stored).select("inquiry_id", "category", "transactions", "total").collect()
+    want = (ranges.join(stored, F.col("day").between(F.col("start_day"), F.col("end_day"))).groupBy("inquiry_id", "category")
+            .agg(F.sum("transactions"), F.sum("total")).collect())
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str) != []
