@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import sql as S
 from cardlake.sources import tables as TB
-from cardlake.streaming.jobs import _TXN_SCHEMA, FILES_PER_BATCH, ingest, load_new_ids, read_epochs, read_latest, write_epoch
+from cardlake.streaming.jobs import _TXN_SCHEMA, FILES_PER_BATCH, ingest, load_new_ids, read_epochs, read_latest, write_epoch, written_keys
 from cardlake.streaming.upserts import read_parts, touched_parts, upsert_parts
 
 CLOSING_DAY = 6
@@ -67,16 +67,17 @@ def stream_issue_bills(spark: SparkSession, source_dir: str, customers: DataFram
     bills and corrections that fall due to ``<out_dir>/documents``; returns them."""
     table, clock = f"{out_dir}/transactions", f"{out_dir}/latest"
     instant = "latest timestamp"
+    customers, branches = written_keys(customers, branches, out_dir)
 
     def note_latest(batch: DataFrame, epoch: int) -> None:
         # Redelivered rows tell the time as well.
         known = read_latest(spark, clock, instant, epoch)
-        write_epoch(batch.select("latest").unionByName(known).agg(F.max("latest").alias("latest")), clock, epoch)
+        write_epoch(batch.selectExpr("RECEIVED_AT AS latest").unionByName(known).agg(F.max("latest").alias("latest")), clock, epoch)
 
     def handle(fresh: DataFrame, epoch: int) -> None:
         ingest(fresh, customers, branches, table, f"{out_dir}/quarantine", epoch)
         new_rows = spark.read.schema(_TXN_SCHEMA).parquet(TB.committed_attempt(spark, f"{table}/epoch={epoch}"))
         issue(new_rows, read_latest(spark, clock, instant, epoch + 1), out_dir, epoch)
 
-    load_new_ids(spark, source_dir, files_per_batch, out_dir, handle, F.max("RECEIVED_AT").alias("latest"), before=note_latest)
+    load_new_ids(spark, source_dir, files_per_batch, out_dir, handle, note_latest)
     return read_epochs(spark, f"{out_dir}/documents", f"{_OPEN}, balance decimal(20,2)")

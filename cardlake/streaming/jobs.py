@@ -8,10 +8,9 @@ crash never duplicates rows.
 
 What a micro-batch costs follows from the batch, not from the history:
 
-* Which transaction ids have arrived before is kept in Spark's state store.
-  It holds one row per id for good, as no redelivery is too late; for large
-  streams choose the RocksDB provider
-  (``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk.
+* Which transaction ids have arrived before is kept for good, as no redelivery
+  is too late, but only as a set of bits (:mod:`cardlake.operators.id_sets`),
+  which each micro-batch writes anew. A run of ids takes a quarter byte for each.
 * Transactions and quarantined rows are appended, one ``epoch=<n>`` folder
   per micro-batch.
 * Bills and customers are kept in parts (months, and groups of customers), and
@@ -24,21 +23,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.functions import sql as S
 from cardlake.functions.sql import q
 from cardlake.operators import edits as E
+from cardlake.operators import id_sets
 from cardlake.operators import load as L
 from cardlake.schemas import CUSTOMER_COLUMNS, CUSTOMER_EDITS, RAW_CREDIT, TRANSACTION_COLUMNS
 from cardlake.sources import tables as TB
 from cardlake.streaming.upserts import read_parts, touched_parts, upsert_parts
 
 RAW_COLS = [f.name for f in RAW_CREDIT.fields]
-# Files that one micro-batch reads at most.
-FILES_PER_BATCH = 100
+# Files that one micro-batch reads at most. Its rows are sorted and held for a
+# while, so this bounds the memory of a task.
+FILES_PER_BATCH = 20
 
 
 # ------------------------------------------------------------ plumbing
@@ -82,10 +83,10 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-               checkpoint_dir: str, output_mode: str = "append") -> None:
+               checkpoint_dir: str) -> None:
     """Process everything available now, micro-batch by micro-batch, and
     stop. Re-running with the same checkpoint resumes where it stopped."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -93,39 +94,44 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # ------------------------------------------------------ transactions
 
-def first_arrivals(stream: DataFrame, *more: Column) -> DataFrame:
-    """A stream of the earliest-arriving row of each id (ties: the smaller
-    value, NULL last), emitted by the micro-batch in which the id first occurs.
-
-    In every micro-batch ``current_timestamp`` is one instant, which the
-    checkpoint keeps for a replay: an id is new when its first and last such
-    instants are the same. ``more`` aggregates are kept for each id. Run it with
-    :func:`load_new_ids`."""
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The earliest-arriving row of each id (ties: the smaller value, NULL last)."""
     order = F.expr("struct(RECEIVED_AT, TRANSACTION_VALUE IS NULL, TRANSACTION_VALUE)")
-    return (stream.withColumn("_seen", F.current_timestamp()).groupBy(F.col("TRANSACTION_ID").alias("_id"))
-            .agg(F.min_by(F.struct(*RAW_COLS), order).alias("row"), F.min("_seen").alias("since"), F.max("_seen").alias("until"), *more))
+    return rows.groupBy("TRANSACTION_ID").agg(F.min_by(F.struct(*RAW_COLS), order).alias("row")).select("row.*")
 
 
 def load_new_ids(spark: SparkSession, source_dir: str, files_per_batch: int, out_dir: str,
-                 handler: Callable[[DataFrame, int], None], *more: Column,
+                 handler: Callable[[DataFrame, int], None],
                  before: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Give ``handler`` the first arrivals of each micro-batch of the raw
-    transaction files in ``source_dir``. ``before`` is first given a row for
-    every id in the batch, with ``more`` aggregates over all that has arrived of it."""
+    """Give ``handler`` the first arrivals among each micro-batch of the raw
+    transaction files in ``source_dir`` whose ids no earlier one had. ``before``
+    is first given all rows of the batch.
+
+    The ids seen are written last in an epoch, and an epoch looks only at those
+    of earlier ones, so a replay finds the same rows new."""
+    ids_dir = f"{out_dir}/seen_ids"
+
     def handle(batch: DataFrame, epoch: int) -> None:
+        if epoch and TB.latest_folder(spark, ids_dir, "epoch", epoch) is None:
+            raise FileNotFoundError(f"{out_dir} has a checkpoint but no record of the ids seen; start in a new folder")
         if before:
             before(batch, epoch)
-        fresh = batch.where("since = until").select("row.*").persist()
+        seen = read_latest(spark, ids_dir, id_sets.SCHEMA, epoch)
+        fresh = id_sets.outside(first_arrivals(batch), "TRANSACTION_ID", seen).persist()
         try:
-            # The state store moves on only if the batch is computed, and in a
-            # replay the handler may find everything written.
-            fresh.count()
             handler(fresh, epoch)
+            write_epoch(id_sets.union(seen.unionByName(id_sets.id_set(fresh, "TRANSACTION_ID"))), ids_dir, epoch)
         finally:
             fresh.unpersist()
 
-    run_to_end(first_arrivals(file_stream(spark, source_dir, RAW_CREDIT, files_per_batch), *more), handle,
-               f"{out_dir}/_checkpoint", "update")
+    run_to_end(file_stream(spark, source_dir, RAW_CREDIT, files_per_batch), handle, f"{out_dir}/_checkpoint")
+
+
+def written_keys(customers: DataFrame, branches: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The keys of both tables, written once for all micro-batches of a run."""
+    keys = {"customers": customers.select("ssn"), "branches": branches.select("branch_code")}
+    return tuple(df.sparkSession.read.schema(df.schema).parquet(TB.publish(df, f"{out_dir}/references", name))
+                 for name, df in keys.items())
 
 
 def ingest(fresh: DataFrame, customers: DataFrame, branches: DataFrame, table_dir: str, quarantine_dir: str,
@@ -156,6 +162,7 @@ def stream_transactions_ingest(spark: SparkSession, source_dir: str, customers:
     ``<out_dir>/transactions`` (quarantine in ``<out_dir>/quarantine``),
     checkpointed in ``<out_dir>/_checkpoint``. Returns the table."""
     table_dir, quarantine_dir = f"{out_dir}/transactions", f"{out_dir}/quarantine"
+    customers, branches = written_keys(customers, branches, out_dir)
     load_new_ids(spark, source_dir, files_per_batch, out_dir, lambda fresh, epoch: ingest(
         fresh, customers, branches, table_dir, quarantine_dir, epoch))
     return read_epochs(spark, table_dir, _TXN_SCHEMA)
@@ -210,6 +217,7 @@ def stream_with_upserts(spark: SparkSession, source_dir: str, customers: DataFra
     running monthly category spend and monthly bills. Returns the folders."""
     table_dir, quarantine_dir = f"{out_dir}/transactions", f"{out_dir}/quarantine"
     spend_dir, bills_dir = f"{out_dir}/monthly_spend", f"{out_dir}/bills"
+    customers, branches = written_keys(customers, branches, out_dir)
 
     def handle(fresh: DataFrame, epoch: int) -> None:
         ingest(fresh, customers, branches, table_dir, quarantine_dir, epoch)
