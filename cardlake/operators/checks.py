@@ -50,13 +50,15 @@ def primary_key_findings(table_name: str, batch: DataFrame, key: str,
 
 
 def check_primary_keys(raw_branch: DataFrame, raw_customer: DataFrame, raw_credit: DataFrame,
-                       loan_feed: DataFrame, existing: dict[str, DataFrame] | None = None) -> DataFrame:
+                       loan_feed: DataFrame, existing: dict[str, DataFrame] | None = None,
+                       objects: DataFrame | None = None) -> DataFrame:
     """Key findings of the four raw inputs; ``existing`` maps a source name to
-    its already-loaded warehouse table."""
+    its already-loaded warehouse table. ``objects`` are those of the loan pages,
+    where they have been parsed before."""
     existing = existing or {}
     warehouse_of = {"raw_branch": "branches", "raw_customer": "customers",
                     "raw_credit": "transactions", "loan_feed": "loans"}
-    apps = loan_objects(loan_feed).select(F.col("application_id").alias("APPLICATION_ID"))
+    apps = (loan_objects(loan_feed) if objects is None else objects).select(F.col("application_id").alias("APPLICATION_ID"))
     batches = {"raw_branch": raw_branch, "raw_customer": raw_customer,
                "raw_credit": raw_credit, "loan_feed": apps}
     parts = []

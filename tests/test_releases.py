@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cardlake.operators import checks, load
 from cardlake.plans import loading
 from cardlake.plans.warehouse import Warehouse
 from cardlake.sources import releases
@@ -69,3 +70,16 @@ def test_one_load_releases_at_a_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(releases, "latest", lambda *_: None)  # as another load saw it before
     with pytest.raises(FileExistsError):
         releases.release(spark, str(tmp_path), {"t": "b"})
+
+
+def test_a_load_parses_the_loan_pages_once(spark, root, tmp_path, monkeypatch):
+    parse, parsed = load.loan_objects, []
+
+    def counted(feed):
+        parsed.append(feed)
+        return parse(feed)
+
+    monkeypatch.setattr(load, "loan_objects", counted)
+    monkeypatch.setattr(checks, "loan_objects", counted)
+    loading.write_load(Warehouse.from_raw(spark, f"{root}/sf0.001"), str(tmp_path))
+    assert len(parsed) == 1
