@@ -37,3 +37,15 @@ def test_a_checkpoint_without_seen_ids_is_refused(spark, tmp_path):
     arrive(spark, feed, 2, range(10))
     with pytest.raises(Exception, match="no record of the ids seen"):
         jobs.stream_dedup_transactions(spark, feed, out)
+
+
+def test_a_micro_batch_reads_a_bounded_number_of_files(spark, tmp_path):
+    """What a task holds follows from the micro-batch, so a long feed takes more of them."""
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    # One row a file, made up for the test.
+    columns = [f"CAST({'id' if f.name == 'TRANSACTION_ID' else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_CREDIT.fields]
+    spark.range(0, 41, 1, 1).selectExpr(*columns).write.option("maxRecordsPerFile", 1).parquet(feed)
+    got = jobs.stream_transactions_ingest(spark, feed, spark.range(1).selectExpr("CAST(id AS INT) AS ssn"),
+                                          spark.range(1).selectExpr("CAST(id AS INT) AS branch_code"), out)
+    assert got.count() == 41
+    assert len(jobs.committed_epochs(spark, f"{out}/transactions")) == 3
