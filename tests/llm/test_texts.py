@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 from cardlake.llm import id_files, language, mixing, ngram_scores, packing, simhash, token_counts
+from cardlake.llm.staging import stage
 from cardlake.llm.tokens import WordEncoder, tokenizer_path
 
 # Made up for these tests: odd white space, control strings, accents, repeats.
@@ -324,6 +327,40 @@ def test_scores_without_training_texts(docs):
     assert len(rows) == len(ODD_TEXTS) and all(r.n_known == 0 for r in rows)
 
 
+def test_scoring_moves_packed_pairs_and_joins_no_rows(docs):
+    scored = ngram_scores.score_texts(docs, *ngram_scores.train(docs))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+    state, word = np.repeat(np.arange(1000), 100), np.tile(np.arange(100) * 977, 1000)
+    packed = list(ngram_scores._dealt(8, state=state, word=word))
+    assert len(packed) == 8 and sum(len(data) for _, data in packed) < 5 * len(state)
+    pairs = [p for _, data in packed for p in zip(*(c.tolist() for c in ngram_scores._numbers(data)))]
+    assert sorted(pairs) == list(zip(state.tolist(), word.tolist()))
+
+
+def test_pieces_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(ngram_scores, "PIECE_BYTES", 10)
+    texts = ["a" * 25, None, "b", "c" * 9, "", "d" * 12, "e"]
+    pieces = list(ngram_scores._pieces([pa.record_batch([pa.array(texts)], names=["text"])]))
+    assert [t for p in pieces for t in p.column(0).to_pylist()] == texts and len(pieces) > 2
+
+
+def test_staging_can_free_its_shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        found = files.getAllFiles()
+        return {n for i in range(found.size()) if (n := found.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    kept = stage(spark.range(1000).groupBy("id").count(), free_shuffles=True)
+    for _ in range(100):
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.1)
+    assert not left and kept.count() == 1000
+
+
 def test_mixture_loses_nothing_and_keeps_to_the_limit(spark):
     rows = [(i, "w " * 10, "large" if i < 6000 else "small" if i < 6600 else None) for i in range(7000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
